@@ -20,14 +20,14 @@ def cost_type_indicators(df: DataFrame, column: str = "ad_cost_type") -> DataFra
     return df.withColumn("is_cpm", indicator(column, CPM)).withColumn("is_cpc", indicator(column, CPC))
 
 
-def ad_features(ads: DataFrame) -> DataFrame:
+def ad_features(ads: DataFrame, keep_cost_type: bool = False) -> DataFrame:
     """One feature row per (ad_id, ad_cost_type).
 
     Attributes (audience, video flag, cost) come from the group's earliest row;
     rows tied on time are ordered by smaller cost, then video flag, then
     audience with NULL last.  ``day_count`` is the span in days between the
     group's first and last stored date, ``ctr`` is clicks / views (NULL without
-    views).
+    views).  ``keep_cost_type`` appends ``ad_cost_type`` after the features.
 
     The log is first folded per (group, attribute combination) with hash
     aggregates, which absorbs hot ads map-side; the tie-broken pick of the
@@ -63,24 +63,47 @@ def ad_features(ads: DataFrame) -> DataFrame:
         F.col("first.ad_cost").alias("ad_cost"),
         F.datediff("last_date", "first_date").alias("day_count"),
         ctr().alias("ctr"),
+        *(["ad_cost_type"] if keep_cost_type else []),
     )
 
 
-AD_FEATURES_SQL = """
-WITH g AS (
+_AD_FEATURE_GROUPS_SQL = """
   SELECT ad_id, ad_cost_type,
          arg_min(struct_pack(tac := target_audience_count, hv := has_video, cost := ad_cost),
                  struct_pack(t := "time", c := ad_cost, v := has_video, n := target_audience_count IS NULL,
                              a := target_audience_count)) AS f,
          min(date) AS d0, max(date) AS d1,
          count_if(event = 'view') AS v, count_if(event = 'click') AS c
-  FROM ad_events GROUP BY ad_id, ad_cost_type)
-SELECT ad_id, f.tac AS target_audience_count, f.hv AS has_video,
+  FROM ad_events GROUP BY ad_id, ad_cost_type
+"""
+
+_AD_FEATURE_COLUMNS_SQL = """
+       ad_id, f.tac AS target_audience_count, f.hv AS has_video,
        CASE WHEN ad_cost_type IS NULL THEN NULL WHEN ad_cost_type = 'CPM' THEN 1 ELSE 0 END AS is_cpm,
        CASE WHEN ad_cost_type IS NULL THEN NULL WHEN ad_cost_type = 'CPC' THEN 1 ELSE 0 END AS is_cpc,
        f.cost AS ad_cost, CAST(d1 - d0 AS INTEGER) AS day_count,
        CAST(c AS DOUBLE) / nullif(v, 0) AS ctr
-FROM g
+"""
+
+AD_FEATURES_SQL = f"WITH g AS ({_AD_FEATURE_GROUPS_SQL}) SELECT {_AD_FEATURE_COLUMNS_SQL} FROM g"
+
+TRAINING_SET_PARTS = (("train", 0.5), ("test", 0.25), ("validate", 0.25))
+
+
+def tag_training_parts(features_with_type: DataFrame, seed: int = 42) -> DataFrame:
+    """Tag feature rows 0.5/0.25/0.25 train/test/validate, keyed on (ad_id, ad_cost_type)."""
+    names = [n for n, _ in TRAINING_SET_PARTS]
+    weights = [w for _, w in TRAINING_SET_PARTS]
+    return assign_part(features_with_type, weights, names, seed=seed, key=("ad_id", "ad_cost_type"))
+
+
+BUILD_CTR_TRAINING_SETS_SQL = f"""
+WITH g AS ({_AD_FEATURE_GROUPS_SQL}),
+u AS (SELECT *, CAST(CAST(('0x' || substr(md5('42:' || CAST(ad_id AS VARCHAR) || ':' || coalesce(ad_cost_type, '')), 1, 8))
+                     AS BIGINT) AS DOUBLE) / 4294967296.0 AS u FROM g)
+SELECT {_AD_FEATURE_COLUMNS_SQL},
+       CASE WHEN u < 0.5 THEN 'train' WHEN u < 0.75 THEN 'test' ELSE 'validate' END AS part
+FROM u
 """
 
 
