@@ -40,7 +40,7 @@ def stream_ad_day_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_first_event_is_click_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = _run(spark, tables_dir, "ad_events", S.start_first_event_is_click, "stream_first_event_is_click")
-    return S.read_target(spark, target, S.FIRST_CLICK_ADS, drop=("first_click", "first_view", "bucket"))
+    return S.read_first_event_is_click(spark, target)
 
 
 def stream_dedup_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:

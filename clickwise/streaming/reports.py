@@ -124,16 +124,17 @@ def start_ad_day_counts(spark: SparkSession, source: str, target: str, checkpoin
 def start_first_event_is_click(spark: SparkSession, source: str, target: str, checkpoint: str,
                                file_glob: str | None = None, max_files_per_trigger: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
-    """Ads whose earliest view-or-click is a click; a late earlier view removes an ad."""
+    """Ads whose earliest view-or-click is a click; a late earlier view removes an ad.
+
+    The target keeps every ad's earliest click and view, partitioned by a hash
+    bucket of the ad; ``read_first_event_is_click`` derives the members.
+    """
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
     firsts = events.groupBy("ad_id").agg(
         F.min(F.when(is_click(), F.col("time"))).alias("first_click"),
         F.min(F.when(is_view(), F.col("time"))).alias("first_view"),
     ).withColumn("bucket", F.pmod(F.xxhash64("ad_id"), F.lit(AD_BUCKETS)).cast("int"))
-    member = F.col("first_click").isNotNull() & (
-        F.col("first_view").isNull() | (F.col("first_click") < F.col("first_view"))
-    )
-    sink = PartitionUpsert(target, FIRST_CLICK_ADS, ["ad_id"], "bucket", f"{checkpoint}/_staging", keep=member)
+    sink = PartitionUpsert(target, FIRST_CLICK_ADS, ["ad_id"], "bucket", f"{checkpoint}/_staging")
     return _start(firsts, sink, checkpoint, "first_event_is_click", available_now)
 
 
@@ -177,3 +178,14 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType, drop: tu
 
     keep = [c for c in schema.fieldNames() if c not in drop]
     return read_or_empty(spark, target, schema).select(*keep)
+
+
+def read_first_event_is_click(spark: SparkSession, target: str) -> DataFrame:
+    """Member ads of a ``start_first_event_is_click`` target."""
+    from clickwise.streaming.sinks import read_or_empty
+
+    firsts = read_or_empty(spark, target, FIRST_CLICK_ADS)
+    member = F.col("first_click").isNotNull() & (
+        F.col("first_view").isNull() | (F.col("first_click") < F.col("first_view"))
+    )
+    return firsts.where(member).select("ad_id")

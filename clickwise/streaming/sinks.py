@@ -37,20 +37,20 @@ class PartitionUpsert:
 
     Each batch carries the complete current values of the keys it changed.  For
     the partitions it touches, the table's rows with other keys are kept and
-    the changed keys are replaced; rows failing ``keep`` are deleted instead.
-    The merged partitions are staged under ``staging`` (per batch id) and then
+    the changed keys are replaced.  Rows are never deleted (a dynamic overwrite
+    cannot empty a partition), so a report that drops members stores a flag or
+    the values it is derived from instead.  The merged partitions are staged under ``staging`` (per batch id) and then
     swapped in with a dynamic partition overwrite, so other partitions are never
     rewritten and a replayed batch produces the same table.
     """
 
     def __init__(self, target: str, schema: T.StructType, keys: Sequence[str], partition_col: str,
-                 staging: str, keep: Column | None = None):
+                 staging: str):
         self.target = target
         self.schema = schema
         self.keys = list(keys)
         self.partition_col = partition_col
         self.staging = staging.rstrip("/")
-        self.keep = keep
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -64,8 +64,7 @@ class PartitionUpsert:
                 F.col(self.partition_col).isin(touched)
             )
             unchanged = existing.join(updates, _key_match(existing, updates, self.keys), "left_anti")
-            fresh = updates if self.keep is None else updates.where(self.keep)
-            merged = unchanged.unionByName(fresh)
+            merged = unchanged.unionByName(updates)
             stage = f"{self.staging}/batch={batch_id}"
             merged.write.mode("overwrite").parquet(stage)
             staged = spark.read.schema(self.schema).parquet(stage)
