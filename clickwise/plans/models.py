@@ -169,7 +169,11 @@ def regression_exercise(samples: DataFrame, max_iter: int = 20, reg: float = 0.5
 def wine_clustering(wines: DataFrame, k: int = 3, seed: int = 1) -> DataFrame:
     """K-means on the 13 unscaled measures; each sample's cluster and the overall silhouette."""
     clustered = K.cluster_kmeans(wines, WINE_MEASURES, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    score = round(K.silhouette(clustered), 4)
+    try:
+        score = round(K.silhouette(clustered), 4)
+    finally:
+        clustered.unpersist()
+    # The fitted model is fixed, so recomputing the assignment later gives the same clusters.
     return clustered.select(
         "sample_id", F.col("prediction").cast("int").alias("cluster"), F.lit(score).alias("silhouette")
     )
