@@ -26,6 +26,11 @@ def accuracy_evaluator(label: str = "label_index") -> MulticlassClassificationEv
     return MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction", metricName="accuracy")
 
 
+def classification_accuracy(predictions: DataFrame, label: str = "label_index") -> float:
+    """Share of rows whose prediction equals the label."""
+    return accuracy_evaluator(label).evaluate(predictions)
+
+
 def train_test_rows(df: DataFrame, label: str, key: str = "sample_id", seed: int = 42,
                     test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """Index ``label`` over all rows, then split by a seeded hash of ``key``."""

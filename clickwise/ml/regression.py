@@ -36,6 +36,23 @@ def rmse(predictions: DataFrame, label: str = CTR_LABEL, prediction: str = "pred
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(predictions)
 
 
+def regression_metrics(predictions: DataFrame, label: str = CTR_LABEL, prediction: str = "prediction",
+                       places: int | None = 3) -> dict[str, float]:
+    """RMSE and R^2 of a prediction column, optionally rounded."""
+    out = {}
+    for metric in ("rmse", "r2"):
+        value = RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName=metric).evaluate(predictions)
+        out[metric] = round(value, places) if places is not None else value
+    return out
+
+
+def evaluate_holdout(model, holdout: DataFrame, label: str = CTR_LABEL) -> float:
+    """RMSE of a fitted CTR pipeline on the usable rows of a second data set."""
+    from clickwise.ml.prep import usable_ctr_rows
+
+    return rmse(model.transform(usable_ctr_rows(holdout, label)), label)
+
+
 def baseline_rmse(train: DataFrame, test: DataFrame, label: str = CTR_LABEL) -> float:
     """RMSE on ``test`` of always predicting the training mean of ``label``."""
     mean = train.agg(F.avg(label)).first()[0]

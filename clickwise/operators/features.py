@@ -15,9 +15,16 @@ FEATURE_COLUMNS = [
 ]
 
 
+def indicator_columns(df: DataFrame, column: str, values: Sequence[str], prefix: str = "is_") -> DataFrame:
+    """Add one 0/1 column ``<prefix><value lower-cased>`` per value (exact match; NULL stays NULL)."""
+    for value in values:
+        df = df.withColumn(f"{prefix}{value.lower()}", indicator(column, value))
+    return df
+
+
 def cost_type_indicators(df: DataFrame, column: str = "ad_cost_type") -> DataFrame:
     """Add 0/1 columns ``is_cpm`` and ``is_cpc``; another value gives 0/0, NULL gives NULL."""
-    return df.withColumn("is_cpm", indicator(column, CPM)).withColumn("is_cpc", indicator(column, CPC))
+    return indicator_columns(df, column, [CPM, CPC])
 
 
 def ad_features(ads: DataFrame, keep_cost_type: bool = False) -> DataFrame:
@@ -126,6 +133,20 @@ def split_by_key(
     return assign_part(df, weights, names, seed=seed, key=key)
 
 
+def split_dataset(
+    df: DataFrame, weights: dict[str, float], seed: int = 42, key: Sequence[str] | str = ()
+) -> dict[str, DataFrame]:
+    """Disjoint, complete named parts, e.g. ``{"train": 0.8, "test": 0.2}``.
+
+    A row's part is a seeded hash of ``key`` (all columns when no key is given),
+    so parts are reproducible under any partitioning and rows sharing a key stay
+    together.
+    """
+    names = list(weights)
+    tagged = assign_part(df, [weights[n] for n in names], names, seed=seed, key=key, part_col="_part")
+    return {name: tagged.where(F.col("_part") == F.lit(name)).drop("_part") for name in names}
+
+
 def split_ad_features(features: DataFrame, seed: int = 42) -> DataFrame:
     """0.8/0.2 train/test parts of CTR feature rows, keyed on ad_id."""
     return split_by_key(features, (0.8, 0.2), ("train", "test"), seed, "ad_id").select("ad_id", "is_cpc", "part")
