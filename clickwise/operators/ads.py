@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions.events import click_count, ctr, is_click, is_view, valid_ctr_filter, view_count
+from clickwise.functions.events import click_count, ctr, is_view, valid_ctr_filter, view_count
 from clickwise.functions.numeric import round_half_away
 from clickwise.functions.quantiles import exact_percentiles, one_row
 from clickwise.functions.timecols import hour_floor

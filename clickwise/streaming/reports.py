@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.functions.events import click_count, ctr, is_click, is_view, revenue, view_count
 from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS
-from clickwise.streaming.sinks import PartitionUpsert, file_stream
+from clickwise.streaming.sinks import PartitionUpsert, file_stream, read_or_empty
 
 DAILY_EVENT_STATS = T.StructType([
     T.StructField("date", T.DateType()),
@@ -56,10 +56,10 @@ TRIP_HOURLY = T.StructType([
 AD_BUCKETS = 64
 
 
-def _start(df: DataFrame, sink: PartitionUpsert, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, sink: PartitionUpsert, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}").start()
+    return writer.start()
 
 
 def ad_event_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -96,7 +96,7 @@ def start_daily_event_stats(spark: SparkSession, source: str, target: str, check
         F.count_if(kind == "campaign").alias("unique_campaign_count"),
     )
     sink = PartitionUpsert(target, DAILY_EVENT_STATS, ["date"], "date", f"{checkpoint}/_staging")
-    return _start(daily, sink, checkpoint, "daily_event_stats", available_now)
+    return _start(daily, sink, checkpoint, available_now)
 
 
 def start_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -106,7 +106,7 @@ def start_daily_revenue(spark: SparkSession, source: str, target: str, checkpoin
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
     daily = events.groupBy("date").agg(revenue().alias("proceed"))
     sink = PartitionUpsert(target, DAILY_REVENUE, ["date"], "date", f"{checkpoint}/_staging")
-    return _start(daily, sink, checkpoint, "daily_revenue", available_now)
+    return _start(daily, sink, checkpoint, available_now)
 
 
 def start_ad_day_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -118,7 +118,7 @@ def start_ad_day_counts(spark: SparkSession, source: str, target: str, checkpoin
         F.count(F.lit(1)).alias("event_count"), view_count("view_count"), click_count("click_count")
     ).withColumn("ctr", ctr("click_count", "view_count"))
     sink = PartitionUpsert(target, AD_DAY_COUNTS, ["ad_id", "date"], "date", f"{checkpoint}/_staging")
-    return _start(counts, sink, checkpoint, "ad_day_counts", available_now)
+    return _start(counts, sink, checkpoint, available_now)
 
 
 def start_first_event_is_click(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -135,7 +135,7 @@ def start_first_event_is_click(spark: SparkSession, source: str, target: str, ch
         F.min(F.when(is_view(), F.col("time"))).alias("first_view"),
     ).withColumn("bucket", F.pmod(F.xxhash64("ad_id"), F.lit(AD_BUCKETS)).cast("int"))
     sink = PartitionUpsert(target, FIRST_CLICK_ADS, ["ad_id"], "bucket", f"{checkpoint}/_staging")
-    return _start(firsts, sink, checkpoint, "first_event_is_click", available_now)
+    return _start(firsts, sink, checkpoint, available_now)
 
 
 def start_dedup_ad_events(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -169,21 +169,17 @@ def start_trip_hourly_counts(spark: SparkSession, source: str, target: str, chec
         "window_day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
     )
     sink = PartitionUpsert(target, TRIP_HOURLY, ["window_start"], "window_day", f"{checkpoint}/_staging")
-    return _start(hourly, sink, checkpoint, "trip_hourly_counts", available_now)
+    return _start(hourly, sink, checkpoint, available_now)
 
 
 def read_target(spark: SparkSession, target: str, schema: T.StructType, drop: tuple[str, ...] = ()) -> DataFrame:
     """The current content of an upserted target table."""
-    from clickwise.streaming.sinks import read_or_empty
-
     keep = [c for c in schema.fieldNames() if c not in drop]
     return read_or_empty(spark, target, schema).select(*keep)
 
 
 def read_first_event_is_click(spark: SparkSession, target: str) -> DataFrame:
     """Member ads of a ``start_first_event_is_click`` target."""
-    from clickwise.streaming.sinks import read_or_empty
-
     firsts = read_or_empty(spark, target, FIRST_CLICK_ADS)
     member = F.col("first_click").isNotNull() & (
         F.col("first_view").isNull() | (F.col("first_click") < F.col("first_view"))
