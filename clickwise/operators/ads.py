@@ -315,6 +315,30 @@ GROUP BY ad_cost_type
 """
 
 
+def ctr_by_platform(ads: DataFrame) -> DataFrame:
+    """Per platform (NULL its own group): valid (ad, platform) groups, mean and median CTR."""
+    groups = event_counts(ads, ["ad_id", "platform"]).where(valid_ctr_filter())
+    stats = exact_percentiles(
+        groups.select("platform", ctr().alias("ctr")),
+        "ctr",
+        {"median_ctr": 0.5},
+        by=["platform"],
+        count_col="ad_count",
+        mean_col="avg_ctr",
+    )
+    return stats.select("platform", "ad_count", "avg_ctr", "median_ctr")
+
+
+CTR_BY_PLATFORM_SQL = """
+WITH g AS (SELECT ad_id, platform, count_if(event = 'view') AS v, count_if(event = 'click') AS c
+           FROM ad_events GROUP BY ad_id, platform)
+SELECT platform, count(*) AS ad_count, avg(CAST(c AS DOUBLE) / v) AS avg_ctr,
+       quantile_cont(CAST(c AS DOUBLE) / v, 0.5) AS median_ctr
+FROM g WHERE v > 0 AND c <= v
+GROUP BY platform
+"""
+
+
 def ctr_percentile_on_day(ads: DataFrame, day: str | dt.date = "2026-04-04", p: float = 0.95) -> DataFrame:
     """Percentile ``p`` of per-ad CTR among valid ads on stored date ``day``, 3 places."""
     day_value = dt.date.fromisoformat(day) if isinstance(day, str) else day

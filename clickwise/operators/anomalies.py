@@ -190,3 +190,42 @@ SELECT ad_id, view_count, click_count, {LOCAL_DAY_SQL} AS first_click_day,
        platforms, cost_types, video_flags, campaign_count
 FROM a WHERE view_count < click_count
 """
+
+
+def campaign_anomalies(ads: DataFrame) -> DataFrame:
+    """Campaigns with anomalous ads, and how much of their traffic those ads carry.
+
+    Per campaign: ``ad_count`` (distinct ads), ``anomalous_ad_count`` (ads with
+    fewer views than clicks within the campaign), ``event_count`` and
+    ``anomalous_event_share`` (share of the campaign's rows logged by those
+    ads).  Only campaigns with at least one anomalous ad are returned.
+    """
+    per_ad = ads.groupBy("campaign_union_id", "ad_id").agg(
+        F.count(F.lit(1)).alias("events"), view_count("views"), click_count("clicks")
+    )
+    bad = F.col("views") < F.col("clicks")
+    per_campaign = per_ad.groupBy("campaign_union_id").agg(
+        F.count(F.lit(1)).alias("ad_count"),
+        F.count_if(bad).alias("anomalous_ad_count"),
+        F.sum("events").alias("event_count"),
+        F.coalesce(F.sum(F.when(bad, F.col("events"))), F.lit(0)).alias("anomalous_events"),
+    )
+    return per_campaign.where(F.col("anomalous_ad_count") > 0).select(
+        "campaign_union_id",
+        "ad_count",
+        "anomalous_ad_count",
+        "event_count",
+        (F.col("anomalous_events").cast("double") / F.col("event_count").cast("double")).alias("anomalous_event_share"),
+    )
+
+
+CAMPAIGN_ANOMALIES_SQL = """
+WITH a AS (SELECT campaign_union_id, ad_id, count(*) AS n,
+                  count_if(event = 'view') AS v, count_if(event = 'click') AS c
+           FROM ad_events GROUP BY campaign_union_id, ad_id)
+SELECT campaign_union_id, count(*) AS ad_count, CAST(count_if(v < c) AS BIGINT) AS anomalous_ad_count,
+       CAST(sum(n) AS BIGINT) AS event_count,
+       CAST(coalesce(sum(n) FILTER (WHERE v < c), 0) AS DOUBLE) / sum(n) AS anomalous_event_share
+FROM a GROUP BY campaign_union_id
+HAVING count_if(v < c) > 0
+"""

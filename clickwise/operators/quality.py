@@ -117,3 +117,44 @@ SELECT * FROM (VALUES
   ('repeated_rows', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM taxi_trips)) FROM taxi_trips))
 ) AS t("check", failing_rows)
 """
+
+
+def trip_speed_outliers(trips: DataFrame, max_mph: float = 80.0) -> DataFrame:
+    """Taxis with physically implausible trips, for data-quality triage.
+
+    A trip is implausible when it covers miles in zero seconds, or its average
+    speed ``trip_miles / (trip_seconds / 3600)`` exceeds ``max_mph``.  Per taxi
+    with at least one such trip (NULL id its own group): ``trip_count``,
+    ``implausible_count``, ``implausible_share`` and the highest finite speed
+    ``max_speed_mph`` (NULL when only zero-second trips are implausible).
+    """
+    seconds, miles = F.col("trip_seconds"), F.col("trip_miles")
+    speed = F.when(seconds > 0, miles / (seconds.cast("double") / F.lit(3600.0)))
+    implausible = F.coalesce(((seconds == 0) & (miles > 0)) | (speed > F.lit(max_mph)), F.lit(False))
+    per_taxi = trips.groupBy("taxi_id").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if(implausible).alias("implausible_count"),
+        F.max(F.when(implausible, speed)).alias("max_speed_mph"),
+    )
+    return per_taxi.where(F.col("implausible_count") > 0).select(
+        "taxi_id",
+        "trip_count",
+        "implausible_count",
+        (F.col("implausible_count").cast("double") / F.col("trip_count").cast("double")).alias("implausible_share"),
+        "max_speed_mph",
+    )
+
+
+TRIP_SPEED_OUTLIERS_SQL = """
+WITH t AS (
+  SELECT taxi_id,
+         CASE WHEN trip_seconds > 0 THEN trip_miles / (trip_seconds / 3600.0) END AS speed,
+         coalesce((trip_seconds = 0 AND trip_miles > 0)
+                  OR (CASE WHEN trip_seconds > 0 THEN trip_miles / (trip_seconds / 3600.0) END) > 80.0, false) AS bad
+  FROM taxi_trips)
+SELECT taxi_id, count(*) AS trip_count, CAST(count_if(bad) AS BIGINT) AS implausible_count,
+       CAST(count_if(bad) AS DOUBLE) / count(*) AS implausible_share,
+       max(speed) FILTER (WHERE bad) AS max_speed_mph
+FROM t GROUP BY taxi_id
+HAVING count_if(bad) > 0
+"""

@@ -9,6 +9,7 @@ from clickwise.operators import ads as A
 from clickwise.operators import anomalies as N
 from clickwise.operators import approx as X
 from clickwise.operators import features as FE
+from clickwise.operators import quality as Q
 from clickwise.operators import revenue as R
 from clickwise.operators import trip_stats as S
 from clickwise.operators import trips as T
@@ -26,6 +27,7 @@ REFERENCE_SQL = {
     "ctr_summary_valid_ads": A.CTR_SUMMARY_VALID_ADS_SQL,
     "ctr_by_video": A.CTR_BY_VIDEO_SQL,
     "ctr_by_cost_type": A.CTR_BY_COST_TYPE_SQL,
+    "ctr_by_platform": A.CTR_BY_PLATFORM_SQL,
     "ctr_percentile_on_day": A.CTR_PERCENTILE_ON_DAY_SQL,
     "ctr_percentile_by_day": A.CTR_PERCENTILE_BY_DAY_SQL,
     "platform_popularity": A.PLATFORM_POPULARITY_SQL,
@@ -41,6 +43,7 @@ REFERENCE_SQL = {
     "click_before_view": N.CLICK_BEFORE_VIEW_SQL,
     "first_event_is_click": N.FIRST_EVENT_IS_CLICK_SQL,
     "anomaly_report": N.ANOMALY_REPORT_SQL,
+    "campaign_anomalies": N.CAMPAIGN_ANOMALIES_SQL,
     "frequent_ads_per_day": X.FREQUENT_ADS_PER_DAY_SQL,
     "ad_features": FE.AD_FEATURES_SQL,
     "cost_type_indicators": FE.COST_TYPE_INDICATORS_SQL,
@@ -64,4 +67,5 @@ REFERENCE_SQL = {
     "car_make_counts": T.CAR_MAKE_COUNTS_SQL,
     "trips_by_car_model": T.TRIPS_BY_CAR_MODEL_SQL,
     "make_trip_stats": T.MAKE_TRIP_STATS_SQL,
+    "trip_speed_outliers": Q.TRIP_SPEED_OUTLIERS_SQL,
 }

@@ -8,6 +8,7 @@ from clickwise.operators import ads as A
 from clickwise.operators import anomalies as N
 from clickwise.operators import approx as X
 from clickwise.operators import features as FE
+from clickwise.operators import quality as Q
 from clickwise.operators import revenue as R
 from clickwise.operators import trip_stats as S
 from clickwise.operators import trips as T
@@ -75,6 +76,10 @@ def ctr_by_cost_type(spark, tables_dir):
     return A.ctr_by_cost_type(_ads(spark, tables_dir))
 
 
+def ctr_by_platform(spark, tables_dir):
+    return A.ctr_by_platform(_ads(spark, tables_dir))
+
+
 def ctr_percentile_on_day(spark, tables_dir):
     return A.ctr_percentile_on_day(_ads(spark, tables_dir))
 
@@ -137,6 +142,10 @@ def anomaly_report(spark, tables_dir):
     return N.anomaly_report(_ads(spark, tables_dir))
 
 
+def campaign_anomalies(spark, tables_dir):
+    return N.campaign_anomalies(_ads(spark, tables_dir))
+
+
 # approximate summaries
 def approx_daily_unique_ads(spark, tables_dir):
     return X.approx_daily_unique_ads(_ads(spark, tables_dir))
@@ -246,5 +255,9 @@ def trips_by_car_model(spark, tables_dir):
     return T.trips_by_car_model(_trips(spark, tables_dir), _cars(spark, tables_dir))
 
 
+def trip_speed_outliers(spark, tables_dir):
+    return Q.trip_speed_outliers(_trips(spark, tables_dir))
+
+
 def make_trip_stats(spark, tables_dir):
     return T.make_trip_stats(_trips(spark, tables_dir), _cars(spark, tables_dir))
