@@ -68,3 +68,30 @@ def test_metrics_helpers(spark):
     model = R.ctr_pipeline("linear", R.RECOMMENDED_LINEAR).fit(train)
     holdout = read_table(spark, data_dir("sf0.01"), "ctr_holdout")
     assert R.evaluate_holdout(model, holdout) == pytest.approx(R.rmse(model.transform(usable_ctr_rows(holdout))))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_time_reports_ignore_session_zone(spark, zone):
+    from clickwise.operators import trips as T
+
+    tables = data_dir("odd")
+    ads = read_table(spark, tables, "ad_events")
+    trips = read_table(spark, tables, "taxi_trips")
+    jobs = [
+        lambda: A.hourly_event_counts(ads),
+        lambda: N.anomalies_by_day_platform(ads),
+        lambda: N.anomaly_report(ads),
+        lambda: T.trips_by_hour(trips),
+        lambda: T.top_tip_dates(trips),
+        lambda: T.taxi_daily_earnings(trips),
+    ]
+    # collect() renders instants in the Python process's zone, so rows compare as instants.
+    before = [spark_rows(job()) for job in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = [spark_rows(job()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for b, a in zip(before, after):
+        assert_same_rows(a, b, context=zone)
