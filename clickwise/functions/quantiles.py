@@ -95,23 +95,25 @@ def exact_percentiles(
         stats_long.alias("s"), _null_safe_on("h", "s", keys), "inner"
     ).select(*[F.col(f"h.{k}").alias(k) for k in keys], "h._v", "h._c", *[f"s.{c}" for c in stat_cols])
 
+    # Both uses of ``joined`` read all of its columns, so their plans are identical
+    # and Spark reuses one computation of the histogram and the sketch.
     check = joined.groupBy(*keys, "_name").agg(
         F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c")).otherwise(F.lit(0))).alias("_below"),
         F.sum(F.when(F.col("_v") <= F.col("_hi"), F.col("_c")).otherwise(F.lit(0))).alias("_upto"),
-        F.first("_klo").alias("_klo_c"),
-        F.first("_khi").alias("_khi_c"),
+        *[F.first(c).alias(c) for c in stat_cols if c != "_name"],
     ).select(
         *keys,
         "_name",
-        ((F.col("_below") <= F.col("_klo_c")) & (F.col("_upto") > F.col("_khi_c"))).alias("_ok"),
+        ((F.col("_below") <= F.col("_klo")) & (F.col("_upto") > F.col("_khi"))).alias("_ok"),
         "_below",
+        *[c for c in stat_cols if c != "_name"],
     )
 
     cand = (
         joined.alias("j")
         .join(check.alias("k"), _null_safe_on("j", "k", keys + ["_name"]), "inner")
-        .select(*[F.col(f"j.{k}").alias(k) for k in keys], "j._name", "j._v", "j._c", "j._n", "j._mean",
-                "j._lo", "j._hi", "j._pos", "j._klo", "j._khi", "k._ok", "k._below")
+        .select(*[F.col(f"j.{k}").alias(k) for k in keys], "j._name", "j._v", "j._c",
+                *[f"k.{c}" for c in stat_cols if c != "_name"], "k._ok", "k._below")
         .where(~F.col("_ok") | F.col("_v").between(F.col("_lo"), F.col("_hi")))
         .withColumn("_base", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
     )
