@@ -1,7 +1,10 @@
 """Approximate summaries for very large logs, with stated error bounds.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
-  standard deviation of 1%, well inside a 5% error budget.
+* Distinct counts use HyperLogLog++ (``approx_count_distinct``).  The requested
+  relative deviation 0.0138 gives 2^13 registers, a standard error of about
+  1.15%, so a 5% error budget is more than four standard errors; small counts
+  are estimated by linear counting and are nearly exact.  The sketch is merged
+  across tasks, so no distinct value is ever shuffled.
 * Quantiles use ``percentile_approx``, a mergeable sketch whose rank error is
   at most ``n / accuracy``; accuracy 10,000 keeps it far below one percentile
   point, and the answer is always an actual value of the column.
@@ -26,7 +29,10 @@ from clickwise.operators.ads import event_counts
 DEFAULT_ACCURACY = 10000
 
 
-def approx_daily_unique_ads(ads: DataFrame, rsd: float = 0.01) -> DataFrame:
+DISTINCT_RSD = 0.0138
+
+
+def approx_daily_unique_ads(ads: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per stored date: approximate distinct ads and campaigns (HyperLogLog++)."""
     return ads.groupBy("date").agg(
         F.approx_count_distinct("ad_id", rsd).alias("approx_ad_count"),
