@@ -108,7 +108,7 @@ def hourly_event_counts(ads: DataFrame) -> DataFrame:
 
 
 HOURLY_EVENT_COUNTS_SQL = """
-SELECT to_timestamp(floor(epoch("time") / 3600) * 3600) AS hour_start,
+SELECT make_timestamp(CAST(floor(epoch_us("time") / 3600000000) * 3600000000 AS BIGINT)) AS hour_start,
        CAST(count_if(event = 'view') AS BIGINT) AS view_count,
        CAST(count_if(event = 'click') AS BIGINT) AS click_count,
        count(*) AS event_count

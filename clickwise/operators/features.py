@@ -115,7 +115,7 @@ FROM u
 
 
 COST_TYPE_INDICATORS_SQL = """
-SELECT "time", ad_id, ad_cost_type,
+SELECT make_timestamp(epoch_us("time")) AS "time", ad_id, ad_cost_type,
        CAST(ad_cost_type = 'CPM' AS INTEGER) AS is_cpm,
        CAST(ad_cost_type = 'CPC' AS INTEGER) AS is_cpc
 FROM ad_events

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.timecols import local_date
 from clickwise.operators.ads import LOCAL_DAY_SQL
+from clickwise.sources.schemas import AD_EVENTS_COLUMNS_SQL
 
 # The validation rules of the ad log, in the order they are tried; a bad row is
 # quarantined under the name of the first rule it breaks.
@@ -54,7 +55,7 @@ def split_valid_ad_events(ads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 CLEAN_AD_EVENTS_SQL = f"""
-SELECT DISTINCT * FROM ad_events
+SELECT DISTINCT {AD_EVENTS_COLUMNS_SQL} FROM ad_events
 WHERE coalesce(event IN ('view', 'click'), false)
   AND coalesce(platform IN ('android', 'ios', 'web'), false)
   AND coalesce(ad_cost_type IN ('CPM', 'CPC'), false)

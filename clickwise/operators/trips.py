@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.numeric import round_half_away
 from clickwise.functions.timecols import local_date, local_hour
+from clickwise.sources.schemas import TAXI_TRIPS_COLUMNS_SQL
 
 LOCAL_DAY_START_SQL = "(DATE '1970-01-01' + CAST(floor((epoch_us(trip_start_timestamp) + 10800000000) / 86400000000) AS INTEGER))"
 LOCAL_DAY_END_SQL = "(DATE '1970-01-01' + CAST(floor((epoch_us(trip_end_timestamp) + 10800000000) / 86400000000) AS INTEGER))"
@@ -78,8 +79,8 @@ def longest_trip(trips: DataFrame) -> DataFrame:
     )
 
 
-LONGEST_TRIP_SQL = """
-SELECT *, CAST(round(trip_miles) AS BIGINT) AS miles_rounded
+LONGEST_TRIP_SQL = f"""
+SELECT {TAXI_TRIPS_COLUMNS_SQL}, CAST(round(trip_miles) AS BIGINT) AS miles_rounded
 FROM taxi_trips WHERE trip_seconds = (SELECT max(trip_seconds) FROM taxi_trips)
 """
 

@@ -15,7 +15,7 @@ from clickwise.operators.features import FEATURE_COLUMNS, TRAINING_SET_PARTS, ad
 from clickwise.operators.quality import split_valid_ad_events, trip_quality_report
 from clickwise.session import fresh_dir
 from clickwise.sources.files import csv_round_trip, write_parquet
-from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS
+from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS, TAXI_TRIPS_COLUMNS_SQL
 from clickwise.sources.tables import read_declared, read_table, table_path
 
 # ---------------------------------------------------------------- training sets
@@ -85,6 +85,10 @@ def clean_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ trip export
 
 
+# The export read back equals the table.
+TRIP_CSV_EXPORT_SQL = f"SELECT {TAXI_TRIPS_COLUMNS_SQL} FROM taxi_trips"
+
+
 def trip_csv_export(spark: SparkSession, trips_path: str, output_path: str, single_file: bool = True) -> DataFrame:
     """Export the trip table as headerless CSV and return it read back with its schema."""
     trips = read_declared(spark, trips_path, TAXI_TRIPS, "taxi_trips")

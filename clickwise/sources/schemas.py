@@ -78,6 +78,18 @@ FLOWER_SAMPLES = T.StructType(
     + [T.StructField("species", T.StringType())]
 )
 
+# Reference SQL (DuckDB) spelling of each table's columns, with instants given as
+# UTC wall-clock timestamps, the form Spark's collect() returns in a UTC process.
+AD_EVENTS_COLUMNS_SQL = (
+    'date, make_timestamp(epoch_us("time")) AS "time", event, platform, ad_id, client_union_id, '
+    "campaign_union_id, ad_cost_type, ad_cost, has_video, target_audience_count"
+)
+TAXI_TRIPS_COLUMNS_SQL = (
+    "taxi_id, make_timestamp(epoch_us(trip_start_timestamp)) AS trip_start_timestamp, "
+    "make_timestamp(epoch_us(trip_end_timestamp)) AS trip_end_timestamp, trip_seconds, trip_miles, fare, tips, "
+    "trip_total, payment_type"
+)
+
 TABLES = {
     "ad_events": AD_EVENTS,
     "taxi_trips": TAXI_TRIPS,

@@ -3,6 +3,7 @@
 from clickwise.operators import ads as A
 from clickwise.operators import anomalies as N
 from clickwise.operators.revenue import _REVENUE_SQL_EXPR
+from clickwise.sources.schemas import AD_EVENTS_COLUMNS_SQL
 
 STREAM_DAILY_REVENUE_SQL = f"""
 SELECT date, CAST({_REVENUE_SQL_EXPR} AS DOUBLE) AS proceed
@@ -10,10 +11,10 @@ FROM ad_events
 GROUP BY date
 """
 
-STREAM_DEDUP_AD_EVENTS_SQL = "SELECT DISTINCT * FROM ad_events"
+STREAM_DEDUP_AD_EVENTS_SQL = f"SELECT DISTINCT {AD_EVENTS_COLUMNS_SQL} FROM ad_events"
 
 STREAM_TRIP_HOURLY_COUNTS_SQL = """
-SELECT to_timestamp(floor(epoch(trip_start_timestamp) / 3600) * 3600) AS window_start,
+SELECT make_timestamp(CAST(floor(epoch_us(trip_start_timestamp) / 3600000000) * 3600000000 AS BIGINT)) AS window_start,
        count(*) AS trip_count, coalesce(sum(trip_total), 0.0) AS total
 FROM taxi_trips
 GROUP BY ALL
