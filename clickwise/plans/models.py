@@ -1,4 +1,4 @@
-"""Model jobs: CTR training, scoring, comparison, round trip and the exercise models.
+"""Model jobs: CTR training, scoring, comparison, round trip, and models on the sample tables.
 
 The library functions take explicit paths; the ``*_job(spark, tables_dir)``
 functions run them on a folder of tables with outputs in fresh folders under
@@ -148,7 +148,7 @@ def ctr_model_end_to_end(spark: SparkSession, events_path: str, work: str, seed:
     return scored.select("ad_id", "is_cpc", F.col("ctr"), "prediction")
 
 
-# ------------------------------------------------------------ exercise models
+# ------------------------------------------------------- sample-table models
 
 
 def regression_exercise(samples: DataFrame, max_iter: int = 20, reg: float = 0.5, l1_ratio: float = 0.75) -> DataFrame:
