@@ -98,7 +98,7 @@ class SearchResult:
 
 
 def search(pipeline: Pipeline, grid: dict[str, Sequence], train: DataFrame, evaluator, seed: int = 42,
-           train_ratio: float = 0.8, parallelism: int = 4) -> SearchResult:
+           train_ratio: float = 0.8, parallelism: int = 8) -> SearchResult:
     """Seeded train/validation search; the winner is refit on all of ``train``."""
     maps = param_grid(pipeline, grid)
     tvs = TrainValidationSplit(
@@ -114,7 +114,7 @@ def search(pipeline: Pipeline, grid: dict[str, Sequence], train: DataFrame, eval
 
 
 def tune_ctr_model(train: DataFrame, grid: dict[str, Sequence] = LINEAR_GRID, family: str = "linear",
-                   seed: int = 42, parallelism: int = 4, label: str = CTR_LABEL) -> SearchResult:
+                   seed: int = 42, parallelism: int = 8, label: str = CTR_LABEL) -> SearchResult:
     """Search ``grid`` for the family by validation RMSE on a seeded 20% share."""
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
     return search(ctr_pipeline(family, seed=seed, label=label), grid, train, evaluator, seed, 0.8, parallelism)

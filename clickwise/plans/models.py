@@ -34,7 +34,7 @@ PREDICTION_SCHEMA = T.StructType([
 
 
 def train_ctr_model(spark: SparkSession, train_path: str, holdout_path: str, model_path: str,
-                    grid: dict = R.LINEAR_GRID, seed: int = 42, parallelism: int = 4) -> DataFrame:
+                    grid: dict = R.LINEAR_GRID, seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Tune the linear CTR model on the training table, save the winner, report it.
 
     Rows with NULL ctr or ctr outside [0, 1] are dropped from training and from
@@ -92,7 +92,7 @@ def ctr_linear_recommended(train: DataFrame, holdout: DataFrame) -> DataFrame:
     return spark.createDataFrame([row], "train_rows bigint, holdout_rmse double, baseline_rmse double")
 
 
-def compare_ctr_regressors(train: DataFrame, holdout: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
+def compare_ctr_regressors(train: DataFrame, holdout: DataFrame, seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Tune tree, forest and boosted trees; compare holdout RMSE with the recommended linear model."""
     spark = train.sparkSession
     kept_train = usable_ctr_rows(train).persist(StorageLevel.MEMORY_AND_DISK)
