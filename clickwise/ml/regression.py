@@ -131,8 +131,14 @@ def load_model(path: str) -> PipelineModel:
 
 
 def fit_elastic_net(df: DataFrame, max_iter: int = 20, reg: float = 0.5, l1_ratio: float = 0.75,
-                    array_col: str = "features", label: str = "label"):
-    """Elastic-net linear regression of ``label`` on an ``array<double>`` column."""
+                    array_col: str = "features", label: str = "label", standardize: bool = False):
+    """Elastic-net linear regression of ``label`` on an ``array<double>`` column, with intercept.
+
+    The objective is ``1/(2n) |y - Xw|^2 + reg * (l1_ratio |w|_1 + (1 - l1_ratio)/2 |w|^2)`` with
+    the penalty on coefficients in the units of the given features; ``standardize=True`` instead
+    penalises coefficients of standardized features (Spark's default).
+    """
     vectors = df.select(array_to_vector(array_col).alias("features"), F.col(label).alias("label"))
-    lr = LinearRegression(maxIter=max_iter, regParam=reg, elasticNetParam=l1_ratio, fitIntercept=True)
+    lr = LinearRegression(maxIter=max_iter, regParam=reg, elasticNetParam=l1_ratio, fitIntercept=True,
+                          standardization=standardize)
     return lr.fit(vectors)

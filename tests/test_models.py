@@ -93,9 +93,10 @@ def test_recommended_linear_against_baseline(spark):
     assert row.holdout_rmse <= 1.01 * row.baseline_rmse
 
 
-def test_regression_exercise_close_to_least_squares(spark):
-    row = M.regression_exercise_job(spark, SF).first()
-    pdf = read_table(spark, SF, "regression_samples").where("label IS NOT NULL").toPandas()
+@pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1", "odd"])
+def test_regression_exercise_close_to_least_squares(spark, data_set):
+    row = M.regression_exercise_job(spark, data_dir(data_set)).first()
+    pdf = read_table(spark, data_dir(data_set), "regression_samples").where("label IS NOT NULL").toPandas()
     x = np.hstack([np.vstack(pdf.features.values), np.ones((len(pdf), 1))])
     y = pdf.label.values
     beta, *_ = np.linalg.lstsq(x, y, rcond=None)
