@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.events import click_count, ctr, is_view, valid_ctr_filter, view_count
 from clickwise.functions.numeric import round_half_away
 from clickwise.functions.quantiles import exact_percentiles, one_row
-from clickwise.functions.timecols import hour_floor
+from clickwise.functions.timecols import hour_floor, local_date, local_hour
 
 # DuckDB spelling of the business day of ``time`` (UTC+03:00), for reference SQL.
 LOCAL_DAY_SQL = "(DATE '1970-01-01' + CAST(floor((epoch_us(\"time\") + 10800000000) / 86400000000) AS INTEGER))"
@@ -117,6 +117,52 @@ GROUP BY hour_start
 """
 
 
+def hourly_ctr_profile(ads: DataFrame) -> DataFrame:
+    """Views, clicks and CTR per local (UTC+03:00) hour of day, over all days."""
+    return (
+        event_counts(ads, [local_hour("time").alias("hour")])
+        .select("hour", F.col("views").alias("view_count"), F.col("clicks").alias("click_count"))
+        .withColumn("ctr", ctr("click_count", "view_count"))
+    )
+
+
+HOURLY_CTR_PROFILE_SQL = """
+SELECT CAST(floor((epoch_us("time") + 10800000000) / 3600000000) % 24 AS INTEGER) AS hour,
+       CAST(count_if(event = 'view') AS BIGINT) AS view_count,
+       CAST(count_if(event = 'click') AS BIGINT) AS click_count,
+       CAST(count_if(event = 'click') AS DOUBLE) / nullif(count_if(event = 'view'), 0) AS ctr
+FROM ad_events
+GROUP BY ALL
+"""
+
+
+def ad_lifetime(ads: DataFrame) -> DataFrame:
+    """Per ad: first and last local day of activity, distinct active days, views, clicks and CTR.
+
+    Active days are counted from a first aggregation per (ad, day), so the
+    distinct count runs on one row per ad and day.
+    """
+    per_day = event_counts(ads, ["ad_id", local_date("time").alias("day")])
+    return per_day.groupBy("ad_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("views").alias("view_count"),
+        F.sum("clicks").alias("click_count"),
+    ).withColumn("ctr", ctr("click_count", "view_count"))
+
+
+AD_LIFETIME_SQL = f"""
+SELECT ad_id, min({LOCAL_DAY_SQL}) AS first_day, max({LOCAL_DAY_SQL}) AS last_day,
+       count(DISTINCT {LOCAL_DAY_SQL}) AS active_days,
+       CAST(count_if(event = 'view') AS BIGINT) AS view_count,
+       CAST(count_if(event = 'click') AS BIGINT) AS click_count,
+       CAST(count_if(event = 'click') AS DOUBLE) / nullif(count_if(event = 'view'), 0) AS ctr
+FROM ad_events
+GROUP BY ad_id
+"""
+
+
 def daily_top_ad_share(ads: DataFrame) -> DataFrame:
     """Per stored ``date``: the ad with most rows (ties to the smallest id) and its share."""
     per_ad = ads.groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("n"))

@@ -40,6 +40,14 @@ def hourly_event_counts(spark, tables_dir):
     return A.hourly_event_counts(_ads(spark, tables_dir))
 
 
+def hourly_ctr_profile(spark, tables_dir):
+    return A.hourly_ctr_profile(_ads(spark, tables_dir))
+
+
+def ad_lifetime(spark, tables_dir):
+    return A.ad_lifetime(_ads(spark, tables_dir))
+
+
 def daily_top_ad_share(spark, tables_dir):
     return A.daily_top_ad_share(_ads(spark, tables_dir))
 
