@@ -66,6 +66,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Sizing for a cluster session from the bytes a job reads and the cores it has.
+
+    Scan splits and post-shuffle partitions aim at ``partition_bytes`` (256 MiB
+    by default), which a task can aggregate in memory and spill when it must.
+    The initial shuffle partition count covers the whole input at that size (at
+    least twice the cores); adaptive execution then coalesces small partitions
+    and splits skewed ones at run time.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // (1024 ** 2)}m"
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * partition_bytes // (1024 ** 2)}m",
+    }
+
+
 def local_session(app: str = "clickwise", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local-mode session with the recommended settings (tests, benchmarks)."""
     builder = (

@@ -1,4 +1,4 @@
-"""Small inputs built by the tests."""
+"""Small inputs built by the tests; every row here is made up for the tests."""
 
 from __future__ import annotations
 

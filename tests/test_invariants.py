@@ -95,3 +95,13 @@ def test_time_reports_ignore_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", old)
     for b, a in zip(before, after):
         assert_same_rows(a, b, context=zone)
+
+
+def test_cluster_settings_cover_the_input():
+    from clickwise.session import cluster_settings
+
+    conf = cluster_settings(100 * 1024 ** 4, total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    small = cluster_settings(10 * 1024 ** 2, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"

@@ -24,7 +24,7 @@ AD_REPORTS = [
 
 @pytest.fixture(scope="module")
 def skewed_dir(spark):
-    """A generated log: ad 42 gets 2 of every 5 rows, the rest spread over 997 ads."""
+    """A log made up for the test: ad 42 gets 2 of every 5 rows, the rest spread over 997 ads."""
     n = 60000
     start = int(dt.datetime(2026, 3, 31, 21, 0, tzinfo=dt.timezone.utc).timestamp())
     i = F.col("id")
