@@ -37,3 +37,19 @@ def test_only_needed_columns_are_read(spark):
 def test_top_k_is_planned_as_take_ordered(spark):
     text = plan_text(reports.top_ad_days(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+def test_day_filter_prunes_date_partitions(spark, tmp_path):
+    import os
+
+    from clickwise.operators.ads import ctr_percentile_on_day
+    from clickwise.plans import jobs
+    from clickwise.sources.schemas import AD_EVENTS
+    from clickwise.sources.tables import read_declared
+
+    src = os.path.join(data_dir("sf0.001"), "ad_events.parquet")
+    jobs.clean_ad_events(spark, src, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    clean = read_declared(spark, str(tmp_path / "clean"), AD_EVENTS)
+    text = plan_text(ctr_percentile_on_day(clean, "2026-04-04"))
+    assert "PartitionFilters: [isnotnull(date" in text and "(date#" in text
+    assert "PushedFilters: [IsNotNull(date)" not in text
