@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
@@ -39,10 +39,9 @@ def train_test_rows(df: DataFrame, label: str, key: str = "sample_id", seed: int
     return tagged.where(F.col("part") == "train").drop("part"), tagged.where(F.col("part") == "test").drop("part")
 
 
-def classify(df: DataFrame, features: Sequence[str], label: str, model: str = "tree",
-             seed: int = 42, num_trees: int = 10) -> tuple[DataFrame, float]:
-    """Fit a tree (gini, depth 5) or a forest on 80% of rows; return test predictions and accuracy."""
-    train, test = train_test_rows(df, label, seed=seed)
+def fit_classifier(train: DataFrame, features: Sequence[str], model: str = "tree", seed: int = 42,
+                   num_trees: int = 10) -> PipelineModel:
+    """Fit feature assembly plus a decision tree (gini, depth 5) or a random forest on ``label_index``."""
     if model == "tree":
         clf = DecisionTreeClassifier(labelCol="label_index", featuresCol="features", impurity="gini",
                                      maxDepth=5, seed=seed)
@@ -50,7 +49,14 @@ def classify(df: DataFrame, features: Sequence[str], label: str, model: str = "t
         clf = RandomForestClassifier(labelCol="label_index", featuresCol="features", numTrees=num_trees, seed=seed)
     else:
         raise ValueError(f"unknown classifier {model}")
-    fitted = Pipeline(stages=[feature_assembler(features), clf]).fit(train)
+    return Pipeline(stages=[feature_assembler(features), clf]).fit(train)
+
+
+def classify(df: DataFrame, features: Sequence[str], label: str, model: str = "tree",
+             seed: int = 42, num_trees: int = 10) -> tuple[DataFrame, float]:
+    """Fit a tree (gini, depth 5) or a forest on 80% of rows; return test predictions and accuracy."""
+    train, test = train_test_rows(df, label, seed=seed)
+    fitted = fit_classifier(train, features, model, seed, num_trees)
     predictions = fitted.transform(test)
     return predictions, accuracy_evaluator().evaluate(predictions)
 

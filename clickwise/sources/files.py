@@ -57,8 +57,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def csv_round_trip(
-    df: DataFrame, path: str, schema: T.StructType, single_file: bool = True
+    df: DataFrame, path: str, schema: T.StructType | None = None, single_file: bool = True
 ) -> DataFrame:
-    """Export ``df`` to CSV at ``path`` (which must not exist) and read it back typed."""
+    """Export ``df`` to CSV at ``path`` (which must not exist) and read it back.
+
+    With ``schema`` the columns come back typed; without it as strings ``_c0``, ``_c1``...
+    """
     write_csv(df, path, single_file=single_file)
     return read_csv(df.sparkSession, path, schema)

@@ -65,3 +65,10 @@ def test_empty_valid_population_gives_null_row(spark):
     assert (row.average, row.median) == (None, None)
     assert A.ctr_percentile_on_day(clicks_only, "2026-04-02").first().ctr_percentile is None
     assert A.ctr_by_video(clicks_only).count() == 1
+
+
+def test_ctr_rounds_exact_ties_away_from_zero(spark):
+    # 57 clicks on 2000 views is exactly 0.0285; its double is just below, the ratio rounds up.
+    rows = ad_rows([(9, "view", m % 1000) for m in range(2000)] + [(9, "click", 1000 + m) for m in range(57)])
+    top = A.top_ads_by_ctr(ad_frame(spark, rows)).first()
+    assert top.ctr == 0.029

@@ -180,3 +180,16 @@ def test_compare_regressors(spark):
     baseline = R.baseline_rmse(train, holdout)
     assert all(r.holdout_rmse <= 1.05 * baseline for r in rows)
     assert min(r.holdout_rmse for r in rows if r.model != "linear") <= 0.9 * baseline
+
+
+def test_forest_is_a_forest_and_tree_is_a_tree(spark):
+    from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
+
+    from clickwise.ml.classification import fit_classifier, train_test_rows
+    from clickwise.sources.schemas import FLOWER_MEASURES
+
+    train, _ = train_test_rows(read_table(spark, SF, "flower_samples"), "species")
+    forest = fit_classifier(train, FLOWER_MEASURES, "forest").stages[-1]
+    tree = fit_classifier(train, FLOWER_MEASURES, "tree").stages[-1]
+    assert isinstance(forest, RandomForestClassificationModel) and forest.getNumTrees == 10
+    assert isinstance(tree, DecisionTreeClassificationModel) and tree.getImpurity() == "gini" and tree.depth <= 5
