@@ -9,6 +9,8 @@ pass this file as the application)::
     python -m clickwise clean-ad-events /data/ad_events.parquet /data/clean /data/quarantine
     python -m clickwise export-trips-csv /data/taxi_trips.parquet /out/trips_csv
     python -m clickwise report daily_event_stats /data/tables /out/daily_event_stats
+    python -m clickwise stream daily_event_stats /landing/ad_events /out/daily_stats /chk/daily_stats --continuous
+    python -m clickwise merge-ad-day-increment /landing/late.parquet /tables/ad_day_counts 2026-04-08
 """
 
 from __future__ import annotations
@@ -19,6 +21,19 @@ import sys
 from pyspark.sql import SparkSession
 
 from clickwise.plans import jobs, models, reports
+from clickwise.sources.schemas import AD_EVENTS
+from clickwise.sources.tables import read_declared
+from clickwise.streaming import increments
+from clickwise.streaming import reports as streams
+
+STREAMS = {
+    "daily_event_stats": streams.start_daily_event_stats,
+    "daily_revenue": streams.start_daily_revenue,
+    "ad_day_counts": streams.start_ad_day_counts,
+    "first_event_is_click": streams.start_first_event_is_click,
+    "dedup_ad_events": streams.start_dedup_ad_events,
+    "trip_hourly_counts": streams.start_trip_hourly_counts,
+}
 
 
 def _report_names() -> list[str]:
@@ -48,6 +63,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("report", help="run a report over a folder of tables and write it as Parquet")
     p.add_argument("name", choices=_report_names()), p.add_argument("tables"), p.add_argument("output")
+
+    p = sub.add_parser("stream", help="maintain a report over Parquet files arriving in a folder")
+    p.add_argument("name", choices=sorted(STREAMS)), p.add_argument("source")
+    p.add_argument("target"), p.add_argument("checkpoint")
+    p.add_argument("--glob", default=None, help="only files whose names match this pattern")
+    p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when idle")
+
+    p = sub.add_parser("build-ad-day-table", help="write the per-(ad, day) count table from a first load")
+    p.add_argument("events"), p.add_argument("table")
+
+    p = sub.add_parser("merge-ad-day-increment", help="merge a batch of events into the per-(ad, day) table once")
+    p.add_argument("events"), p.add_argument("table"), p.add_argument("increment_id")
     return parser
 
 
@@ -67,6 +95,17 @@ def main(argv: list[str] | None = None) -> int:
         jobs.trip_csv_export(spark, args.trips, args.output, single_file=not args.parts)
     elif args.command == "report":
         getattr(reports, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.output)
+    elif args.command == "stream":
+        query = STREAMS[args.name](
+            spark, args.source, args.target, args.checkpoint, file_glob=args.glob,
+            max_files_per_trigger=args.max_files_per_trigger, available_now=not args.continuous,
+        )
+        query.awaitTermination()
+    elif args.command == "build-ad-day-table":
+        increments.build_ad_day_count_table(read_declared(spark, args.events, AD_EVENTS, "ad_events"), args.table)
+    elif args.command == "merge-ad-day-increment":
+        events = read_declared(spark, args.events, AD_EVENTS, "ad_events")
+        print(increments.merge_ad_day_increment(events, args.table, args.increment_id))
     return 0
 
 
