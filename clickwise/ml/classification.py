@@ -52,16 +52,32 @@ def fit_classifier(train: DataFrame, features: Sequence[str], model: str = "tree
     return Pipeline(stages=[feature_assembler(features), clf]).fit(train)
 
 
+def classify_decision_tree(train: DataFrame, test: DataFrame, features: Sequence[str],
+                           seed: int = 42) -> DataFrame:
+    """Fit a default decision tree (gini, depth 5) on indexed ``train`` rows and score ``test``."""
+    return fit_classifier(train, features, "tree", seed).transform(test)
+
+
+def classify_random_forest(train: DataFrame, test: DataFrame, features: Sequence[str],
+                           trees: int = 10, seed: int = 42) -> DataFrame:
+    """Fit a random forest of ``trees`` trees on indexed ``train`` rows and score ``test``."""
+    return fit_classifier(train, features, "forest", seed, trees).transform(test)
+
+
 def classify(df: DataFrame, features: Sequence[str], label: str, model: str = "tree",
              seed: int = 42, num_trees: int = 10) -> tuple[DataFrame, float]:
     """Fit a tree (gini, depth 5) or a forest on 80% of rows; return test predictions and accuracy."""
     train, test = train_test_rows(df, label, seed=seed)
-    fitted = fit_classifier(train, features, model, seed, num_trees)
-    predictions = fitted.transform(test)
+    if model == "tree":
+        predictions = classify_decision_tree(train, test, features, seed)
+    elif model == "forest":
+        predictions = classify_random_forest(train, test, features, num_trees, seed)
+    else:
+        raise ValueError(f"unknown classifier {model}")
     return predictions, accuracy_evaluator().evaluate(predictions)
 
 
-def tune_forest(df: DataFrame, features: Sequence[str], label: str, grid: dict = FOREST_GRID,
+def tune_random_forest(df: DataFrame, features: Sequence[str], label: str, grid: dict = FOREST_GRID,
                 seed: int = 42, parallelism: int = 8) -> SearchResult:
     """Search forest settings by accuracy on a seeded 20% validation share."""
     indexed = fit_label_index(df, label).transform(df)

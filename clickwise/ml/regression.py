@@ -130,7 +130,7 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_elastic_net(df: DataFrame, max_iter: int = 20, reg: float = 0.5, l1_ratio: float = 0.75,
+def fit_linear_regression(df: DataFrame, max_iter: int = 20, reg: float = 0.5, l1_ratio: float = 0.75,
                     array_col: str = "features", label: str = "label", standardize: bool = False):
     """Elastic-net linear regression of ``label`` on an ``array<double>`` column, with intercept.
 

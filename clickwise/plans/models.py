@@ -155,7 +155,7 @@ def regression_exercise(samples: DataFrame, max_iter: int = 20, reg: float = 0.5
     """Elastic-net fit on labelled points; training rows, RMSE and R^2 (3 places)."""
     spark = samples.sparkSession
     rows = samples.where(F.col("label").isNotNull())
-    model = R.fit_elastic_net(rows, max_iter, reg, l1_ratio)
+    model = R.fit_linear_regression(rows, max_iter, reg, l1_ratio)
     summary = model.summary
     row = (summary.numInstances, round(summary.rootMeanSquaredError, 3), round(summary.r2, 3))
     return spark.createDataFrame([row], "train_rows bigint, rmse double, r2 double")
@@ -188,7 +188,7 @@ def flower_classifier(flowers: DataFrame, model: str, seed: int = 42) -> DataFra
 
 
 def flower_forest_tuning(flowers: DataFrame, seed: int = 42) -> DataFrame:
-    result = C.tune_forest(flowers, FLOWER_MEASURES, "species", seed=seed)
+    result = C.tune_random_forest(flowers, FLOWER_MEASURES, "species", seed=seed)
     row = (
         str(result.params["impurity"]), int(result.params["maxDepth"]), int(result.params["numTrees"]),
         float(result.validation_metric), int(result.candidate_count),
