@@ -55,6 +55,7 @@ def read_training_sets(spark: SparkSession, outputs: dict[str, str]) -> DataFram
 
 
 def build_ctr_training_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ad feature rows split 0.5/0.25/0.25 into train, test and validate folders, read back with their part."""
     target = fresh_dir(spark, "ctr_training_sets")
     outputs = build_training_sets(spark, table_path(tables_dir, "ad_events"), target)
     return read_training_sets(spark, outputs)
@@ -78,6 +79,7 @@ def clean_ad_events(spark: SparkSession, events_path: str, clean_path: str, quar
 
 
 def clean_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated, de-duplicated ad log written by date (bad rows quarantined), read back."""
     base = fresh_dir(spark, "clean_ad_events")
     return clean_ad_events(spark, table_path(tables_dir, "ad_events"), f"{base}/clean", f"{base}/quarantine")
 
@@ -96,8 +98,10 @@ def trip_csv_export(spark: SparkSession, trips_path: str, output_path: str, sing
 
 
 def trip_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table exported to one headerless CSV file and read back typed."""
     return trip_csv_export(spark, table_path(tables_dir, "taxi_trips"), fresh_dir(spark, "trip_csv_export"))
 
 
 def trip_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing-row counts of the nine trip-table quality checks."""
     return trip_quality_report(read_table(spark, tables_dir, "taxi_trips"))

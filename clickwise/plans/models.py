@@ -181,6 +181,7 @@ def segment_silhouette(wines: DataFrame) -> DataFrame:
 
 
 def flower_classifier(flowers: DataFrame, model: str, seed: int = 42) -> DataFrame:
+    """Test-part predictions of a tree or forest on the flower measures, with the accuracy on every row."""
     predictions, accuracy = C.classify(flowers, FLOWER_MEASURES, "species", model=model, seed=seed)
     return predictions.select(
         "sample_id", "species", "label_index", "prediction", F.lit(float(accuracy)).alias("accuracy")
@@ -188,6 +189,7 @@ def flower_classifier(flowers: DataFrame, model: str, seed: int = 42) -> DataFra
 
 
 def flower_forest_tuning(flowers: DataFrame, seed: int = 42) -> DataFrame:
+    """The winning forest setting of the 56-point search, its validation accuracy and the candidate count."""
     result = C.tune_random_forest(flowers, FLOWER_MEASURES, "species", seed=seed)
     row = (
         str(result.params["impurity"]), int(result.params["maxDepth"]), int(result.params["numTrees"]),
@@ -201,6 +203,7 @@ def flower_forest_tuning(flowers: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def train_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune, save and report the linear CTR model from the training and holdout tables."""
     return train_ctr_model(
         spark, table_path(tables_dir, "ctr_train"), table_path(tables_dir, "ctr_holdout"),
         fresh_dir(spark, "ctr_model"),
@@ -208,24 +211,29 @@ def train_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the CTR model, then score the holdout table into headerless CSV, read back."""
     model_path = fresh_dir(spark, "ctr_model")
     train_ctr_model(spark, table_path(tables_dir, "ctr_train"), table_path(tables_dir, "ctr_holdout"), model_path)
     return score_ctr_model(spark, model_path, table_path(tables_dir, "ctr_holdout"), fresh_dir(spark, "ctr_scores"))
 
 
 def ctr_model_end_to_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the ad log: features, keyed split, tuned saved model, scored held-out rows."""
     return ctr_model_end_to_end(spark, table_path(tables_dir, "ad_events"), fresh_dir(spark, "ctr_end_to_end"))
 
 
 def ctr_linear_recommended_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE of the recommended linear CTR model against the training-mean baseline."""
     return ctr_linear_recommended(read_table(spark, tables_dir, "ctr_train"), read_table(spark, tables_dir, "ctr_holdout"))
 
 
 def compare_ctr_regressors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE of tuned tree, forest and boosted models against the recommended linear model."""
     return compare_ctr_regressors(read_table(spark, tables_dir, "ctr_train"), read_table(spark, tables_dir, "ctr_holdout"))
 
 
 def ctr_model_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout predictions of a CTR model before saving and after reloading."""
     return ctr_model_round_trip(
         read_table(spark, tables_dir, "ctr_train"), read_table(spark, tables_dir, "ctr_holdout"),
         fresh_dir(spark, "ctr_model"),
@@ -233,32 +241,40 @@ def ctr_model_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six CTR features of each training row as one array, with the label."""
     return assemble_features(read_table(spark, tables_dir, "ctr_train"))
 
 
 def index_species_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each species with its sample count and class index, most frequent first."""
     return index_labels(read_table(spark, tables_dir, "flower_samples"), "species")
 
 
 def regression_exercise_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows, RMSE and R^2 of the elastic-net fit on the labelled samples."""
     return regression_exercise(read_table(spark, tables_dir, "regression_samples"))
 
 
 def wine_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means cluster of every wine sample and the clustering silhouette."""
     return wine_clustering(read_table(spark, tables_dir, "wine_samples"))
 
 
 def segment_silhouette_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of the known customer segments over the wine measures."""
     return segment_silhouette(read_table(spark, tables_dir, "wine_samples"))
 
 
 def flower_tree_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision-tree predictions and accuracy on the flower test part."""
     return flower_classifier(read_table(spark, tables_dir, "flower_samples"), "tree")
 
 
 def flower_forest_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-tree random-forest predictions and accuracy on the flower test part."""
     return flower_classifier(read_table(spark, tables_dir, "flower_samples"), "forest")
 
 
 def flower_forest_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winner of the 56-point random-forest search on the flower samples."""
     return flower_forest_tuning(read_table(spark, tables_dir, "flower_samples"))

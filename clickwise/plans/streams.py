@@ -24,30 +24,36 @@ def _run(spark: SparkSession, tables_dir: str, table: str, start, name: str):
 
 
 def stream_daily_event_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily events, views, clicks and distinct ads and campaigns, maintained from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_daily_event_stats, "stream_daily_event_stats")
     return S.read_target(spark, target, S.DAILY_EVENT_STATS)
 
 
 def stream_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue maintained from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_daily_revenue, "stream_daily_revenue")
     return S.read_target(spark, target, S.DAILY_REVENUE)
 
 
 def stream_ad_day_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-(ad, day) counts and CTR upserted from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_ad_day_counts, "stream_ad_day_counts")
     return S.read_target(spark, target, S.AD_DAY_COUNTS)
 
 
 def stream_first_event_is_click_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ads whose earliest view-or-click is a click, maintained from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_first_event_is_click, "stream_first_event_is_click")
     return S.read_first_event_is_click(spark, target)
 
 
 def stream_dedup_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ad log delivered with exact repeats removed, from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_dedup_ad_events, "stream_dedup_ad_events")
     return spark.read.parquet(target).select(*AD_EVENTS.fieldNames())
 
 
 def stream_trip_hourly_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and summed totals per start hour, maintained from the trip stream."""
     target = _run(spark, tables_dir, "taxi_trips", S.start_trip_hourly_counts, "stream_trip_hourly_counts")
     return S.read_target(spark, target, S.TRIP_HOURLY, drop=("window_day",))
