@@ -163,6 +163,37 @@ GROUP BY ad_id
 """
 
 
+def ctr_by_ad_age(ads: DataFrame) -> DataFrame:
+    """Views, clicks and CTR by an ad's age in local days since its first viewed day, pooled over ads.
+
+    Days are counted per (ad, local day) first; each ad's first day with a view
+    comes from a window over its own day rows (at most one row per day, so a
+    hot ad costs no more than any other).  Ads never viewed have no age and are
+    left out; days before the first view (clicks only) get negative ages.
+    """
+    per_day = event_counts(ads, ["ad_id", local_date("time").alias("day")])
+    first_view = F.min(F.when(F.col("views") > 0, F.col("day"))).over(Window.partitionBy("ad_id"))
+    aged = per_day.withColumn("age_days", F.datediff("day", first_view)).where(F.col("age_days").isNotNull())
+    return aged.groupBy("age_days").agg(
+        F.count(F.lit(1)).alias("ad_count"),
+        F.sum("views").alias("view_count"),
+        F.sum("clicks").alias("click_count"),
+    ).withColumn("ctr", ctr("click_count", "view_count"))
+
+
+CTR_BY_AD_AGE_SQL = f"""
+WITH d AS (
+  SELECT ad_id, {LOCAL_DAY_SQL} AS day,
+         count_if(event = 'view') AS v, count_if(event = 'click') AS c
+  FROM ad_events GROUP BY ALL),
+a AS (SELECT *, CAST(day - min(CASE WHEN v > 0 THEN day END) OVER (PARTITION BY ad_id) AS INTEGER) AS age_days FROM d)
+SELECT age_days, count(*) AS ad_count, CAST(sum(v) AS BIGINT) AS view_count, CAST(sum(c) AS BIGINT) AS click_count,
+       CAST(sum(c) AS DOUBLE) / nullif(sum(v), 0) AS ctr
+FROM a WHERE age_days IS NOT NULL
+GROUP BY age_days
+"""
+
+
 def daily_top_ad_share(ads: DataFrame) -> DataFrame:
     """Per stored ``date``: the ad with most rows (ties to the smallest id) and its share."""
     per_ad = ads.groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("n"))

@@ -21,6 +21,7 @@ REFERENCE_SQL = {
     "daily_top_ad_share": A.DAILY_TOP_AD_SHARE_SQL,
     "hourly_ctr_profile": A.HOURLY_CTR_PROFILE_SQL,
     "ad_lifetime": A.AD_LIFETIME_SQL,
+    "ctr_by_ad_age": A.CTR_BY_AD_AGE_SQL,
     "ad_day_counts": A.AD_DAY_COUNTS_SQL,
     "campaign_ctr": A.CAMPAIGN_CTR_SQL,
     "top_ad_days": A.TOP_AD_DAYS_SQL,

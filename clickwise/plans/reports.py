@@ -53,6 +53,11 @@ def ad_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.ad_lifetime(_ads(spark, tables_dir))
 
 
+def ctr_by_ad_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, clicks and CTR by an ad's age in local days since its first viewed day, pooled over ads."""
+    return A.ctr_by_ad_age(_ads(spark, tables_dir))
+
+
 def daily_top_ad_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored ``date``: the ad with most rows (ties to the smallest id) and its share."""
     return A.daily_top_ad_share(_ads(spark, tables_dir))
