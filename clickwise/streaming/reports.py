@@ -64,6 +64,7 @@ def _start(df: DataFrame, sink: PartitionUpsert, checkpoint: str, available_now:
 
 def ad_event_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ad log as a stream of Parquet files arriving in ``source``, with its declared schema."""
     return file_stream(spark, source, AD_EVENTS, file_glob, max_files_per_trigger)
 
 

@@ -21,6 +21,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` (checked through Spark, so any file system works)."""
     try:
         spark.read.schema("x int").parquet(path)
         return True
@@ -65,9 +66,8 @@ class PartitionUpsert:
             )
             unchanged = existing.join(updates, _key_match(existing, updates, self.keys), "left_anti")
             merged = unchanged.unionByName(updates)
-            stage = f"{self.staging}/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(stage)
-            staged = spark.read.schema(self.schema).parquet(stage)
+            merged.write.mode("overwrite").parquet(self.staging)
+            staged = spark.read.schema(self.schema).parquet(self.staging)
             (
                 staged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
