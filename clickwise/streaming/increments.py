@@ -9,8 +9,10 @@ partition overwrite.
 Applied increments are recorded under ``<table>/_increments``.  A merge first
 stages the merged rows and records the increment as prepared, then swaps them
 in and records it as committed.  Merging a committed increment again is
-refused; a merge interrupted after staging is finished from its staged rows,
-so an increment is counted exactly once.
+refused.  A merge interrupted after staging is finished from its staged rows
+before any other increment is prepared, so each increment is counted exactly
+once and no later increment is computed from a half-swapped table.  Merges
+into one table are expected to run one at a time.
 """
 
 from __future__ import annotations
@@ -50,19 +52,37 @@ def build_ad_day_count_table(events: DataFrame, table: str) -> None:
     )
 
 
+def _recorded(spark: SparkSession, table: str, state: str) -> set[str]:
+    folder = f"{table.rstrip('/')}/_increments/{state}"
+    if not path_exists(spark, folder):
+        return set()
+    return {r[0] for r in spark.read.parquet(folder).select("increment_id").distinct().collect()}
+
+
+def _staged_path(table: str, increment_id: str) -> str:
+    return f"{table.rstrip('/')}/_increments/staged/id={increment_id}"
+
+
+def pending_increments(spark: SparkSession, table: str) -> list[str]:
+    """Increments staged and recorded as prepared whose swap-in was not committed."""
+    return sorted(_recorded(spark, table, "prepared") - _recorded(spark, table, "committed"))
+
+
 def merge_ad_day_increment(events: DataFrame, table: str, increment_id: str) -> str:
     """Merge a batch of events into the count table; returns ``'merged'`` or ``'resumed'``.
 
     Raises IncrementAlreadyApplied if ``increment_id`` was committed before.
+    Pending increments of earlier interrupted merges are finished first.
     """
     spark = events.sparkSession
     if path_exists(spark, _log(table, "committed", increment_id)):
         raise IncrementAlreadyApplied(f"increment {increment_id} is already merged into {table}")
-    staged_path = f"{table.rstrip('/')}/_increments/staged/id={increment_id}"
-    if path_exists(spark, _log(table, "prepared", increment_id)):
-        _swap_in(spark, staged_path, table)
-        _mark(spark, table, "committed", increment_id)
-        return "resumed"
+    for pending in pending_increments(spark, table):
+        _swap_in(spark, _staged_path(table, pending), table)
+        _mark(spark, table, "committed", pending)
+        if pending == increment_id:
+            return "resumed"
+    staged_path = _staged_path(table, increment_id)
 
     delta = ad_day_counts(events).select("ad_id", "date", "event_count", "view_count", "click_count")
     delta = delta.persist()

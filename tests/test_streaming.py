@@ -122,3 +122,32 @@ def test_merge_increment_once(spark, odd_ads):
         merge_ad_day_increment(late, table, "inc-1")
     assert_same_rows(spark_rows(read_ad_day_count_table(spark, table)), spark_rows(A.ad_day_counts(odd_ads)),
                      context="merge")
+
+
+def test_interrupted_increment_is_finished_before_the_next(spark, odd_ads, monkeypatch):
+    from clickwise.streaming import increments as I
+
+    table = os.path.join(tempfile.mkdtemp(prefix="clickwise-merge-"), "table")
+    first = odd_ads.where("date < DATE '2026-04-05'")
+    second = odd_ads.where("date >= DATE '2026-04-05' AND date < DATE '2026-04-10'")
+    third = odd_ads.where("date >= DATE '2026-04-10' OR date IS NULL")
+    I.build_ad_day_count_table(first, table)
+    real_mark = I._mark
+
+    def crash_before_commit(session, t, state, increment):
+        if state == "committed":
+            raise RuntimeError("simulated crash before commit")
+        real_mark(session, t, state, increment)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(I, "_swap_in", lambda *args: None)
+        patch.setattr(I, "_mark", crash_before_commit)
+        with pytest.raises(RuntimeError):
+            I.merge_ad_day_increment(second, table, "second")
+    assert I.pending_increments(spark, table) == ["second"]
+    assert I.merge_ad_day_increment(third, table, "third") == "merged"
+    assert I.pending_increments(spark, table) == []
+    with pytest.raises(I.IncrementAlreadyApplied):
+        I.merge_ad_day_increment(second, table, "second")
+    assert_same_rows(spark_rows(I.read_ad_day_count_table(spark, table)), spark_rows(A.ad_day_counts(odd_ads)),
+                     context="interrupted merge")
