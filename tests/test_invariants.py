@@ -105,3 +105,15 @@ def test_cluster_settings_cover_the_input():
     assert conf["spark.sql.adaptive.enabled"] == "true"
     small = cluster_settings(10 * 1024 ** 2, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+@pytest.mark.parametrize("weights", [(0.8, 0.2), (0.5, 0.25, 0.25)])
+def test_split_shares_on_many_keys(spark, weights):
+    from clickwise.functions.split import assign_part
+
+    names = [f"p{i}" for i in range(len(weights))]
+    keys = spark.range(20000).withColumnRenamed("id", "ad_id")
+    tagged = assign_part(keys, weights, names, seed=42, key="ad_id")
+    shares = {r.part: r["count"] / 20000 for r in tagged.groupBy("part").count().collect()}
+    for name, weight in zip(names, weights):
+        assert abs(shares[name] - weight) <= 0.02
