@@ -38,9 +38,13 @@ def payment_type_counts(trips: DataFrame) -> DataFrame:
 PAYMENT_TYPE_COUNTS_SQL = "SELECT payment_type, count(*) AS trip_count FROM taxi_trips GROUP BY payment_type"
 
 
-def trips_per_taxi(trips: DataFrame) -> DataFrame:
-    """Trips per taxi (NULL id one group), busiest first."""
-    return trips.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("trip_count")).orderBy(F.col("trip_count").desc())
+def _ids(trips: DataFrame, drop_null_ids: bool) -> DataFrame:
+    return trips.where(F.col("taxi_id").isNotNull()) if drop_null_ids else trips
+
+
+def trips_per_taxi(trips: DataFrame, drop_null_ids: bool = False) -> DataFrame:
+    """Trips per taxi, busiest first; rows without a taxi id form one group unless dropped."""
+    return _ids(trips, drop_null_ids).groupBy("taxi_id").agg(F.count(F.lit(1)).alias("trip_count")).orderBy(F.col("trip_count").desc())
 
 
 TRIPS_PER_TAXI_SQL = "SELECT taxi_id, count(*) AS trip_count FROM taxi_trips GROUP BY taxi_id"
@@ -56,9 +60,9 @@ def avg_total_for_payment(trips: DataFrame, payment: str = "Cash") -> DataFrame:
 AVG_TOTAL_FOR_CASH_SQL = "SELECT round(avg(trip_total), 5) AS avg_total FROM taxi_trips WHERE payment_type = 'Cash'"
 
 
-def high_mileage_taxi_count(trips: DataFrame, miles: float = 1000) -> DataFrame:
-    """Taxi groups (NULL id included) whose summed miles exceed ``miles``."""
-    per_taxi = trips.groupBy("taxi_id").agg(F.sum("trip_miles").alias("miles"))
+def high_mileage_taxi_count(trips: DataFrame, miles: float = 1000, drop_null_ids: bool = False) -> DataFrame:
+    """Taxi groups (the NULL-id group included unless dropped) whose summed miles exceed ``miles``."""
+    per_taxi = _ids(trips, drop_null_ids).groupBy("taxi_id").agg(F.sum("trip_miles").alias("miles"))
     return per_taxi.agg(F.count_if(F.col("miles") > F.lit(float(miles))).alias("taxi_count"))
 
 
@@ -85,9 +89,9 @@ FROM taxi_trips WHERE trip_seconds = (SELECT max(trip_seconds) FROM taxi_trips)
 """
 
 
-def avg_taxi_earnings(trips: DataFrame) -> DataFrame:
-    """Mean over taxis (NULL ids dropped) of each taxi's summed totals, 5 places."""
-    per_taxi = trips.where(F.col("taxi_id").isNotNull()).groupBy("taxi_id").agg(
+def avg_taxi_earnings(trips: DataFrame, drop_null_ids: bool = True) -> DataFrame:
+    """Mean over taxis (rows without an id dropped by default) of each taxi's summed totals, 5 places."""
+    per_taxi = _ids(trips, drop_null_ids).groupBy("taxi_id").agg(
         F.sum("trip_total").alias("earnings")
     )
     return per_taxi.agg(round_half_away(F.avg("earnings"), 5).alias("avg_earnings"))

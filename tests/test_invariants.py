@@ -117,3 +117,14 @@ def test_split_shares_on_many_keys(spark, weights):
     shares = {r.part: r["count"] / 20000 for r in tagged.groupBy("part").count().collect()}
     for name, weight in zip(names, weights):
         assert abs(shares[name] - weight) <= 0.02
+
+
+def test_null_taxi_id_policy(spark):
+    from clickwise.operators import trips as T
+
+    trips = read_table(spark, data_dir("odd"), "taxi_trips")
+    kept = {r.taxi_id for r in T.trips_per_taxi(trips).collect()}
+    dropped = {r.taxi_id for r in T.trips_per_taxi(trips, drop_null_ids=True).collect()}
+    assert None in kept and None not in dropped and kept - {None} == dropped
+    with_null = T.avg_taxi_earnings(trips, drop_null_ids=False).first().avg_earnings
+    assert with_null != T.avg_taxi_earnings(trips).first().avg_earnings
