@@ -49,7 +49,7 @@ def train_ctr_model(spark: SparkSession, train_path: str, holdout_path: str, mod
         kept = train.count()
         result = R.tune_ctr_model(train, grid, seed=seed, parallelism=parallelism)
         R.save_model(result.model, model_path)
-        holdout_rmse = R.rmse(R.load_model(model_path).transform(holdout))
+        holdout_rmse = R.rmse(result.model.transform(holdout))
     finally:
         train.unpersist()
     row = (
