@@ -55,6 +55,10 @@ TRIP_HOURLY = T.StructType([
 # micro-batch rewrites only the buckets holding ads it changed.
 AD_BUCKETS = 64
 
+# Ways a (day, key) pair is spread before its exact de-duplication, so a pair
+# holding a large share of a micro-batch is split over this many tasks first.
+PAIR_SALTS = 16
+
 
 def _start(df: DataFrame, sink: PartitionUpsert, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -68,6 +72,19 @@ def ad_event_stream(spark: SparkSession, source: str, file_glob: str | None = No
     return file_stream(spark, source, AD_EVENTS, file_glob, max_files_per_trigger)
 
 
+def first_sightings(events: DataFrame, key: str, salts: int = PAIR_SALTS) -> DataFrame:
+    """One row per (date, key) pair, emitted in the micro-batch where the pair first appears.
+
+    Two-level de-duplication: rows first drop repeats of (date, key, random
+    salt), which spreads a pair holding much of a batch over ``salts`` tasks,
+    then of (date, key), which sees at most ``salts`` rows per pair and batch.
+    The second level alone decides what is new, so a replayed batch (with new
+    salts) emits exactly the same pairs.
+    """
+    salted = events.select("date", F.col(key).alias("key"), (F.rand() * F.lit(salts)).cast("int").alias("salt"))
+    return salted.dropDuplicates(["date", "key", "salt"]).dropDuplicates(["date", "key"])
+
+
 def start_daily_event_stats(spark: SparkSession, source: str, target: str, checkpoint: str,
                             file_glob: str | None = None, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
@@ -75,18 +92,16 @@ def start_daily_event_stats(spark: SparkSession, source: str, target: str, check
 
     Distinct counts come from streaming de-duplication of (day, ad) and
     (day, campaign) pairs: each first sighting contributes one to its day.
-    The de-duplication state is hash-partitioned by pair, so a hot day is
-    spread over all state partitions.
+    The state is hash-partitioned by pair, so a hot day is spread over all
+    state partitions; see ``first_sightings`` for hot pairs.
     """
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
     rows = events.select("date", F.lit("row").alias("kind"), "event")
-    ads = (
-        events.select("date", F.col("ad_id").alias("key")).dropDuplicates(["date", "key"])
-        .select("date", F.lit("ad").alias("kind"), F.lit(None).cast("string").alias("event"))
+    ads = first_sightings(events, "ad_id").select(
+        "date", F.lit("ad").alias("kind"), F.lit(None).cast("string").alias("event")
     )
-    campaigns = (
-        events.select("date", F.col("campaign_union_id").alias("key")).dropDuplicates(["date", "key"])
-        .select("date", F.lit("campaign").alias("kind"), F.lit(None).cast("string").alias("event"))
+    campaigns = first_sightings(events, "campaign_union_id").select(
+        "date", F.lit("campaign").alias("kind"), F.lit(None).cast("string").alias("event")
     )
     kind = F.col("kind")
     daily = rows.unionByName(ads).unionByName(campaigns).groupBy("date").agg(

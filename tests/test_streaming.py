@@ -151,3 +151,33 @@ def test_interrupted_increment_is_finished_before_the_next(spark, odd_ads, monke
         I.merge_ad_day_increment(second, table, "second")
     assert_same_rows(spark_rows(I.read_ad_day_count_table(spark, table)), spark_rows(A.ad_day_counts(odd_ads)),
                      context="interrupted merge")
+
+
+def test_hot_pair_daily_stats_stream(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from clickwise.sources.schemas import AD_EVENTS
+
+    # A log made up for the test: ad 7 holds 2 of every 5 rows, many of them exact copies.
+    i = F.col("id")
+    log = spark.range(30000).select(
+        F.date_add(F.lit(dt.date(2026, 4, 1)), (i % 3).cast("int")).alias("date"),
+        F.timestamp_seconds(F.lit(1775000000) + (i % 3) * 86400 + (i % 50)).alias("time"),
+        F.when(i % 6 == 0, "click").otherwise("view").alias("event"),
+        F.lit("ios").alias("platform"),
+        F.when(i % 5 < 2, F.lit(7)).otherwise(i % 301).cast("bigint").alias("ad_id"),
+        F.lit(1).cast("bigint").alias("client_union_id"),
+        (i % 4).cast("bigint").alias("campaign_union_id"),
+        F.lit("CPM").alias("ad_cost_type"),
+        F.lit(150.0).alias("ad_cost"),
+        F.lit(0).alias("has_video"),
+        F.lit(None).cast("decimal(10,0)").alias("target_audience_count"),
+    ).select(*AD_EVENTS.fieldNames())
+    folder, files = landing(spark, log, 3)
+    base = tempfile.mkdtemp(prefix="clickwise-hot-")
+    arrive(folder, files)
+    run_available(S.start_daily_event_stats(spark, folder, f"{base}/target", f"{base}/chk", max_files_per_trigger=1))
+    got = S.read_target(spark, f"{base}/target", S.DAILY_EVENT_STATS)
+    assert_same_rows(spark_rows(got), spark_rows(A.daily_event_stats(log)), context="hot pair stream")
