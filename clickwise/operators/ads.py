@@ -416,11 +416,20 @@ GROUP BY platform
 """
 
 
-def ctr_percentile_on_day(ads: DataFrame, day: str | dt.date = "2026-04-04", p: float = 0.95) -> DataFrame:
-    """Percentile ``p`` of per-ad CTR among valid ads on stored date ``day``, 3 places."""
+def ctr_percentile_on_day(ads: DataFrame, day: str | dt.date = "2026-04-04", p: float = 0.95,
+                          approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Percentile ``p`` of per-ad CTR among valid ads on stored date ``day``, 3 places.
+
+    ``approximate=True`` answers from the ``percentile_approx`` sketch alone
+    (an actual CTR value within ``1/accuracy`` of the rank) in one aggregation.
+    """
     day_value = dt.date.fromisoformat(day) if isinstance(day, str) else day
     per_ad = event_counts(ads.where(F.col("date") == F.lit(day_value)), ["ad_id"]).where(valid_ctr_filter())
-    stats = exact_percentiles(per_ad.select(ctr().alias("ctr")), "ctr", {"ctr_percentile": p})
+    values = per_ad.select(ctr().alias("ctr"))
+    if approximate:
+        stats = values.agg(F.percentile_approx("ctr", p, accuracy).alias("ctr_percentile"))
+    else:
+        stats = exact_percentiles(values, "ctr", {"ctr_percentile": p})
     row = one_row(stats, ["ctr_percentile"])
     return row.select(round_half_away("ctr_percentile", 3).alias("ctr_percentile"))
 
@@ -433,15 +442,16 @@ FROM a WHERE v > 0 AND c <= v
 """
 
 
-def ctr_percentile_by_day(ads: DataFrame) -> DataFrame:
-    """Per stored date: valid ads, exact median and 95th percentile of per-ad CTR."""
-    per_ad = event_counts(ads, ["date", "ad_id"]).where(valid_ctr_filter())
+def ctr_percentile_by_day(ads: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Per stored date: valid ads, median and 95th percentile of per-ad CTR (exact by default)."""
+    per_ad = event_counts(ads, ["date", "ad_id"]).where(valid_ctr_filter()).select("date", ctr().alias("ctr"))
+    if approximate:
+        return per_ad.groupBy("date").agg(
+            F.count(F.lit(1)).alias("ad_count"),
+            F.percentile_approx("ctr", F.array(F.lit(0.5), F.lit(0.95)), accuracy).alias("_q"),
+        ).select("date", "ad_count", F.col("_q")[0].alias("median_ctr"), F.col("_q")[1].alias("p95_ctr"))
     return exact_percentiles(
-        per_ad.select("date", ctr().alias("ctr")),
-        "ctr",
-        {"median_ctr": 0.5, "p95_ctr": 0.95},
-        by=["date"],
-        count_col="ad_count",
+        per_ad, "ctr", {"median_ctr": 0.5, "p95_ctr": 0.95}, by=["date"], count_col="ad_count",
     ).select("date", "ad_count", "median_ctr", "p95_ctr")
 
 

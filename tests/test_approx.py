@@ -82,3 +82,18 @@ def test_frequent_ads_per_day_rule(spark, data_set):
             assert (date, ad) not in got
         if (date, ad) in got:
             assert abs(got[(date, ad)] - n) <= 0.001 * totals[date]
+
+
+def test_approximate_switch_of_percentile_reports(spark):
+    from clickwise.operators import ads as A
+    from clickwise.sources.tables import read_table
+
+    ads = read_table(spark, data_dir("sf0.01"), "ad_events")
+    exact = {r.date: r for r in A.ctr_percentile_by_day(ads).collect()}
+    approx = {r.date: r for r in A.ctr_percentile_by_day(ads, approximate=True).collect()}
+    assert set(exact) == set(approx)
+    for day, row in exact.items():
+        assert approx[day].ad_count == row.ad_count
+        assert abs(approx[day].median_ctr - row.median_ctr) <= 0.05
+    one = A.ctr_percentile_on_day(ads, approximate=True).first().ctr_percentile
+    assert one is not None and abs(one - A.ctr_percentile_on_day(ads).first().ctr_percentile) <= 0.05
