@@ -22,18 +22,17 @@ sorted inside one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def _null_safe_on(left: str, right: str, keys: Sequence[str]) -> Column:
-    return reduce(
-        lambda a, b: a & b,
-        [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys],
-    )
+_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def exact_percentiles(
@@ -48,115 +47,107 @@ def exact_percentiles(
     """Exact interpolated percentiles of ``value`` per group.
 
     Returns one row per group that has a non-NULL value, with the group
-    columns, ``count_col`` (number of non-NULL values) and one double column
-    per entry of ``probs`` (name -> probability in [0, 1]).  NULL values are
-    skipped; NULL group keys form their own group.
+    columns, ``count_col`` (number of non-NULL values), optionally ``mean_col``
+    (their mean) and one double column per entry of ``probs`` (name ->
+    probability in [0, 1]).  NULL values are skipped; NULL group keys form their
+    own group.  The plan is one Spark SQL statement over ``df``, so it is
+    analysed once however many steps it has.
     """
     by = list(by)
     names = list(probs)
     if not names:
         raise ValueError("probs must not be empty")
     for name, p in probs.items():
+        if not _NAME.match(name):
+            raise ValueError(f"percentile name {name!r} must be a plain identifier")
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {name}={p} is outside [0, 1]")
     keys = by if by else ["_all"]
-    base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
-        base = base.withColumn("_all", F.lit(0))
+    key_list = ", ".join(_ident(k) for k in keys)
+    base_keys = ", ".join(_ident(k) for k in by) if by else "0 AS _all"
+
+    def on(left: str, right: str) -> str:
+        return " AND ".join(f"{left}.{_ident(k)} <=> {right}.{_ident(k)}" for k in keys)
+
+    def dbl(x: float) -> str:
+        return f"CAST({float(x)!r} AS DOUBLE)"
 
     delta = 3.0 / accuracy
     lows = [max(0.0, probs[n] - delta) for n in names]
     highs = [min(1.0, probs[n] + delta) for n in names]
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.avg("_v").alias("_mean"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_q"),
-    )
     m = len(names)
-    targets = F.array(*[
-        F.struct(
-            F.lit(name).alias("_name"),
-            F.lit(float(probs[name])).alias("_p"),
-            F.col("_q")[i].alias("_lo"),
-            F.col("_q")[m + i].alias("_hi"),
-        )
+    targets = ", ".join(
+        f"named_struct('_name', '{name}', '_p', {dbl(probs[name])}, '_lo', _q[{i}], '_hi', _q[{m + i}])"
         for i, name in enumerate(names)
-    ])
-    stats_long = (
-        stats.select(*keys, "_n", "_mean", F.inline(targets))
-        .withColumn("_pos", F.col("_p") * (F.col("_n") - F.lit(1)).cast("double"))
-        .withColumn("_klo", F.floor("_pos"))
-        .withColumn("_khi", F.ceil("_pos"))
-    )
-
-    hist = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    stat_cols = ["_name", "_n", "_mean", "_lo", "_hi", "_pos", "_klo", "_khi"]
-    joined = hist.alias("h").join(
-        stats_long.alias("s"), _null_safe_on("h", "s", keys), "inner"
-    ).select(*[F.col(f"h.{k}").alias(k) for k in keys], "h._v", "h._c", *[f"s.{c}" for c in stat_cols])
-
-    # Both uses of ``joined`` read all of its columns, so their plans are identical
-    # and Spark reuses one computation of the histogram and the sketch.
-    check = joined.groupBy(*keys, "_name").agg(
-        F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c")).otherwise(F.lit(0))).alias("_below"),
-        F.sum(F.when(F.col("_v") <= F.col("_hi"), F.col("_c")).otherwise(F.lit(0))).alias("_upto"),
-        *[F.first(c).alias(c) for c in stat_cols if c != "_name"],
-    ).select(
-        *keys,
-        "_name",
-        ((F.col("_below") <= F.col("_klo")) & (F.col("_upto") > F.col("_khi"))).alias("_ok"),
-        "_below",
-        *[c for c in stat_cols if c != "_name"],
     )
-
-    cand = (
-        joined.alias("j")
-        .join(check.alias("k"), _null_safe_on("j", "k", keys + ["_name"]), "inner")
-        .select(*[F.col(f"j.{k}").alias(k) for k in keys], "j._name", "j._v", "j._c",
-                *[f"k.{c}" for c in stat_cols if c != "_name"], "k._ok", "k._below")
-        .where(~F.col("_ok") | F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .withColumn("_base", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
-    )
-    w = (
-        Window.partitionBy(*keys, "_name")
-        .orderBy("_v")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = cand.withColumn("_cum", F.col("_base") + F.sum("_c").over(w)).withColumn(
-        "_start", F.col("_cum") - F.col("_c")
-    )
-
-    def at(k: str) -> Column:
-        hit = (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_cum"))
-        return F.max(F.when(hit, F.col("_v")))
-
-    picked = ranked.groupBy(*keys, "_name").agg(
-        F.first("_n").alias("_n"),
-        F.first("_mean").alias("_mean"),
-        F.first("_pos").alias("_pos"),
-        F.first("_klo").alias("_klo"),
-        at("_klo").alias("_vlo"),
-        at("_khi").alias("_vhi"),
-    ).withColumn(
-        "_val",
-        F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_klo").cast("double")),
-    )
-    wide = picked.groupBy(*keys).agg(
-        F.max("_n").alias(count_col),
-        *([F.max("_mean").alias(mean_col)] if mean_col else []),
-        *[F.max(F.when(F.col("_name") == F.lit(name), F.col("_val"))).alias(name) for name in names],
+    outputs = ", ".join(
+        f"max(CASE WHEN _name = '{name}' THEN _vlo + (_vhi - _vlo) * (_pos - CAST(_klo AS DOUBLE)) END) "
+        f"AS {_ident(name)}"
+        for name in names
     )
-    return wide.drop("_all") if not by else wide
+    mean_out = f", max(_mean) AS {_ident(mean_col)}" if mean_col else ""
+    group_out = ", ".join(_ident(k) for k in by) + ", " if by else ""
+    sql = f"""
+    WITH base AS (
+      SELECT {base_keys}, CAST({_ident(value)} AS DOUBLE) AS _v
+      FROM {{src}} WHERE {_ident(value)} IS NOT NULL),
+    stats AS (
+      SELECT {key_list}, count(1) AS _n, avg(_v) AS _mean,
+             percentile_approx(_v, array({", ".join(dbl(x) for x in lows + highs)}), {int(accuracy)}) AS _q
+      FROM base GROUP BY {key_list}),
+    targets AS (
+      SELECT {key_list}, _n, _mean, t._name, t._p, t._lo, t._hi,
+             t._p * CAST(_n - 1 AS DOUBLE) AS _pos,
+             CAST(floor(t._p * CAST(_n - 1 AS DOUBLE)) AS BIGINT) AS _klo,
+             CAST(ceil(t._p * CAST(_n - 1 AS DOUBLE)) AS BIGINT) AS _khi
+      FROM stats LATERAL VIEW inline(array({targets})) t),
+    hist AS (
+      SELECT {key_list}, _v, count(1) AS _c FROM base GROUP BY {key_list}, _v),
+    joined AS (
+      SELECT {", ".join(f"h.{_ident(k)}" for k in keys)}, h._v, h._c,
+             s._name, s._n, s._mean, s._lo, s._hi, s._pos, s._klo, s._khi
+      FROM hist h JOIN targets s ON {on("h", "s")}),
+    checks AS (
+      -- Does the sketch's band hold the target ranks?  Every column of
+      -- ``joined`` is read here, so both uses of it share one plan.
+      SELECT {key_list}, _name,
+             sum(CASE WHEN _v < _lo THEN _c ELSE 0 END) AS _below,
+             sum(CASE WHEN _v <= _hi THEN _c ELSE 0 END) AS _upto,
+             first(_n) AS _n, first(_mean) AS _mean, first(_lo) AS _lo, first(_hi) AS _hi,
+             first(_pos) AS _pos, first(_klo) AS _klo, first(_khi) AS _khi
+      FROM joined GROUP BY {key_list}, _name),
+    band AS (
+      SELECT {", ".join(f"j.{_ident(k)}" for k in keys)}, j._name, j._v, j._c, k._n, k._mean,
+             k._pos, k._klo, k._khi,
+             CASE WHEN k._below <= k._klo AND k._upto > k._khi THEN k._below ELSE 0 END AS _base
+      FROM joined j JOIN checks k ON {on("j", "k")} AND j._name = k._name
+      WHERE NOT (k._below <= k._klo AND k._upto > k._khi) OR j._v BETWEEN k._lo AND k._hi),
+    ranked AS (
+      SELECT *, _base + sum(_c) OVER (PARTITION BY {key_list}, _name ORDER BY _v
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum
+      FROM band),
+    picked AS (
+      SELECT {key_list}, _name, first(_n) AS _n, first(_mean) AS _mean, first(_pos) AS _pos,
+             first(_klo) AS _klo,
+             max(CASE WHEN _cum - _c <= _klo AND _klo < _cum THEN _v END) AS _vlo,
+             max(CASE WHEN _cum - _c <= _khi AND _khi < _cum THEN _v END) AS _vhi
+      FROM ranked GROUP BY {key_list}, _name)
+    SELECT {group_out}max(_n) AS {_ident(count_col)}{mean_out}, {outputs}
+    FROM picked GROUP BY {key_list}
+    """
+    return df.sparkSession.sql(sql, src=df)
 
 
 def one_row(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly one row holding ``columns`` of ``df``'s single row, NULLs if it is empty.
 
-    Built as a union with one NULL row and a global ``max``, so no join or
-    driver round trip is needed.
+    Built as a union with one NULL row and a global ``max`` in one SQL
+    statement, so no join or driver round trip is needed.
     """
     types = dict(df.dtypes)
-    spark = df.sparkSession
-    empty = spark.range(1).select(*[F.lit(None).cast(types[c]).alias(c) for c in columns])
-    both = df.select(*columns).unionByName(empty)
-    return both.agg(*[F.max(c).alias(c) for c in columns])
+    cols = ", ".join(_ident(c) for c in columns)
+    nulls = ", ".join(f"CAST(NULL AS {types[c]}) AS {_ident(c)}" for c in columns)
+    maxes = ", ".join(f"max({_ident(c)}) AS {_ident(c)}" for c in columns)
+    return df.sparkSession.sql(
+        f"SELECT {maxes} FROM (SELECT {cols} FROM {{src}} UNION ALL SELECT {nulls})", src=df
+    )
