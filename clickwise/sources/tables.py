@@ -47,3 +47,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the declared tables from a folder of tables."""
     return read_declared(spark, table_path(tables_dir, name), TABLES[name], name)
+
+
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """A named table or view from the session catalog, checked against declared table ``name``."""
+    schema = TABLES[name]
+    df = spark.table(table)
+    check_schema(df.schema, schema, table)
+    return df.select(*[field.name for field in schema.fields])

@@ -84,3 +84,15 @@ def test_reader_rejects_missing_and_retyped_columns(spark):
     with pytest.raises(SchemaMismatch, match="trip_seconds"):
         read_declared(spark, retyped, TAXI_TRIPS)
     assert pq.ParquetFile(src).schema_arrow.names[0] == "taxi_id"
+
+
+def test_catalog_table_source(spark):
+    from clickwise.operators.ads import daily_event_stats
+    from clickwise.sources.tables import read_catalog_table
+
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "ad_events.parquet")).createOrReplaceTempView("ads_data")
+    ads = read_catalog_table(spark, "ads_data", "ad_events")
+    assert daily_event_stats(ads).count() > 0
+    spark.table("ads_data").drop("event").createOrReplaceTempView("ads_broken")
+    with pytest.raises(SchemaMismatch, match="missing column event"):
+        read_catalog_table(spark, "ads_broken", "ad_events")
