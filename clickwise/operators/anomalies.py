@@ -104,6 +104,20 @@ HAVING count_if(event = 'view') < count_if(event = 'click')
 """
 
 
+def anomalies_by_audience(ads: DataFrame) -> DataFrame:
+    """(ad, target audience size) groups with fewer views than clicks (NULL size its own group)."""
+    return anomalies_by(ads, ["target_audience_count"], with_counts=True)
+
+
+ANOMALIES_BY_AUDIENCE_SQL = """
+SELECT ad_id, target_audience_count,
+       CAST(count_if(event = 'view') AS BIGINT) AS view_count,
+       CAST(count_if(event = 'click') AS BIGINT) AS click_count
+FROM ad_events GROUP BY ad_id, target_audience_count
+HAVING count_if(event = 'view') < count_if(event = 'click')
+"""
+
+
 def first_times(ads: DataFrame) -> DataFrame:
     """Per ad: earliest click and earliest view ``time`` (NULL when there is none)."""
     return ads.groupBy("ad_id").agg(

@@ -43,6 +43,7 @@ REFERENCE_SQL = {
     "anomalies_by_cost_type": N.ANOMALIES_BY_COST_TYPE_SQL,
     "anomalies_by_video": N.ANOMALIES_BY_VIDEO_SQL,
     "anomalies_by_campaign": N.ANOMALIES_BY_CAMPAIGN_SQL,
+    "anomalies_by_audience": N.ANOMALIES_BY_AUDIENCE_SQL,
     "click_before_view": N.CLICK_BEFORE_VIEW_SQL,
     "first_event_is_click": N.FIRST_EVENT_IS_CLICK_SQL,
     "anomaly_report": N.ANOMALY_REPORT_SQL,

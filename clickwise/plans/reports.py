@@ -170,6 +170,11 @@ def anomalies_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.anomalies_by_campaign(_ads(spark, tables_dir))
 
 
+def anomalies_by_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(ad, target audience size) groups with fewer views than clicks (NULL size its own group)."""
+    return N.anomalies_by_audience(_ads(spark, tables_dir))
+
+
 def click_before_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ads with a click and a view whose first click is strictly before the first view."""
     return N.click_before_view(_ads(spark, tables_dir))
