@@ -72,17 +72,22 @@ def ad_event_stream(spark: SparkSession, source: str, file_glob: str | None = No
     return file_stream(spark, source, AD_EVENTS, file_glob, max_files_per_trigger)
 
 
-def first_sightings(events: DataFrame, key: str, salts: int = PAIR_SALTS) -> DataFrame:
-    """One row per (date, key) pair, emitted in the micro-batch where the pair first appears.
-
-    Two-level de-duplication: rows first drop repeats of (date, key, random
-    salt), which spreads a pair holding much of a batch over ``salts`` tasks,
-    then of (date, key), which sees at most ``salts`` rows per pair and batch.
-    The second level alone decides what is new, so a replayed batch (with new
-    salts) emits exactly the same pairs.
+def first_sightings(events: DataFrame, keys: dict[str, str], salts: int = PAIR_SALTS) -> DataFrame:
+    """One row (date, kind, key) per pair, emitted in the micro-batch where the pair first appears.
+
+    ``keys`` maps a kind name to the column whose distinct values per date are
+    wanted; all kinds share one two-level de-duplication.  Rows first drop
+    repeats of (kind, date, key, random salt), which spreads a pair holding
+    much of a batch over ``salts`` tasks, then of (kind, date, key), which sees
+    at most ``salts`` rows per pair and batch.  The second level alone decides
+    what is new, so a replayed batch (with new salts) emits the same pairs.
     """
-    salted = events.select("date", F.col(key).alias("key"), (F.rand() * F.lit(salts)).cast("int").alias("salt"))
-    return salted.dropDuplicates(["date", "key", "salt"]).dropDuplicates(["date", "key"])
+    pairs = None
+    for kind, column in keys.items():
+        part = events.select("date", F.lit(kind).alias("kind"), F.col(column).alias("key"))
+        pairs = part if pairs is None else pairs.unionByName(part)
+    salted = pairs.withColumn("salt", (F.rand() * F.lit(salts)).cast("int"))
+    return salted.dropDuplicates(["kind", "date", "key", "salt"]).dropDuplicates(["kind", "date", "key"])
 
 
 def start_daily_event_stats(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -97,14 +102,11 @@ def start_daily_event_stats(spark: SparkSession, source: str, target: str, check
     """
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
     rows = events.select("date", F.lit("row").alias("kind"), "event")
-    ads = first_sightings(events, "ad_id").select(
-        "date", F.lit("ad").alias("kind"), F.lit(None).cast("string").alias("event")
-    )
-    campaigns = first_sightings(events, "campaign_union_id").select(
-        "date", F.lit("campaign").alias("kind"), F.lit(None).cast("string").alias("event")
+    firsts = first_sightings(events, {"ad": "ad_id", "campaign": "campaign_union_id"}).select(
+        "date", "kind", F.lit(None).cast("string").alias("event")
     )
     kind = F.col("kind")
-    daily = rows.unionByName(ads).unionByName(campaigns).groupBy("date").agg(
+    daily = rows.unionByName(firsts).groupBy("date").agg(
         F.count_if(kind == "row").alias("all_event_count"),
         F.count_if((kind == "row") & is_view()).alias("view_event_count"),
         F.count_if((kind == "row") & is_click()).alias("click_event_count"),
