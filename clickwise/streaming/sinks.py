@@ -58,7 +58,9 @@ class PartitionUpsert:
         # The batch is read several times below; keep it rather than recompute it.
         updates = batch.select(*self.schema.fieldNames()).persist()
         try:
-            touched = [r[0] for r in updates.select(self.partition_col).distinct().collect()]
+            # The partition values a batch touches (days, buckets) are few, so one
+            # partially aggregated set is all that reaches the driver.
+            touched = updates.agg(F.collect_set(self.partition_col)).first()[0]
             if not touched:
                 return
             existing = read_or_empty(spark, self.target, self.schema).where(
