@@ -9,6 +9,7 @@ only adds entries, and an edit only recomputes entries until they agree again.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -33,8 +34,8 @@ class Vocabulary:
         self.longest = max(map(len, self.ranks))
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
-        self.compatible = PieceCache(self._compatible, limit=1_000_000)
-        self.piece_ids = PieceCache(lambda piece: self.ids(piece.encode("utf-8", "surrogatepass")).tobytes())
+        self.fits: dict[int, bool] = {}
+        self.piece_ids = PieceCache(lambda piece: array("i", self.ids(piece.encode("utf-8", "surrogatepass"))).tobytes())
         self.word_ids = PieceCache(lambda word: self._packed(" " + word))
 
     def split(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -81,8 +82,12 @@ class Vocabulary:
                     return False
         return True
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
-        return self._apart(self.tokens[pair[0]], self.tokens[pair[1]])
+    def compatible(self, pair: int) -> bool:
+        """Whether two tokens, packed into one number, can be neighbours; remembered in bounded memory."""
+        if len(self.fits) >= 300_000:
+            self.fits.clear()
+        fits = self.fits[pair] = self._apart(self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF])
+        return fits
 
     @cached_property
     def tails(self) -> dict[bytes, int]:
@@ -95,21 +100,23 @@ class Vocabulary:
                 tails[token] = rank
         return tails
 
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``data[:end]``, given those of all shorter prefixes."""
-        tails, compatible = self.tails, self.compatible
-        for start in range(end - 1, -1, -1):
-            token = tails.get(data[start:end])
-            if token is None:
-                break
-            if token >= 0 and (start == 0 or compatible[last[start], token]):
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
-
-    def ids(self, piece: bytes) -> np.ndarray:
+    def extend(self, data: bytes, last: list[int]) -> Iterator[int]:
+        """Append to ``last``, which has an entry for each shorter prefix, the last token of
+        the next longer prefix of ``data``, one prefix at a time; yield the prefix's length."""
+        tails, fits = self.tails, self.fits
+        for end in range(len(last), len(data) + 1):
+            start = end - 1
+            while (token := tails[data[start:end]]) < 0 or start and not (
+                fits[key] if (key := last[start] << 32 | token) in fits else self.compatible(key)
+            ):
+                start -= 1
+            last.append(token)
+            yield end
+
+    def ids(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token stays whole."""
         whole = self.ranks.get(piece)
-        return np.array([whole] if whole is not None else PrefixEncoding(self, piece).ids(), dtype=np.int32)
+        return [whole] if whole is not None else PrefixEncoding(self, piece).ids()
 
     def _packed(self, text: str) -> bytes:
         return b"".join(map(self.piece_ids.__getitem__, PIECES.findall(text)))
@@ -135,9 +142,9 @@ class PrefixEncoding:
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; entries of earlier prefixes stay as they are."""
-        begin, self.data = len(self.data), self.data + more
-        for end in range(begin + 1, len(self.data) + 1):
-            self.last.append(self.vocabulary.last_token(self.data, end, self.last))
+        self.data += more
+        for _ in self.vocabulary.extend(self.data, self.last):
+            pass
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of bytes ``start`` to ``stop``; return how many entries were recomputed.
@@ -148,8 +155,7 @@ class PrefixEncoding:
         rest, self.data = self.last[stop + 1:], self.data[:start] + new + self.data[stop:]
         del self.last[start + 1:]
         edited, same = start + len(new), 0
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self.vocabulary.last_token(self.data, end, self.last))
+        for end in self.vocabulary.extend(self.data, self.last):
             if end > edited:
                 same = same + 1 if self.last[end] == rest[end - edited - 1] else 0
                 if same >= self.vocabulary.longest:

@@ -42,17 +42,25 @@ def words(stretch: str) -> tuple[str, list[str]]:
 
 
 class PieceCache(dict):
-    """Results by piece, computed on first use.  It starts afresh once it holds ``limit``
-    pieces, and does not keep long ones, so its memory stays bounded."""
+    """Results by piece, computed on first use, in bounded memory.
 
-    def __init__(self, compute, limit: int = 500_000, longest: int = 64):
+    Once it holds ``limit`` pieces it starts afresh but keeps the last generation at
+    hand: pieces that come again move over, those that never do are forgotten.  Long
+    pieces are not kept.
+    """
+
+    def __init__(self, compute, limit: int = 150_000, longest: int = 64):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.limit, self.longest, self.older = compute, limit, longest, {}
 
     def __missing__(self, piece):
-        value = self.compute(piece)
-        if len(piece) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[piece] = value
+        value = self.older.get(piece)
+        if value is None:
+            value = self.compute(piece)
+            if len(piece) > self.longest:
+                return value
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = value
         return value
