@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +121,13 @@ class Vocabulary:
     def _packed(self, text: str) -> bytes:
         return b"".join(map(self.piece_ids.__getitem__, PIECES.findall(text)))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text."""
+    def encode(self, text: str) -> bytes:
+        """Token ids of a whole text, packed as 32-bit numbers."""
         packed = []
         for first, rest in map(words, stretches(text)):
             packed.append(self._packed(first))
             packed += map(self.word_ids.__getitem__, rest)
-        return np.frombuffer(b"".join(packed), dtype=np.int32)
+        return b"".join(packed)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -189,11 +189,15 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", into: s
     """
     ranks = _shared(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value)
         for texts in batches:
-            yield pd.Series([vocabulary.encode(t) for t in texts], dtype=object)
+            packed = [vocabulary.encode(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+            yield pa.ListArray.from_arrays(
+                pa.array(ends.astype(np.int32)), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+            )
 
     return docs.withColumn(into, encode(whole_text(text)))
 
@@ -202,11 +206,12 @@ def with_decoded_bytes(docs: DataFrame, ranks_path: str, ids: str = "token_ids",
     """Add the bytes that each array of token ids stands for; NULL gives no bytes."""
     ranks = _shared(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value)
         for arrays in batches:
-            yield pd.Series([vocabulary.decode(a.tolist()) if a is not None else b"" for a in arrays], dtype=object)
+            found = (array.values.to_numpy().tolist() if array.is_valid else [] for array in arrays)
+            yield pa.array(map(vocabulary.decode, found), pa.binary())
 
     return docs.withColumn(into, decode(F.col(ids)))
 

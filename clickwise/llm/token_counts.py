@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +96,11 @@ def with_token_counts(docs: DataFrame, vocabulary_path: str, text: str = "text",
     with open(vocabulary_path, "rb") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("long")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(vocabulary.value)
         for texts in batches:
-            yield pd.Series([counter.count(t) for t in texts], dtype="int64")
+            yield pa.array((counter.count(text.as_py()) for text in texts), pa.int64())
 
     return docs.withColumn(into, tokens(whole_text(text)))
 
