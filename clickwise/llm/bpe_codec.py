@@ -35,8 +35,8 @@ class Vocabulary:
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.fits: dict[int, bool] = {}
-        self.piece_ids = PieceCache(lambda piece: array("i", self.ids(piece.encode("utf-8", "surrogatepass"))).tobytes())
-        self.word_ids = PieceCache(lambda word: self._packed(" " + word))
+        self.piece_ids = PieceCache(lambda piece: array("i", self.ids(piece.encode("utf-8", "surrogatepass"))).tobytes(), 40_000)
+        self.word_ids = PieceCache(lambda word: self._packed(" " + word), 120_000)
 
     def split(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None if merging never makes it.
@@ -181,6 +181,13 @@ def _shared(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    """An array of lists from ids that are packed as 32-bit numbers."""
+    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+    ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)
+
+
 def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text as ``array<int>``; NULL and the empty text give an empty array.
 
@@ -193,15 +200,26 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", into: s
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value)
         for texts in batches:
-            packed = [vocabulary.encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-            yield pa.ListArray.from_arrays(
-                pa.array(ends.astype(np.int32)), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-            )
+            yield _id_lists([vocabulary.encode(text.as_py()) for text in texts])
 
     return docs.withColumn(into, encode(whole_text(text)))
 
 
+def with_round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, the bytes that those ids decode to, in one pass over the texts."""
+    ranks = _shared(docs.sparkSession, ranks_path)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(ranks.value)
+        for texts in batches:
+            packed = [vocabulary.encode(text.as_py()) for text in texts]
+            decoded = pa.array((vocabulary.decode(array("i", ids)) for ids in packed), pa.binary())
+            yield pa.StructArray.from_arrays([_id_lists(packed), decoded], ["token_ids", "decoded"])
+
+    return docs.withColumn("_codec", both(whole_text(text))).select(*docs.columns, "_codec.*")
+
+
 def with_decoded_bytes(docs: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that each array of token ids stands for; NULL gives no bytes."""
     ranks = _shared(docs.sparkSession, ranks_path)
@@ -218,8 +236,7 @@ def with_decoded_bytes(docs: DataFrame, ranks_path: str, ids: str = "token_ids",
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: number of tokens, and SHA-256 of its ids (decimal, one space between) and of the decoded bytes."""
-    encoded = with_token_ids(docs.select("doc_id", "text"), ranks_path)
-    return with_decoded_bytes(encoded, ranks_path).select(
+    return with_round_trip(docs.select("doc_id", "text"), ranks_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -41,7 +41,7 @@ class MergeCounter:
         self.symbols = byte_symbols()
         special = [t["content"] for t in spec.get("added_tokens", [])]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        self.counts = PieceCache(self.count_piece)
+        self.counts = PieceCache(self.count_piece, 80_000)
         self.word_counts = PieceCache(lambda word: self.count_pieces(" " + word))
 
     def count_piece(self, piece: str) -> int:
