@@ -35,8 +35,8 @@ class Vocabulary:
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.fits: dict[int, bool] = {}
-        self.piece_ids = PieceCache(lambda piece: array("i", self.ids(piece.encode("utf-8", "surrogatepass"))).tobytes(), 40_000)
-        self.word_ids = PieceCache(lambda word: self._packed(" " + word), 120_000)
+        self.piece_ids = PieceCache(lambda piece: array("i", self.ids(piece.encode("utf-8", "surrogatepass"))).tobytes(), 150_000)
+        self.word_ids = PieceCache(lambda word: self._packed(" " + word), 220_000)
 
     def split(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None if merging never makes it.
