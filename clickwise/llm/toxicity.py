@@ -35,7 +35,7 @@ class ToxicityModel:
     stems: dict[str, float]
     words: dict[str, float]
     base: float
-    rate: float = 1e-3
+    rate: float = 0.3
     cost: float = 0.02
 
     def word_score(self, word: str) -> float:
