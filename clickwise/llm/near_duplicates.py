@@ -8,8 +8,9 @@ combinations of two instead.  Candidates pass a bound on their overlap from pari
 and are then verified on the complete sets.
 
 Only components are asked for, so a group of many near copies needs no pair for each two of
-them: a few rounds link each document to its likeliest partner outside its own component,
-and a last one verifies what is left between components.
+them.  A few rounds pick for each document its likeliest partner outside its component, by
+bitmaps alone.  Those links are verified together, and then every pair that is left between
+two components.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from clickwise.llm.tables import read_corpus_table, saved, whole_text
 BUCKETS, SLICES = 1 << 18, 64
 #: Longs in a set's parity bitmap.
 BITMAP_LONGS = 8
+#: Pairs that look at least so similar are tried first.
+LIKELY = 0.77
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
@@ -117,6 +120,15 @@ def _may_link() -> Column:
     return 100 * most >= 75 * (2 * total - most)
 
 
+def _likeness() -> Column:
+    """The similarity of two sets as their bitmaps let expect it."""
+    bits = 64.0 * BITMAP_LONGS
+    odd = F.least(_differing("bits_a", "bits_b") / bits, F.lit(0.499))
+    apart = -bits / 2 * F.log(1 - 2 * odd)
+    total = F.col("n_a") + F.col("n_b")
+    return (total - apart) / (total + apart)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Verify candidate pairs on their complete sets."""
     for batch in batches:
@@ -175,9 +187,6 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
     ids = members.where("node is not null").select("doc_id", "node").distinct()
     entries = saved(met.join(ids, "doc_id").select("entry", "node").distinct(), "shingle_index")
 
-    met_nodes = entries.select("node").distinct()
-    texts = docs.where("doc_id is not null").join(met_nodes, F.col("doc_id") == F.col("node"), "left_semi")
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
@@ -186,38 +195,52 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
                 found = [shingler.distinct(text.as_py()).tobytes() for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
 
-    whole_sets = saved(texts.mapInArrow(sets, "node long, shingles binary"), "shingle_whole_sets")
-
     def verified(pairs: DataFrame) -> DataFrame:
-        a, b = (whole_sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+        """The pairs that link, by their complete sets, which only the documents in them need."""
+        needed = saved(pairs.select("a").union(pairs.select("b")).distinct(), "shingle_needed")
+        texts = docs.join(needed, F.col("doc_id") == F.col("a"), "left_semi")
+        whole = saved(texts.mapInArrow(sets, "node long, shingles binary"), "shingle_whole_sets")
+        a, b = (whole.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
         both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
-        return both.mapInArrow(_linked, "a long, b long")
+        return saved(both.mapInArrow(_linked, "a long, b long"), "shingle_links")
 
     def described_as(x: str) -> DataFrame:
         return info.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
 
-    links = spark.createDataFrame([], "a long, b long")
-    labels = info.select("node", F.col("node").alias("component"))
-    for turn in range(rounds + 1):
+    def labelled(links: DataFrame) -> DataFrame:
+        found = saved(components(links), "shingle_components")
+        return info.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+    def still_open(labels: DataFrame) -> DataFrame:
+        """Index entries where documents of several components meet."""
         placed = entries.join(labels, "node")
         several = placed.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-        placed = saved(placed.join(several.select("entry"), "entry"), "shingle_open")
-        if turn < rounds:
-            order = Window.partitionBy("entry").orderBy(F.xxhash64("node", F.lit(turn)))
-            pairs = (
-                placed.select(F.col("node").alias("a"), "component", F.lag("node").over(order).alias("b"), F.lag("component").over(order).alias("other"))
-                .where("component <> other").select("a", "b").distinct()
-                .join(described_as("a"), "a").join(described_as("b"), "b").where(_may_link())
-            )
-            likeness = -_differing("bits_a", "bits_b") / (F.col("n_a") + F.col("n_b"))
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct(likeness, "b")).alias("b"))
-        else:
-            a, b = (placed.join(described_as(x), F.col("node") == F.col(x)).select("entry", F.col("component").alias(f"component_{x}"), x, f"n_{x}", f"bits_{x}") for x in "ab")
-            pairs = a.join(b, (a.entry == b.entry) & (F.col("component_a") < F.col("component_b")) & _may_link()).select("a", "b").distinct()
-        new = saved(verified(pairs), "shingle_links")
-        links = links.union(new)
-        found = saved(components(links), "shingle_components")
-        labels = info.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        return saved(placed.join(several.select("entry"), "entry"), "shingle_open")
+
+    likely = spark.createDataFrame([], "a long, b long")
+    labels = info.select("node", F.col("node").alias("component"))
+    for turn in range(rounds):
+        order = Window.partitionBy("entry").orderBy(F.xxhash64("node", F.lit(turn)))
+        pairs = (
+            still_open(labels)
+            .select(F.col("node").alias("a"), "component", F.lag("node").over(order).alias("b"), F.lag("component").over(order).alias("other"))
+            .where("component <> other").select("a", "b").distinct()
+            .join(described_as("a"), "a").join(described_as("b"), "b")
+            .withColumn("likeness", _likeness()).where(_may_link() & (F.col("likeness") >= LIKELY))
+        )
+        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
+        likely = saved(likely.union(best), "shingle_likely")
+        labels = labelled(likely)
+
+    links = verified(likely.distinct())
+    rest = still_open(labelled(links))
+    a, b = (
+        rest.join(described_as(x), F.col("node") == F.col(x))
+        .select(F.col("entry").alias(f"entry_{x}"), F.col("component").alias(f"component_{x}"), x, f"n_{x}", f"bits_{x}") for x in "ab"
+    )
+    across = (F.col("entry_a") == F.col("entry_b")) & (F.col("component_a") < F.col("component_b"))
+    pairs = saved(a.join(b, across & _may_link()).select("a", "b").distinct(), "shingle_pairs")
+    labels = labelled(links.union(verified(pairs)))
     return members.join(labels, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
