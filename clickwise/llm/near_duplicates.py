@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
+from clickwise.llm.counting import sliced, total_counts
 from clickwise.llm.shingles import Shingler, mixed
 from clickwise.llm.tables import read_corpus_table, saved, whole_text
 
-#: Shingles are counted in this many buckets, whatever the corpus's size; the counts travel in slices.
-BUCKETS, SLICES = 1 << 18, 64
+#: Shingles are counted in this many buckets, whatever the corpus's size.
+BUCKETS = 1 << 18
 #: Longs in a set's parity bitmap.
 BITMAP_LONGS = 8
 #: Pairs that look at least so similar are tried first.
@@ -59,20 +60,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(ready) == 4096:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready), types)], schema=schema)
             ready = []
-    ready += [(None, None, None, None, i, part.tobytes()) for i, part in enumerate(np.split(counts, SLICES))] if seen else []
+    ready += [(None, None, None, None, *part) for part in sliced(counts)] if seen else []
     if ready:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready), types)], schema=schema)
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for i, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            total[i] = total.get(i, 0) + np.frombuffer(counts, np.int64)
-    if total:
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()])], ["slice", "counts"])
-
-
 def signatures(shingles: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray:
     """Index entries of one set for a similarity of 0.75.
 
@@ -156,8 +148,7 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
     members = saved(rows.select("doc_id", *same_set).join(nodes.drop("bits"), ["key", "n", "bits_0"], "left"), "shingle_members")
     info = saved(nodes.select("node", "n", "bits"), "shingle_nodes")
 
-    slices = described.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(_add_counts, "slice int, counts binary")
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in slices.orderBy("slice").collect()] or [np.zeros(BUCKETS, np.int64)])
+    counts = total_counts(described.where("slice is not null").select("slice", "counts"), BUCKETS)
     shared_counts = spark.sparkContext.broadcast(counts)
     mean = float(counts.mean())
     frequent = mean + 8 * mean ** 0.5 + 32
