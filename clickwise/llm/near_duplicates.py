@@ -33,7 +33,7 @@ from clickwise.llm.tables import read_corpus_table, saved, whole_text
 #: Shingles are counted in this many buckets, whatever the corpus's size.
 BUCKETS = 1 << 18
 #: Longs in a set's parity bitmap.
-BITMAP_LONGS = 8
+BITMAP_LONGS = 16
 #: Pairs that look at least so similar are tried first.
 LIKELY = 0.77
 
@@ -215,11 +215,12 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
         pairs = (
             still_open(labels)
             .select(F.col("node").alias("a"), "component", F.lag("node").over(order).alias("b"), F.lag("component").over(order).alias("other"))
-            .where("component <> other").select("a", "b").distinct()
+            .where("component <> other").select("a", "b", "component", "other").distinct()
             .join(described_as("a"), "a").join(described_as("b"), "b")
             .withColumn("likeness", _likeness()).where(_may_link() & (F.col("likeness") >= LIKELY))
         )
-        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
+        best = pairs.groupBy("a", "component").agg(F.max(F.struct("likeness", "b", "other")).alias("best"))
+        best = best.groupBy("component", "best.other").agg(F.max(F.struct("best.likeness", "a", "best.b")).alias("link")).select("link.a", "link.b")
         likely = saved(likely.union(best), "shingle_likely")
         labels = labelled(likely)
 
