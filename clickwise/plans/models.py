@@ -8,6 +8,8 @@ functions run them on a folder of tables with outputs in fresh folders under
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,20 +132,22 @@ def ctr_model_end_to_end(spark: SparkSession, events_path: str, work: str, seed:
 
     The feature table is written once (cutting lineage) and both parts are read
     from it.  Feature rows built from the raw log can lack an audience size;
-    such rows cannot be scored by a linear model and are left out of both
-    parts.  Returns the held-out rows with their label and prediction.
+    the saved pipeline fills in the training part's median.  Returns every
+    held-out row with its label and prediction.
     """
     ads = read_declared(spark, events_path, AD_EVENTS, "ad_events")
     features = assign_part(ad_features(ads), [0.8, 0.2], ["train", "test"], seed=seed, key="ad_id")
     features.write.mode("overwrite").partitionBy("part").parquet(f"{work}/features")
-    complete = F.lit(True)
-    for name in CTR_FEATURES:
-        complete = complete & F.col(name).isNotNull()
-    stored = spark.read.parquet(f"{work}/features").where(complete)
+    stored = spark.read.parquet(f"{work}/features")
     train = usable_ctr_rows(stored.where(F.col("part") == "train").drop("part"))
     test = stored.where(F.col("part") == "test").drop("part")
-    result = R.tune_ctr_model(train, grid, seed=seed)
-    model_path = R.save_model(result.model, f"{work}/model")
+    audience = train.agg(F.percentile_approx("target_audience_count", 0.5)).first()[0] or 0
+    fill = SQLTransformer(statement=(
+        "SELECT * EXCEPT (target_audience_count), "
+        f"coalesce(target_audience_count, CAST({audience} AS DECIMAL(10, 0))) AS target_audience_count FROM __THIS__"
+    ))
+    result = R.tune_ctr_model(fill.transform(train), grid, seed=seed)
+    model_path = R.save_model(PipelineModel([fill, *result.model.stages]), f"{work}/model")
     scored = R.load_model(model_path).transform(test)
     return scored.select("ad_id", "is_cpc", F.col("ctr"), "prediction")
 

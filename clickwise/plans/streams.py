@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of tables.
 
-The folder is watched as a landing folder: the job streams the files named
-``<table>.parquet`` in it, processes everything available, stops, and returns
-the target table.  Checkpoint and target live in a fresh folder under
+A table ``<table>.parquet`` that is a folder is watched as a landing folder; of one that
+is a single file, the folder around it is watched for that name.  The job processes
+everything available, stops, and returns the target table.  A missing table is an error.  Checkpoint and target live in a fresh folder under
 ``spark.checkpoint.dir``; rerunning ``start_*`` with the same folders resumes.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.session import fresh_dir
+from clickwise.sources.files import is_folder
 from clickwise.sources.schemas import AD_EVENTS
+from clickwise.sources.tables import table_path
 from clickwise.streaming import reports as S
 from clickwise.streaming.sinks import run_available
 
@@ -19,7 +21,11 @@ from clickwise.streaming.sinks import run_available
 def _run(spark: SparkSession, tables_dir: str, table: str, start, name: str):
     base = fresh_dir(spark, name)
     target, checkpoint = f"{base}/target", f"{base}/checkpoint"
-    run_available(start(spark, tables_dir, target, checkpoint, file_glob=f"{table}.parquet"))
+    source, name = table_path(tables_dir, table), f"{table}.parquet"
+    if is_folder(spark, source):
+        run_available(start(spark, source, target, checkpoint))
+    else:
+        run_available(start(spark, tables_dir, target, checkpoint, file_glob=name))
     return target
 
 

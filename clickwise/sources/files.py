@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Microsecond timestamps with an explicit offset, so a CSV round trip keeps the
@@ -30,8 +32,34 @@ def write_parquet(
     writer.parquet(path)
 
 
+# Fields keep outer spaces, quotes are doubled, and an empty string is a pair of quotes
+# while NULL is nothing at all.
+CSV_OPTIONS = {
+    "header": "false", "timestampFormat": CSV_TIMESTAMP_FORMAT, "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+#: Stands for a quoted empty field while reading; no written field can hold it, because backslashes are escaped.
+_EMPTY = "\\empty"
+#: Line breaks are escaped, so that a large file can still be split at any line.
+_ESCAPES = [("\\", "\\-"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _with_strings(df: DataFrame, change) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
+
+
+def _escaped(value: Column) -> Column:
+    return reduce(lambda v, pair: F.replace(v, F.lit(pair[0]), F.lit(pair[1])), _ESCAPES, value)
+
+
+def _unescaped(value: Column) -> Column:
+    plain = reduce(lambda v, pair: F.replace(v, F.lit(pair[1]), F.lit(pair[0])), reversed(_ESCAPES), value)
+    return F.when(value == _EMPTY, "").otherwise(plain)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Headerless CSV; NULL is an empty field.
+    """Headerless CSV; NULL is an empty field.  In strings, backslashes and line breaks are escaped.
 
     ``single_file`` writes exactly one data file.  That file is produced by one
     task, so for large tables prefer the default (one file per partition); the
@@ -39,21 +67,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     repartitioned, not coalesced.
     """
     out = df.repartition(1) if single_file else df
-    (
-        out.write.mode(mode)
-        .option("header", False)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    _with_strings(out, _escaped).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headerless CSV.  With a schema the columns are typed and malformed
+    """Read what ``write_csv`` wrote.  With a schema the columns are typed and malformed
     rows fail the read; without one every column is a string ``_c0``, ``_c1``..."""
-    reader = spark.read.option("header", False).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-    if schema is None:
-        return reader.csv(path)
-    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY)
+    if schema is not None:
+        reader = reader.schema(schema).option("mode", "FAILFAST")
+    return _with_strings(reader.csv(path), _unescaped)
 
 
 def csv_round_trip(
@@ -65,3 +88,10 @@ def csv_round_trip(
     """
     write_csv(df, path, single_file=single_file)
     return read_csv(df.sparkSession, path, schema)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any store that Spark reads, is a folder.  A missing path is an error."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).isDirectory()
