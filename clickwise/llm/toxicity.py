@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.pretokens import PieceCache, stretches
 from clickwise.llm.running import uniform
-from clickwise.llm.tables import read_corpus_table, whole_text
+from clickwise.llm.tables import read_corpus_table, saved, whole_text
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that are learned, so that inflected forms count together.
@@ -118,7 +118,9 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", words.alias("words"))
     pairs = F.transform("words", lambda word, i: F.struct(word.alias("word"), F.get("words", i - 1).alias("before")))
     contexts = texts.select("toxic", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.avg("toxic").alias("toxic"))
-    counts = contexts.groupBy("pair.word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts = saved(
+        contexts.groupBy("pair.word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")), "word_counts"
+    )
     share = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     base = ((share.toxic or 0) + 1) / ((share.toxic or 0) + (share.clean or 0) + 10)
     stems = (
