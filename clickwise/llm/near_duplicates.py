@@ -225,12 +225,13 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
 
     links = verified(likely.distinct())
     rest = still_open(labelled(links))
-    a, b = (
-        rest.join(described_as(x), F.col("node") == F.col(x))
-        .select(F.col("entry").alias(f"entry_{x}"), F.col("component").alias(f"component_{x}"), x, f"n_{x}", f"bits_{x}") for x in "ab"
-    )
+    rest = rest.join(info.select("node", "n"), "node")
+    a, b = (rest.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", "component", "node", "n")]) for x in "ab")
     across = (F.col("entry_a") == F.col("entry_b")) & (F.col("component_a") < F.col("component_b"))
-    pairs = saved(a.join(b, across & _may_link()).select("a", "b").distinct(), "shingle_pairs")
+    alike = (4 * F.col("n_a") >= 3 * F.col("n_b")) & (4 * F.col("n_b") >= 3 * F.col("n_a"))
+    pairs = a.join(b, across & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    pairs = pairs.join(described_as("a"), "a").join(described_as("b"), "b").where(_may_link())
+    pairs = saved(pairs.select("a", "b"), "shingle_pairs")
     labels = labelled(links.union(verified(pairs)))
     return members.join(labels, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
