@@ -9,8 +9,8 @@ and are then verified on the complete sets.
 
 Only components are asked for, so a group of many near copies needs no pair for each two of
 them.  A few rounds pick for each document its likeliest partner outside its component, by
-bitmaps alone.  Those links are verified together, and then every pair that is left between
-two components.
+bitmaps alone.  Those links are verified together, then the likeliest pair between any two
+components, and at last every pair that is left between two.
 """
 
 from __future__ import annotations
@@ -231,8 +231,18 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
     alike = (4 * F.col("n_a") >= 3 * F.col("n_b")) & (4 * F.col("n_b") >= 3 * F.col("n_a"))
     pairs = a.join(b, across & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     pairs = pairs.join(described_as("a"), "a").join(described_as("b"), "b").where(_may_link())
-    pairs = saved(pairs.select("a", "b"), "shingle_pairs")
-    labels = labelled(links.union(verified(pairs)))
+    pairs = saved(pairs.select("a", "b", _likeness().alias("likeness")), "shingle_pairs")
+
+    def between(labels: DataFrame) -> DataFrame:
+        """The pairs whose documents are still in different components."""
+        of_a, of_b = (labels.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+        return pairs.join(of_a, "a").join(of_b, "b").where("component_a <> component_b")
+
+    sides = F.least("component_a", "component_b").alias("one"), F.greatest("component_a", "component_b").alias("other")
+    best = between(labelled(links)).groupBy(*sides).agg(F.max(F.struct("likeness", "a", "b")).alias("pair"))
+    links = saved(links.union(verified(saved(best.select("pair.a", "pair.b"), "shingle_best"))), "shingle_links")
+    left = saved(between(labelled(links)).select("a", "b"), "shingle_left")
+    labels = labelled(links.union(verified(left)))
     return members.join(labels, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
