@@ -42,16 +42,9 @@ def ad_event_reject_reason() -> Column:
     return expr
 
 
-def split_valid_ad_events(ads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): distinct good rows, and distinct bad rows with ``reject_reason``.
-
-    Exact repeats are kept once.  Every distinct input row lands in exactly one
-    of the two.
-    """
-    tagged = ads.withColumn("reject_reason", ad_event_reject_reason())
-    clean = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason").dropDuplicates()
-    quarantine = tagged.where(F.col("reject_reason").isNotNull()).dropDuplicates()
-    return clean, quarantine
+def validated_ad_events(ads: DataFrame) -> DataFrame:
+    """Distinct rows of the ad log with ``reject_reason``, which is NULL for a good row."""
+    return ads.dropDuplicates().withColumn("reject_reason", ad_event_reject_reason())
 
 
 CLEAN_AD_EVENTS_SQL = f"""

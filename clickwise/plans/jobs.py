@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators.features import FEATURE_COLUMNS, TRAINING_SET_PARTS, ad_features, tag_training_parts
-from clickwise.operators.quality import split_valid_ad_events, trip_quality_report
+from clickwise.operators.quality import trip_quality_report, validated_ad_events
 from clickwise.session import fresh_dir
-from clickwise.sources.files import csv_round_trip, write_parquet
+from clickwise.sources.files import csv_round_trip, read_or_empty, remove_own, replace_partitions, write_parquet
 from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS, TAXI_TRIPS_COLUMNS_SQL
 from clickwise.sources.tables import read_declared, read_table, table_path
 
@@ -25,13 +25,13 @@ def build_training_sets(spark: SparkSession, events_path: str, target_dir: str,
     """Read the ad log, build per-ad feature rows and write train/test/validate Parquet folders.
 
     The feature rows are computed once into a staging table partitioned by
-    part (under ``target_dir/_staging``); each part folder is then copied from
+    part, under ``spark.checkpoint.dir``; each part folder is then copied from
     its own staging partition, so the log is scanned and aggregated once and
     the three writes are consistent.  Earlier output is replaced.
     """
     ads = read_declared(spark, events_path, AD_EVENTS, "ad_events")
     tagged = tag_training_parts(ad_features(ads, keep_cost_type=True), seed).drop("ad_cost_type")
-    staging = f"{target_dir.rstrip('/')}/_staging"
+    staging = fresh_dir(spark, "training_set_staging")
     write_parquet(tagged, staging, partition_by=["part"])
     outputs = {}
     for name, _ in TRAINING_SET_PARTS:
@@ -39,6 +39,7 @@ def build_training_sets(spark: SparkSession, events_path: str, target_dir: str,
         path = f"{target_dir.rstrip('/')}/{name}"
         write_parquet(part_rows, path)
         outputs[name] = path
+    remove_own(spark, staging)
     return outputs
 
 
@@ -64,18 +65,34 @@ def build_ctr_training_sets_job(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------ clean event table
 
 
+def _replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the given days of a table partitioned by ``date``, also those that ``rows`` has nothing for."""
+    spark = rows.sparkSession
+    before = read_or_empty(spark, path, rows.schema).select("date").distinct()
+    emptied = before.intersect(days).subtract(rows.select("date")).collect()
+    replace_partitions(rows, path, "date", ["time"])
+    nothing = spark.createDataFrame([], rows.drop("date").schema)
+    for (day,) in emptied:
+        write_parquet(nothing, f"{path.rstrip('/')}/date={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def clean_ad_events(spark: SparkSession, events_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate the ad log, quarantine bad rows with a reason, write the clean table by date.
 
-    Exact repeats are written once.  Both outputs are partitioned by ``date``
-    and only the dates present in this input are replaced, so a rerun on the
-    same input changes nothing.  Returns the clean table read back.
+    Exact repeats are written once.  Both outputs are partitioned by ``date``.
+    Every date of this input is replaced in both, and no other date, so a date
+    that has only bad rows now keeps no earlier clean ones.  The log is scanned
+    and de-duplicated once.  Returns the clean table read back.
     """
     ads = read_declared(spark, events_path, AD_EVENTS, "ad_events")
-    clean, quarantine = split_valid_ad_events(ads)
-    write_parquet(quarantine, quarantine_path, partition_by=["date"], replace_present_partitions=True)
-    write_parquet(clean, clean_path, partition_by=["date"], replace_present_partitions=True)
-    return spark.read.parquet(clean_path).select(*AD_EVENTS.fieldNames())
+    staging = fresh_dir(spark, "validated_ad_events")
+    write_parquet(validated_ad_events(ads), staging)
+    validated = spark.read.parquet(staging)
+    days = validated.select("date").distinct()
+    _replace_days(validated.where("reject_reason is not null"), days, quarantine_path)
+    _replace_days(validated.where("reject_reason is null").drop("reject_reason"), days, clean_path)
+    remove_own(spark, staging)
+    return spark.read.schema(AD_EVENTS).parquet(clean_path).select(*AD_EVENTS.fieldNames())
 
 
 def clean_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,24 +14,31 @@ from pyspark.sql import types as T
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_parquet(
-    df: DataFrame,
-    path: str,
-    mode: str = "overwrite",
-    partition_by: Sequence[str] = (),
-    replace_present_partitions: bool = False,
-) -> None:
-    """Write Parquet.  With ``replace_present_partitions`` only the partition values
-    present in ``df`` are replaced (dynamic partition overwrite), so reruns are
-    idempotent and other partitions stay untouched."""
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet, in one folder per value of the ``partition_by`` columns if there are any."""
     writer = df.write.mode(mode)
-    if replace_present_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def replace_partitions(saved: DataFrame, path: str, partition_col: str, spread_by: Sequence[str]) -> None:
+    """Replace the partitions of the Parquet table at ``path`` that ``saved`` has rows for.
+
+    ``saved`` is read from files, because sampling its ranges reads it once more.  Each task
+    writes one range of (partition, ``spread_by``): the number of files follows the size of
+    the data, not tasks times partitions, and a large partition is spread over many tasks.
+    """
+    order = dict.fromkeys([partition_col, *spread_by])
+    ranges = saved.repartitionByRange(max(1, saved.rdd.getNumPartitions()), *order)
+    ranges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or an empty frame when nothing is there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 # Fields keep outer spaces, quotes are doubled, and an empty string is a pair of quotes
 # while NULL is nothing at all.
 CSV_OPTIONS = {
@@ -90,8 +97,31 @@ def csv_round_trip(
     return read_csv(df.sparkSession, path, schema)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, in any store that Spark reads, is a folder.  A missing path is an error."""
+def _located(spark: SparkSession, path: str):
+    """The store that holds ``path``, any that Spark reads, and the path as that store takes it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder.  A missing path is an error."""
+    store, place = _located(spark, path)
     return store.getFileStatus(place).isDirectory()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
+    store, place = _located(spark, path)
+    return store.exists(place)
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    store, place = _located(spark, path)
+    store.create(place).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made earlier in the same run."""
+    store, place = _located(spark, path)
+    store.delete(place, True)

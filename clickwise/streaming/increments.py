@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.events import ctr
 from clickwise.operators.ads import ad_day_counts
+from clickwise.sources.files import path_exists, read_or_empty, replace_partitions
 from clickwise.streaming.reports import AD_DAY_COUNTS
-from clickwise.streaming.sinks import path_exists, read_or_empty
 
 
 class IncrementAlreadyApplied(RuntimeError):
@@ -41,8 +41,7 @@ def _mark(spark: SparkSession, table: str, state: str, increment_id: str) -> Non
 
 
 def _swap_in(spark: SparkSession, staged_path: str, table: str) -> None:
-    staged = spark.read.schema(AD_DAY_COUNTS).parquet(staged_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+    replace_partitions(spark.read.schema(AD_DAY_COUNTS).parquet(staged_path), table, "date", ["ad_id"])
 
 
 def build_ad_day_count_table(events: DataFrame, table: str) -> None:

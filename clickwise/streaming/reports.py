@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.functions.events import click_count, ctr, is_click, is_view, revenue, view_count
+from clickwise.sources.files import read_or_empty
 from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS
-from clickwise.streaming.sinks import PartitionUpsert, file_stream, read_or_empty
+from clickwise.streaming.sinks import PartitionUpsert, file_stream
 
 DAILY_EVENT_STATS = T.StructType([
     T.StructField("date", T.DateType()),

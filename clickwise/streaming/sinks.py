@@ -9,24 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parquet at ``path`` read with ``schema``, or an empty frame when nothing is there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path`` (checked through Spark, so any file system works)."""
-    try:
-        spark.read.schema("x int").parquet(path)
-        return True
-    except AnalysisException:
-        return False
+from clickwise.sources.files import path_exists, read_or_empty, remove_own, replace_partitions, write_marker
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -40,9 +24,12 @@ class PartitionUpsert:
     the partitions it touches, the table's rows with other keys are kept and
     the changed keys are replaced.  Rows are never deleted (a dynamic overwrite
     cannot empty a partition), so a report that drops members stores a flag or
-    the values it is derived from instead.  The merged partitions are staged under ``staging`` (per batch id) and then
-    swapped in with a dynamic partition overwrite, so other partitions are never
-    rewritten and a replayed batch produces the same table.
+    the values it is derived from instead.
+
+    The merged partitions are first staged under ``staging/<batch id>`` and marked
+    complete, then swapped in.  A swap removes old partitions before the new ones
+    are in place.  So a batch that is replayed after a stop in between takes its
+    rows from the complete staged copy, not from the table.
     """
 
     def __init__(self, target: str, schema: T.StructType, keys: Sequence[str], partition_col: str,
@@ -55,6 +42,24 @@ class PartitionUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        staged = f"{self.staging}/{batch_id}"
+        complete = f"{staged}/_COMPLETE"
+        resumed = path_exists(spark, complete)
+        if resumed:
+            # The rows are staged already, but the stream's state is only saved where the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        elif self._stage(batch, staged):
+            write_marker(spark, complete)
+        else:
+            return
+        replace_partitions(spark.read.schema(self.schema).parquet(staged), self.target, self.partition_col, self.keys)
+        if not resumed:
+            # The marker goes first: a copy that is only half removed must not count as complete.
+            remove_own(spark, complete)
+            remove_own(spark, staged)
+
+    def _stage(self, batch: DataFrame, path: str) -> bool:
+        """Write the merged partitions that the batch touches; False if it has no rows."""
         # The batch is read several times below; keep it rather than recompute it.
         updates = batch.select(*self.schema.fieldNames()).persist()
         try:
@@ -62,20 +67,13 @@ class PartitionUpsert:
             # partially aggregated set is all that reaches the driver.
             touched = updates.agg(F.collect_set(self.partition_col)).first()[0]
             if not touched:
-                return
-            existing = read_or_empty(spark, self.target, self.schema).where(
+                return False
+            existing = read_or_empty(batch.sparkSession, self.target, self.schema).where(
                 F.col(self.partition_col).isin(touched)
             )
             unchanged = existing.join(updates, _key_match(existing, updates, self.keys), "left_anti")
-            merged = unchanged.unionByName(updates)
-            merged.write.mode("overwrite").parquet(self.staging)
-            staged = spark.read.schema(self.schema).parquet(self.staging)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition_col)
-                .parquet(self.target)
-            )
+            unchanged.unionByName(updates).write.mode("overwrite").parquet(path)
+            return True
         finally:
             updates.unpersist()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwise.operators.features import FEATURE_COLUMNS
 from clickwise.plans import jobs
+from clickwise.sources.files import read_or_empty
 from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS
 from clickwise.sources.tables import SchemaMismatch, read_declared
 from tests.compare import assert_same_rows, data_dir, spark_rows
@@ -38,6 +39,33 @@ def test_clean_ad_events_laws_and_idempotent_rerun(spark):
     assert spark.read.parquet(quarantine_path).count() == quarantined
 
 
+def test_clean_table_replaces_days_that_turn_all_bad_or_all_good(spark, tmp_path):
+    source = spark.read.parquet(os.path.join(data_dir("sf0.001"), "ad_events.parquet"))
+    source = source.where("date <= '2026-04-03' and platform is not null").where("event in ('view', 'click')")
+    bad = source.withColumn("event", F.lit("impression"))
+    paths = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+
+    def run(name, log):
+        log.write.parquet(str(tmp_path / name))
+        jobs.clean_ad_events(spark, str(tmp_path / name), *paths)
+        clean, quarantine = (
+            {str(r.date): r["count"] for r in read_or_empty(spark, p, AD_EVENTS).groupBy("date").count().collect()} for p in paths
+        )
+        return clean, quarantine
+
+    days = {str(r.date): r["count"] for r in source.distinct().groupBy("date").count().collect()}
+    changed = max(days)
+    everything_bad = bad.distinct().count()
+    clean, quarantine = run("all_bad", bad)
+    assert clean == {} and sum(quarantine.values()) == everything_bad
+    assert run("all_good", source) == (days, {})
+    clean, quarantine = run("one_day_bad", bad.where(F.col("date") == changed))
+    assert clean == {day: n for day, n in days.items() if day != changed}
+    assert set(quarantine) == {changed}
+    files = [f for _, _, names in os.walk(paths[0]) for f in names if f.endswith(".parquet")]
+    assert len(files) <= len(days) + 8
+
+
 def test_training_sets_disjoint_complete_and_stable(spark):
     src = os.path.join(data_dir("sf0.01"), "ad_events.parquet")
     target = scratch()

@@ -1,6 +1,8 @@
 """Streaming jobs across several arriving files, a stop and a restart, against batch results."""
 
+import datetime
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -9,6 +11,7 @@ from clickwise.operators import ads as A
 from clickwise.operators import anomalies as N
 from clickwise.operators import revenue as R
 from clickwise.streaming import reports as S
+from clickwise.streaming import sinks
 from clickwise.streaming.increments import (
     IncrementAlreadyApplied,
     build_ad_day_count_table,
@@ -181,3 +184,25 @@ def test_hot_pair_daily_stats_stream(spark):
     run_available(S.start_daily_event_stats(spark, folder, f"{base}/target", f"{base}/chk", max_files_per_trigger=1))
     got = S.read_target(spark, f"{base}/target", S.DAILY_EVENT_STATS)
     assert_same_rows(spark_rows(got), spark_rows(A.daily_event_stats(log)), context="hot pair stream")
+
+
+def test_upsert_replayed_after_a_stop_in_the_swap_loses_no_row(spark, tmp_path, monkeypatch):
+    schema = "ad_id long, date date, event_count long, view_count long, click_count long, ctr double"
+    day = datetime.date(2026, 4, 1)
+    sink = sinks.PartitionUpsert(str(tmp_path / "table"), S.AD_DAY_COUNTS, ["ad_id", "date"], "date", str(tmp_path / "staging"))
+    sink(spark.createDataFrame([(1, day, 5, 5, 0, 0.0)], schema), 0)
+    second = spark.createDataFrame([(2, day, 3, 2, 1, 0.5)], schema)
+
+    def stop_half_way(saved, path, *_):
+        shutil.rmtree(os.path.join(path, "date=2026-04-01"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "replace_partitions", stop_half_way)
+        with pytest.raises(RuntimeError):
+            sink(second, 1)
+    assert S.read_target(spark, sink.target, S.AD_DAY_COUNTS).count() == 0
+    sink(second, 1)
+    sink(second, 1)
+    rows = S.read_target(spark, sink.target, S.AD_DAY_COUNTS).select("ad_id", "event_count").collect()
+    assert sorted(map(tuple, rows)) == [(1, 5), (2, 3)]
