@@ -126,6 +126,59 @@ def ctr_model_round_trip(train: DataFrame, holdout: DataFrame, model_path: str)
     return after.select("ad_id", "is_cpc", "prediction_before", "prediction_after")
 
 
+def _fill_missing(train: DataFrame) -> SQLTransformer:
+    """A pipeline stage that puts the training rows' median in place of each missing CTR feature."""
+    medians = train.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in CTR_FEATURES]).first()
+    filled = ", ".join(
+        f"coalesce({c}, CAST({medians[c] or 0} AS {train.schema[c].dataType.simpleString()})) AS {c}" for c in CTR_FEATURES
+    )
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(CTR_FEATURES)}), {filled} FROM __THIS__")
+
+
+def save_best_ctr_model(train: DataFrame, model_path: str, seed: int = 42, parallelism: int = 8) -> str:
+    """Tune every family of CTR regressors, save the best one and return its name.
+
+    The family with the smallest RMSE on one seeded validation share of ``train`` wins and is
+    refit on all usable rows.  It replaces an older model at ``model_path``.  The saved
+    pipeline also scores rows with missing features.
+    """
+    fill = _fill_missing(usable_ctr_rows(train))
+    kept = fill.transform(usable_ctr_rows(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    grids = {"linear": {name: [value] for name, value in R.RECOMMENDED_LINEAR.items()}, **R.TREE_GRIDS}
+    try:
+        results = {
+            family: R.tune_ctr_model(kept, grid, family=family, seed=seed, parallelism=parallelism)
+            for family, grid in grids.items()
+        }
+    finally:
+        kept.unpersist()
+    best = min(results, key=lambda family: (results[family].validation_metric, family))
+    R.save_model(PipelineModel([fill, *results[best].model.stages]), model_path)
+    return best
+
+
+def score_best_ctr_model(train: DataFrame, holdout: DataFrame, work: str) -> DataFrame:
+    """Choose and save the best CTR model, then predict every row of ``holdout`` with the saved one.
+
+    Writes the model, its predictions as headerless CSV and its RMSE on the usable holdout
+    rows to ``model``, ``predictions`` and ``report`` under ``work``.
+    """
+    best = save_best_ctr_model(train, f"{work}/model")
+    model = R.load_model(f"{work}/model")
+    keys = F.struct("ad_id", "is_cpm", "is_cpc").alias("keys")
+    scored = model.transform(holdout.select(keys, *CTR_FEATURES)).select("keys.*", F.lit(best).alias("model"), "prediction")
+    write_csv(scored.select("ad_id", "prediction"), f"{work}/predictions")
+    rmse = float(R.rmse(model.transform(usable_ctr_rows(holdout))))
+    train.sparkSession.createDataFrame([(best, rmse)], "model string, holdout_rmse double").write.parquet(f"{work}/report")
+    return scored
+
+
+def score_best_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted CTR of every holdout ad by the best of four tuned model families."""
+    train, holdout = (read_table(spark, tables_dir, name) for name in ("ctr_train", "ctr_holdout"))
+    return score_best_ctr_model(train, holdout, fresh_dir(spark, "best_ctr_model"))
+
+
 def ctr_model_end_to_end(spark: SparkSession, events_path: str, work: str, seed: int = 42,
                          grid: dict = R.LINEAR_GRID) -> DataFrame:
     """Ad log -> per-ad features -> keyed 0.8/0.2 split -> tuned, saved model -> scored held-out part.

@@ -193,3 +193,18 @@ def test_forest_is_a_forest_and_tree_is_a_tree(spark):
     tree = fit_classifier(train, FLOWER_MEASURES, "tree").stages[-1]
     assert isinstance(forest, RandomForestClassificationModel) and forest.getNumTrees == 10
     assert isinstance(tree, DecisionTreeClassificationModel) and tree.getImpurity() == "gini" and tree.depth <= 5
+
+
+def test_best_model_scores_every_ad_and_beats_the_mean(spark):
+    holdout = spark.read.parquet(os.path.join(SF, "ctr_holdout.parquet"))
+    train = spark.read.parquet(os.path.join(SF, "ctr_train.parquet")).where("ctr between 0 and 1")
+    keys = ["ad_id", "is_cpm", "is_cpc"]
+    scored = M.score_best_ctr_model_job(spark, SF).persist()
+    assert scored.columns == [*keys, "model", "prediction"]
+    assert scored.where("prediction is null").count() == 0
+    assert sorted(map(tuple, scored.select(keys).collect())) == sorted(map(tuple, holdout.select(keys).collect()))
+    mean = train.agg({"ctr": "avg"}).first()[0]
+    ours, baseline = scored.join(holdout.where("ctr between 0 and 1"), keys).selectExpr(
+        "sqrt(avg(pow(prediction - ctr, 2)))", f"sqrt(avg(pow({mean!r}D - ctr, 2)))"
+    ).first()
+    assert ours <= (0.9 if train.count() >= 500 else 1.05) * baseline
