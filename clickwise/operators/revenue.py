@@ -6,7 +6,7 @@ are 0, so a day with only non-billable rows has revenue 0 rather than NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.events import revenue
@@ -45,6 +45,44 @@ GROUP BY campaign_union_id, date
 """
 
 
+def campaign_budget_pacing(ads: DataFrame) -> DataFrame:
+    """Each campaign's revenue per day against its average day, to spot over- and under-delivery.
+
+    One row for every calendar day from the campaign's first to its last stored date; a day
+    without events has revenue 0.  ``pacing`` is above 1 on days of over-delivery, and NULL
+    for a campaign without revenue.
+    """
+    campaign = Window.partitionBy("campaign_union_id")
+    until = F.date_sub(F.lead("date").over(campaign.orderBy("date")), 1)
+    day_count = F.datediff(F.max("date").over(campaign), F.min("date").over(campaign)) + 1
+    daily = campaign_daily_revenue(ads).where(F.col("date").isNotNull()).select(
+        "*",
+        F.coalesce(until, "date").alias("until"),
+        (F.sum("proceed").over(campaign) / day_count).alias("avg_daily_proceed"),
+    )
+    return daily.select("*", F.explode(F.sequence("date", "until")).alias("day")).select(
+        "campaign_union_id",
+        F.col("day").alias("date"),
+        F.when(F.col("day") == F.col("date"), F.col("proceed")).otherwise(0.0).alias("proceed"),
+        "avg_daily_proceed",
+    ).withColumn("pacing", F.try_divide("proceed", "avg_daily_proceed"))
+
+
+CAMPAIGN_BUDGET_PACING_SQL = f"""
+WITH daily AS ({CAMPAIGN_DAILY_REVENUE_SQL}),
+days AS (
+  SELECT campaign_union_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM ad_events GROUP BY campaign_union_id),
+filled AS (
+  SELECT days.campaign_union_id, days.date, coalesce(proceed, 0) AS proceed
+  FROM days LEFT JOIN daily
+    ON days.date = daily.date AND days.campaign_union_id IS NOT DISTINCT FROM daily.campaign_union_id)
+SELECT *, avg(proceed) OVER (PARTITION BY campaign_union_id) AS avg_daily_proceed,
+       proceed / nullif(avg(proceed) OVER (PARTITION BY campaign_union_id), 0) AS pacing
+FROM filled
+"""
+
+
 def revenue_by_platform(ads: DataFrame) -> DataFrame:
     """Unrounded revenue per (stored date, platform), NULL platform its own group."""
     return ads.groupBy("date", "platform").agg(revenue().alias("proceed"))

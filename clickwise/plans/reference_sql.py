@@ -37,6 +37,7 @@ REFERENCE_SQL = {
     "platform_view_share": A.PLATFORM_VIEW_SHARE_SQL,
     "daily_revenue": R.DAILY_REVENUE_SQL,
     "campaign_daily_revenue": R.CAMPAIGN_DAILY_REVENUE_SQL,
+    "campaign_budget_pacing": R.CAMPAIGN_BUDGET_PACING_SQL,
     "revenue_by_platform": R.REVENUE_BY_PLATFORM_SQL,
     "anomalous_ad_count": N.ANOMALOUS_AD_COUNT_SQL,
     "anomalies_by_day_platform": N.ANOMALIES_BY_DAY_PLATFORM_SQL,

@@ -139,6 +139,11 @@ def campaign_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.campaign_daily_revenue(_ads(spark, tables_dir))
 
 
+def campaign_budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's revenue per day against its average day."""
+    return R.campaign_budget_pacing(_ads(spark, tables_dir))
+
+
 def revenue_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded revenue per (stored date, platform), NULL platform its own group."""
     return R.revenue_by_platform(_ads(spark, tables_dir))
