@@ -72,6 +72,8 @@ def exact_percentiles(
     def dbl(x: float) -> str:
         return f"CAST({float(x)!r} AS DOUBLE)"
 
+    # Without groups, the statistics are one row for each percentile: small enough to broadcast at any scale.
+    beside_targets, beside_checks = ("", "") if by else ("/*+ BROADCAST(s) */", "/*+ BROADCAST(k) */")
     delta = 3.0 / accuracy
     lows = [max(0.0, probs[n] - delta) for n in names]
     highs = [min(1.0, probs[n] + delta) for n in names]
@@ -104,7 +106,7 @@ def exact_percentiles(
     hist AS (
       SELECT {key_list}, _v, count(1) AS _c FROM base GROUP BY {key_list}, _v),
     joined AS (
-      SELECT {", ".join(f"h.{_ident(k)}" for k in keys)}, h._v, h._c,
+      SELECT {beside_targets} {", ".join(f"h.{_ident(k)}" for k in keys)}, h._v, h._c,
              s._name, s._n, s._mean, s._lo, s._hi, s._pos, s._klo, s._khi
       FROM hist h JOIN targets s ON {on("h", "s")}),
     checks AS (
@@ -117,7 +119,7 @@ def exact_percentiles(
              first(_pos) AS _pos, first(_klo) AS _klo, first(_khi) AS _khi
       FROM joined GROUP BY {key_list}, _name),
     band AS (
-      SELECT {", ".join(f"j.{_ident(k)}" for k in keys)}, j._name, j._v, j._c, k._n, k._mean,
+      SELECT {beside_checks} {", ".join(f"j.{_ident(k)}" for k in keys)}, j._name, j._v, j._c, k._n, k._mean,
              k._pos, k._klo, k._khi,
              CASE WHEN k._below <= k._klo AND k._upto > k._khi THEN k._below ELSE 0 END AS _base
       FROM joined j JOIN checks k ON {on("j", "k")} AND j._name = k._name

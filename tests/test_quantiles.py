@@ -44,3 +44,18 @@ def test_skewed_single_value_group(spark):
     values = [r[0] for r in rows]
     assert row.med == interpolate(values, 0.5)
     assert row.p999 == pytest.approx(interpolate(values, 0.999))
+
+
+def test_global_percentile_needs_no_cartesian_product(spark):
+    """Also where sizes are unknown and nothing is planned again at run time."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        result = exact_percentiles(spark.range(101).selectExpr("id as x"), "x", {"mid": 0.5})
+        assert "CartesianProduct" not in result._jdf.queryExecution().executedPlan().toString()
+        assert result.first().mid == 50.0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
