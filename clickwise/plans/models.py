@@ -194,11 +194,7 @@ def ctr_model_end_to_end(spark: SparkSession, events_path: str, work: str, seed:
     stored = spark.read.parquet(f"{work}/features")
     train = usable_ctr_rows(stored.where(F.col("part") == "train").drop("part"))
     test = stored.where(F.col("part") == "test").drop("part")
-    audience = train.agg(F.percentile_approx("target_audience_count", 0.5)).first()[0] or 0
-    fill = SQLTransformer(statement=(
-        "SELECT * EXCEPT (target_audience_count), "
-        f"coalesce(target_audience_count, CAST({audience} AS DECIMAL(10, 0))) AS target_audience_count FROM __THIS__"
-    ))
+    fill = _fill_missing(train)
     result = R.tune_ctr_model(fill.transform(train), grid, seed=seed)
     model_path = R.save_model(PipelineModel([fill, *result.model.stages]), f"{work}/model")
     scored = R.load_model(model_path).transform(test)
