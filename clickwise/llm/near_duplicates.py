@@ -8,9 +8,9 @@ combinations of two instead.  Candidates pass a bound on their overlap from pari
 and are then verified on the complete sets.
 
 Only components are asked for, so a group of many near copies needs no pair for each two of
-them.  A few rounds pick for each document its likeliest partner outside its component, by
-bitmaps alone.  Those links are verified together, then the likeliest pair between any two
-components, and at last every pair that is left between two.
+them.  Two rounds compare each document with a few random ones that it meets in the index,
+and link the likeliest of those.  Then all pairs that are left between two components are
+verified.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from clickwise.llm.tables import read_corpus_table, saved, whole_text
 BUCKETS = 1 << 18
 #: Longs in a set's parity bitmap.
 BITMAP_LONGS = 16
-#: Pairs that look at least so similar are tried first.
-LIKELY = 0.77
+#: Pairs that look at least so similar are tried first, at most so many for a document and round.
+LIKELY, TRIED = 0.76, 3
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
@@ -43,24 +44,37 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
         yield from zip(batch.column(0).to_pylist(), (text.as_py() for text in batch.column(1)))
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of at least four times as many bits as shingles, whether an odd number of them falls there."""
+    width = max(64 * BITMAP_LONGS, 1 << (4 * len(shingles)).bit_length())
+    places = (shingles >> np.uint64(20)) & np.uint64(width - 1)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=width) & 1).astype(np.uint8), bitorder="little")
+
+
+def _folded(bitmap: np.ndarray, length: int) -> np.ndarray:
+    """The parity bitmap of the same set with only ``length`` bytes."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, length), axis=0)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size, hash and parity bitmap; last, the partition's shingle counts by bucket."""
+    """Per document its set's size, hash and parity bitmaps; last, the partition's shingle counts by bucket."""
     shingler, seen, counts = Shingler(), set(), np.zeros(BUCKETS, np.int64)
-    fields = ["doc_id", "n", "key", "bits", "slice", "counts"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
+    fields = ["doc_id", "n", "key", "bits", "wide", "slice", "counts"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary()]
     schema, ready = pa.schema(list(zip(fields, types))), []
     for doc_id, text in _rows(batches):
         shingles = shingler.distinct(text)
         key = xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
-        parity = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * BITMAP_LONGS), minlength=64 * BITMAP_LONGS) & 1
-        ready.append((doc_id, len(shingles), key, np.packbits(parity.astype(np.uint8)).view(np.int64).tolist(), None, None))
+        parity = _parity(shingles)
+        bits = _folded(parity, 8 * BITMAP_LONGS).view(np.int64).tolist()
+        ready.append((doc_id, len(shingles), key, bits, parity.tobytes(), None, None))
         if key not in seen:
             seen.add(key)
             np.add.at(counts, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
         if len(ready) == 4096:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready), types)], schema=schema)
             ready = []
-    ready += [(None, None, None, None, *part) for part in sliced(counts)] if seen else []
+    ready += [(None, None, None, None, None, *part) for part in sliced(counts)] if seen else []
     if ready:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready), types)], schema=schema)
 
@@ -112,13 +126,21 @@ def _may_link() -> Column:
     return 100 * most >= 75 * (2 * total - most)
 
 
-def _likeness() -> Column:
-    """The similarity of two sets as their bitmaps let expect it."""
-    bits = 64.0 * BITMAP_LONGS
-    odd = F.least(_differing("bits_a", "bits_b") / bits, F.lit(0.499))
-    apart = -bits / 2 * F.log(1 - 2 * odd)
-    total = F.col("n_a") + F.col("n_b")
-    return (total - apart) / (total + apart)
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that can reach the threshold by their wide bitmaps, and the similarity those let expect."""
+    for batch in batches:
+        keep, found = [], []
+        for total, apart, a, b in zip(*(column.to_pylist() for column in batch.columns[2:])):
+            a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+            length = min(len(a), len(b))
+            odd = int(np.bitwise_count(_folded(a, length) ^ _folded(b, length)).sum())
+            least = max(apart, odd)
+            keep.append(100 * (total - least) >= 75 * (total + least))
+            if keep[-1]:
+                expected = -4 * length * log(1 - 2 * min(odd / (8 * length), 0.499))
+                found.append((total - expected) / (total + expected))
+        pairs = batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([*pairs.columns, pa.array(found, pa.float64())], ["a", "b", "likeness"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +154,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
+def similar_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """For every row its number of shingles, and the smallest id that links of similarity 0.75 reach.
 
     ``docs`` has ``doc_id`` and ``text``.  NULL and empty texts have no shingles and link
@@ -141,12 +163,14 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", whole_text().alias("text"))
-    described = saved(docs.mapInArrow(_describe, "doc_id long, n long, key long, bits array<long>, slice int, counts binary"), "shingle_sets")
-    rows = described.where("slice is null").select("doc_id", "n", "key", "bits")
+    described = saved(docs.mapInArrow(_describe, "doc_id long, n long, key long, bits array<long>, wide binary, slice int, counts binary"), "shingle_sets")
+    rows = described.where("slice is null").select("doc_id", "n", "key", "bits", "wide")
     same_set = ["key", "n", F.col("bits")[0].alias("bits_0")]
-    nodes = rows.where("n > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.first("bits").alias("bits"))
-    members = saved(rows.select("doc_id", *same_set).join(nodes.drop("bits"), ["key", "n", "bits_0"], "left"), "shingle_members")
-    info = saved(nodes.select("node", "n", "bits"), "shingle_nodes")
+    nodes = rows.where("n > 0 and doc_id is not null").groupBy(*same_set).agg(
+        F.min("doc_id").alias("node"), F.first("bits").alias("bits"), F.first("wide").alias("wide")
+    )
+    members = saved(rows.select("doc_id", *same_set).join(nodes.drop("bits", "wide"), ["key", "n", "bits_0"], "left"), "shingle_members")
+    info = saved(nodes.select("node", "n", "bits", "wide"), "shingle_nodes")
 
     counts = total_counts(described.where("slice is not null").select("slice", "counts"), BUCKETS)
     shared_counts = spark.sparkContext.broadcast(counts)
@@ -195,12 +219,14 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
         both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
         return saved(both.mapInArrow(_linked, "a long, b long"), "shingle_links")
 
-    def described_as(x: str) -> DataFrame:
-        return info.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
-
-    def labelled(links: DataFrame) -> DataFrame:
-        found = saved(components(links), "shingle_components")
-        return info.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The pairs that can link by their bitmaps, narrow ones first, and how similar they look."""
+        for x in "ab":
+            pairs = pairs.join(info.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")), x)
+        close = pairs.where(_may_link()).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), F.abs(F.col("n_a") - F.col("n_b")).alias("apart"))
+        for x in "ab":
+            close = close.join(info.select(F.col("node").alias(x), F.col("wide").alias(f"wide_{x}")), x)
+        return close.select("a", "b", "total", "apart", "wide_a", "wide_b").mapInArrow(_compared, "a long, b long, likeness double")
 
     def still_open(labels: DataFrame) -> DataFrame:
         """Index entries where documents of several components meet."""
@@ -208,43 +234,31 @@ def similar_documents(docs: DataFrame, rounds: int = 3) -> DataFrame:
         several = placed.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
         return saved(placed.join(several.select("entry"), "entry"), "shingle_open")
 
-    likely = spark.createDataFrame([], "a long, b long")
-    labels = info.select("node", F.col("node").alias("component"))
+    links = None
+    met = entries.withColumn("component", F.col("node"))
     for turn in range(rounds):
-        order = Window.partitionBy("entry").orderBy(F.xxhash64("node", F.lit(turn)))
+        order = Window.partitionBy("entry").orderBy(F.xxhash64("node", F.pmod("entry", F.lit(8)), F.lit(turn)))
         pairs = (
-            still_open(labels)
-            .select(F.col("node").alias("a"), "component", F.lag("node").over(order).alias("b"), F.lag("component").over(order).alias("other"))
+            met.select(F.col("node").alias("a"), "component", F.lag("node").over(order).alias("b"), F.lag("component").over(order).alias("other"))
             .where("component <> other").select("a", "b").distinct()
-            .join(described_as("a"), "a").join(described_as("b"), "b")
-            .withColumn("likeness", _likeness()).where(_may_link() & (F.col("likeness") >= LIKELY))
         )
-        best = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
-        likely = saved(likely.union(best), "shingle_likely")
-        labels = labelled(likely)
-
-    links = verified(likely.distinct())
-    rest = still_open(labelled(links))
-    rest = rest.join(info.select("node", "n"), "node")
+        likeliest = Window.partitionBy("a").orderBy(F.desc("likeness"), "b")
+        likely = compared(pairs).where(F.col("likeness") >= LIKELY).withColumn("place", F.row_number().over(likeliest))
+        new = verified(saved(likely.where(F.col("place") <= TRIED).select("a", "b"), "shingle_likely"))
+        found = saved(components(links.union(new) if links else new), "shingle_components")
+        links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labels = info.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        met = still_open(labels)
+
+    rest = met.join(info.select("node", "n"), "node")
     a, b = (rest.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", "component", "node", "n")]) for x in "ab")
     across = (F.col("entry_a") == F.col("entry_b")) & (F.col("component_a") < F.col("component_b"))
     alike = (4 * F.col("n_a") >= 3 * F.col("n_b")) & (4 * F.col("n_b") >= 3 * F.col("n_a"))
     pairs = a.join(b, across & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    pairs = pairs.join(described_as("a"), "a").join(described_as("b"), "b").where(_may_link())
-    pairs = saved(pairs.select("a", "b", _likeness().alias("likeness")), "shingle_pairs")
-
-    def between(labels: DataFrame) -> DataFrame:
-        """The pairs whose documents are still in different components."""
-        of_a, of_b = (labels.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
-        return pairs.join(of_a, "a").join(of_b, "b").where("component_a <> component_b")
-
-    sides = F.least("component_a", "component_b").alias("one"), F.greatest("component_a", "component_b").alias("other")
-    best = between(labelled(links)).groupBy(*sides).agg(F.max(F.struct("likeness", "a", "b")).alias("pair"))
-    links = saved(links.union(verified(saved(best.select("pair.a", "pair.b"), "shingle_best"))), "shingle_links")
-    left = saved(between(labelled(links)).select("a", "b"), "shingle_left")
-    labels = labelled(links.union(verified(left)))
+    new = verified(saved(compared(pairs).select("a", "b"), "shingle_pairs"))
+    labels = components(links.union(new))
     return members.join(labels, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
     )
 
 
