@@ -90,7 +90,8 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, frequent: float) -> np.
     """
     n, need = len(shingles), len(shingles) // 4 + 1
     weight = counts[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
-    rare = shingles[weight <= frequent][:need]
+    rare = shingles[weight <= frequent]
+    rare = rare[np.argsort(weight[weight <= frequent], kind="stable")[:need]]
     if len(rare) == need or not n:
         return rare
     common = shingles[weight > frequent]
@@ -114,15 +115,15 @@ def signatures(shingles: np.ndarray, counts: np.ndarray, frequent: float) -> np.
     return np.concatenate(found)
 
 
-def _differing(a: str, b: str) -> Column:
+def _differing(a: str, b: str, longs: int) -> Column:
     """At least so many shingles are in only one of two sets, from their parity bitmaps."""
-    return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(BITMAP_LONGS)])
+    return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(longs)])
 
 
-def _may_link() -> Column:
+def _may_link(longs: int = BITMAP_LONGS) -> Column:
     """Whether sets of sizes ``n_a`` and ``n_b`` can reach the threshold: 100 |both| >= 75 |either|."""
     total = F.col("n_a") + F.col("n_b")
-    most = total - F.greatest(F.abs(F.col("n_a") - F.col("n_b")), _differing("bits_a", "bits_b"))
+    most = total - F.greatest(F.abs(F.col("n_a") - F.col("n_b")), _differing("bits_a", "bits_b", longs))
     return 100 * most >= 75 * (2 * total - most)
 
 
@@ -250,11 +251,12 @@ def similar_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
         labels = info.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
         met = still_open(labels)
 
-    rest = met.join(info.select("node", "n"), "node")
-    a, b = (rest.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", "component", "node", "n")]) for x in "ab")
+    half = BITMAP_LONGS // 2
+    halved = F.array(*[F.col("bits")[i].bitwiseXOR(F.col("bits")[i + half]) for i in range(half)])
+    rest = met.join(info.select("node", "n", halved.alias("bits")), "node")
+    a, b = (rest.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", "component", "node", "n", "bits")]) for x in "ab")
     across = (F.col("entry_a") == F.col("entry_b")) & (F.col("component_a") < F.col("component_b"))
-    alike = (4 * F.col("n_a") >= 3 * F.col("n_b")) & (4 * F.col("n_b") >= 3 * F.col("n_a"))
-    pairs = a.join(b, across & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    pairs = a.join(b, across & _may_link(half)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     new = verified(saved(compared(pairs).select("a", "b"), "shingle_pairs"))
     labels = components(links.union(new))
     return members.join(labels, "node", "left").select(
