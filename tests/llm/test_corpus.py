@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small made-up rows."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from clickwise.llm.mixing import mixed_documents, with_draws
 from clickwise.llm.near_duplicates import similar_documents
 from clickwise.llm.passages import compact_windows, shared_passages
 from clickwise.llm.sharding import interleaved_shards
+from clickwise.llm.shingles import Shingler
 from clickwise.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, with_toxicity
 from clickwise.llm.vector_join import linked_vectors
 
@@ -144,3 +146,12 @@ def test_vector_links_equal_brute_force(spark):
         least = np.where(hits, least, 999).min(axis=1)
     assert [(found[i].n_links, found[i].component_id) for i in range(301)] == list(zip((hits.sum(axis=1) - 1).tolist(), least.tolist()))
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(301, 306))
+
+
+def test_equal_words_have_equal_hashes():
+    shingler, known = Shingler(), {}
+    for text in ["", " \t", "a", " A b\tc\x0bd\re ", "\u00e9 \u00dc  x\u00a0y z", "AB ab\nAb aB", "x" * 300_000 + " y " + "z " * 200_000]:
+        words, hashes = [w.lower() for w in re.findall(rb"[^\x20\x09-\x0D]+", text.encode())], shingler.word_hashes(text).tolist()
+        assert len(words) == len(hashes)
+        assert all(known.setdefault(word, number) == number for word, number in zip(words, hashes))
+    assert len(set(known.values())) == len(known)
