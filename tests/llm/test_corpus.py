@@ -11,7 +11,7 @@ from clickwise.llm.content_dedup import copy_groups, distinct_documents, merge_e
 from clickwise.llm.lm_scoring import fit_models, with_losses
 from clickwise.llm.mixing import mixed_documents, with_draws
 from clickwise.llm.near_duplicates import similar_documents
-from clickwise.llm.passages import compact_windows, shared_passages
+from clickwise.llm.passages import index_entries, shared_passages
 from clickwise.llm.sharding import interleaved_shards
 from clickwise.llm.shingles import Shingler
 from clickwise.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, with_toxicity
@@ -92,13 +92,18 @@ def test_shared_passages_are_found(spark, odd_docs, no_docs):
     assert shared_passages(odd_docs).count() == 0 and shared_passages(no_docs).count() == 0
 
 
-def test_compact_windows_cover_each_stretch_once():
-    hashes = np.array(random.Random(5).sample(range(1000), 60))
-    windows = compact_windows(hashes, 10)
-    for i in range(60):
-        for j in range(i + 9, 60):
-            holding = [at for low, at, high in windows if low <= i <= at <= j <= high]
-            assert holding == [i + int(hashes[i:j + 1].argmin())]
+def test_common_lines_hide_no_passage(spark):
+    """Each document shares a passage with one other; all have the same line in the middle of it."""
+    draw = random.Random(14)
+    line, around = words(draw, 30), [(words(draw, 12), words(draw, 12)) for _ in range(20)]
+    docs = [(i, " ".join(words(draw, 100) + around[i % 20][0] + line + around[i % 20][1] + words(draw, 100))) for i in range(40)]
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(i + 20, i) for i in range(20)}
+
+
+def test_index_entries_cover_each_run():
+    runs = np.array(random.Random(5).sample(range(1000), 60), np.uint64)
+    assert all(np.isin(runs[i:i + 9], index_entries(runs)).any() for i in range(52))
 
 
 def test_maximal_segments():
