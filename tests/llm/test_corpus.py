@@ -101,6 +101,17 @@ def test_common_lines_hide_no_passage(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(i + 20, i) for i in range(20)}
 
 
+def test_edited_passages_are_found(spark):
+    """Passages of 50 words with one of them replaced in the copy have a similarity of 0.80."""
+    draw, docs = random.Random(15), []
+    for i in range(100):
+        passage = words(draw, 50)
+        copy = [word if k != 25 else "edited" for k, word in enumerate(passage)]
+        docs += [(2 * i + k, " ".join(words(draw, 100) + text + words(draw, 100))) for k, text in enumerate((passage, copy))]
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, r.first_word, r.last_word) for r in found} == {(2 * i + 1, 2 * i, 100, 149) for i in range(100)}
+
+
 def test_index_entries_cover_each_run():
     runs = np.array(random.Random(5).sample(range(1000), 60), np.uint64)
     assert all(np.isin(runs[i:i + 9], index_entries(runs)).any() for i in range(52))
