@@ -112,6 +112,15 @@ def test_edited_passages_are_found(spark):
     assert {(r.doc_id, r.other_id, r.first_word, r.last_word) for r in found} == {(2 * i + 1, 2 * i, 100, 149) for i in range(100)}
 
 
+def test_every_shared_passage_has_a_row(spark):
+    draw = random.Random(16)
+    first, second = words(draw, 60), words(draw, 80)
+    docs = [(1, first + words(draw, 70) + second), (2, second + words(draw, 50) + first + words(draw, 40) + second)]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(text)) for i, text in docs], "doc_id long, text string")).collect()
+    places = {(r.other_first_word, r.other_last_word, r.first_word, r.last_word) for r in found}
+    assert len(found) == 3 and places == {(0, 59, 130, 189), (130, 209, 0, 79), (130, 209, 230, 309)}
+
+
 def test_index_entries_cover_each_run():
     runs = np.array(random.Random(5).sample(range(1000), 60), np.uint64)
     assert all(np.isin(runs[i:i + 9], index_entries(runs)).any() for i in range(52))
