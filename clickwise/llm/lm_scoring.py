@@ -1,8 +1,9 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-Both are character 4-gram models with the same vocabulary, smoothing and tables.  A
-document's score is its mean loss per character under the target model less that under
-the background model: the lower, the more it is like the target.
+Both are character 4-gram models with the same vocabulary and smoothing.  Their counts are
+a table with a row for every gram and context of the corpus.  A document's score is its
+mean loss per character under the target model less that under the background model: the
+lower, the more it is like the target.
 """
 
 from __future__ import annotations
@@ -13,19 +14,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from clickwise.llm.counting import sliced, total_counts
 from clickwise.llm.shingles import mixed
-from clickwise.llm.tables import read_corpus_table, whole_text
+from clickwise.llm.tables import read_corpus_table, saved, whole_text
 
-#: Buckets of each table of counts.  All grams of the corpus count; those that share a bucket add up.
-BUCKETS = 1 << 19
 ORDER = 4
 STRETCH = 1 << 20
+#: Added to the counts of grams and of contexts.
+SMOOTHING = (0.01, 1.0)
+#: Documents that look up their grams together.
+TOGETHER = 256
 
 
-def gram_buckets(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of each character's gram and of the characters before it, in stretches of the text."""
+def grams_and_contexts(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """64-bit numbers of each character's gram and of the characters before it, in stretches of the text."""
     padded = "\n" * (ORDER - 1) + text
     for start in range(0, len(text), STRETCH):
         codes = np.frombuffer(padded[start:start + STRETCH + ORDER - 1].encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -33,62 +36,97 @@ def gram_buckets(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         before = np.zeros(n, np.uint64)
         for i in range(ORDER - 1):
             before = before << np.uint64(21) | codes[i:i + n]
-        grams = mixed(before) + codes[ORDER - 1:]
-        yield tuple((mixed(x) % np.uint64(BUCKETS)).astype(np.int64) for x in (grams, before))
+        before = mixed(before + np.uint64(1))
+        yield mixed(before + codes[ORDER - 1:]).view(np.int64), before.view(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2, BUCKETS), np.int64)  # background and target; grams and what comes before
-    for batch in batches:
-        for target, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for pair in gram_buckets(text.as_py()):
-                for table, buckets in zip(counts[int(target)], pair):
-                    np.add.at(table, buckets, 1)
-    if counts.any():
-        numbers, parts = zip(*sliced(counts.ravel()))
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
+def _distinct(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts' grams (0) and contexts (1), each once, with their counts."""
+    parts = [pair for text in texts for pair in grams_and_contexts(text)]
+    for kind, found in enumerate(zip(*parts)):
+        yield kind, *np.unique(np.concatenate(found), return_counts=True)
 
 
-def fit_models(docs: DataFrame, target: Column) -> np.ndarray:
-    """Losses by bucket: ``[model][gram or context]``, so that a character costs their difference.
-
-    Documents for which ``target`` is true train the target model, all others the
-    background model.  Counts are scaled to equal size before smoothing, so neither model
-    is smoother for having seen more.
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            for target in (False, True):
+                texts = [text.as_py() for good, text in zip(part.column(0).to_pylist(), part.column(1)) if good == target]
+                for kind, entries, counts in _distinct(texts):
+                    columns = [entries, np.full(len(entries), kind, np.int32), counts * (not target), counts * target]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "kind", "background", "target"])
+
+
+def fit_models(docs: DataFrame, target: Column) -> DataFrame:
+    """The logarithm of each gram's and context's smoothed count in both models.
+
+    Columns: ``entry``, ``kind`` (0 for grams, 1 for contexts), ``background`` and
+    ``target``.  Documents for which ``target`` is true train the target model, all others
+    the background model.  Counts are scaled to equal size before smoothing, so neither
+    model is smoother for having seen more.
     """
     texts = docs.select(F.coalesce(target, F.lit(False)), whole_text())
-    slices = texts.mapInArrow(_count, "slice int, counts binary")
-    counts = total_counts(slices, 4 * BUCKETS).reshape(2, 2, BUCKETS).astype(np.float64)
-    sizes = counts[:, 0].sum(axis=1)
-    counts *= (min(sizes) or 1) / np.maximum(sizes, 1)[:, None, None]
-    return np.log(counts + np.array([0.01, 1.0])[None, :, None]).astype(np.float32)
+    counted = texts.mapInArrow(_count, "entry long, kind int, background long, target long")
+    counts = saved(counted.groupBy("entry", "kind").agg(F.sum("background").alias("background"), F.sum("target").alias("target")), "gram_counts")
+    sizes = [size or 0 for size in counts.where("kind = 0").agg(F.sum("background"), F.sum("target")).first()]
+    smoothing = F.when(F.col("kind") == 0, SMOOTHING[0]).otherwise(SMOOTHING[1])
+    logs = [F.log(F.col(name) * ((min(sizes) or 1) / max(size, 1)) + smoothing).alias(name) for name, size in zip(("background", "target"), sizes)]
+    return counts.select("entry", "kind", *logs)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams and contexts of each group of documents, each once for the part of the group in a batch."""
+    for batch in batches:
+        groups = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
+        for start, end in zip(edges, edges[1:]):
+            for kind, entries, _ in _distinct([text.as_py() for text in batch.column(1)[start:end]]):
+                columns = [np.full(len(entries), groups[start]), entries, np.full(len(entries), kind, np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_group", "entry", "kind"])
 
 
-def with_losses(docs: DataFrame, models: np.ndarray, text: str = "text") -> DataFrame:
+def with_losses(docs: DataFrame, models: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``target_loss``, ``background_loss`` and their difference, ``score``.
 
     Losses are nats per character.  NULL and empty texts have no losses and score 0.
+    Documents look up their grams in groups, so a frequent gram is joined once for each
+    group and not for each document.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.arrow_udf("n_tokens long, background_loss double, target_loss double")
-    def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        logs = shared.value
-        for texts in batches:
-            rows = []
-            for text in texts:
-                n, total = 0, np.zeros(2)
-                for grams, before in gram_buckets(text.as_py()):
-                    n += len(grams)
-                    total += logs[:, 1, before].sum(axis=1, dtype=np.float64) - logs[:, 0, grams].sum(axis=1, dtype=np.float64)
-                rows.append((n, *(total / n if n else (None, None))))
-            n, background, target = zip(*rows) if rows else ((), (), ())
-            yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(background, pa.float64()), pa.array(target, pa.float64())],
-                ["n_tokens", "background_loss", "target_loss"],
-            )
-
-    scored = docs.withColumn("_losses", losses(whole_text(text))).select(*docs.columns, "_losses.*")
+    names = docs.columns
+    grouped = saved(docs.withColumn("_group", F.floor(F.monotonically_increasing_id() / TOGETHER)), "gram_groups")
+    wanted = grouped.select("_group", whole_text(text)).mapInArrow(_look_up, "_group long, entry long, kind int")
+    known = wanted.join(models, ["entry", "kind"]).select("_group", "entry", "kind", "background", "target")
+
+    def losses(rows: pa.Table, found: pa.Table) -> pa.Table:
+        entries, kinds = found.column("entry").to_numpy(), found.column("kind").to_numpy()
+        logs = np.stack([found.column(name).to_numpy() for name in ("background", "target")])
+        tables = []
+        for kind, smoothing in enumerate(SMOOTHING):
+            chosen = np.flatnonzero(kinds == kind)
+            chosen = chosen[np.argsort(entries[chosen])]
+            # The last place stands for what neither model has seen.
+            tables.append((entries[chosen], np.append(logs[:, chosen], np.full((2, 1), np.log(smoothing)), axis=1)))
+
+        def total(kind: int, wanted: np.ndarray) -> np.ndarray:
+            keys, values = tables[kind]
+            at = np.searchsorted(keys, wanted)
+            if len(keys):
+                at[keys[np.minimum(at, len(keys) - 1)] != wanted] = len(keys)
+            return values[:, at].sum(axis=1)
+
+        results = []
+        for value in rows.column(text):
+            n, sums = 0, np.zeros(2)
+            for grams, before in grams_and_contexts(value.as_py() or ""):
+                n += len(grams)
+                sums += total(1, before) - total(0, grams)
+            results.append((n, *(sums / n if n else (None, None))))
+        columns = [pa.array(c, t) for c, t in zip(zip(*results), (pa.int64(), pa.float64(), pa.float64()))]
+        return pa.Table.from_arrays([*rows.select(names).columns, *columns], [*names, "n_tokens", "background_loss", "target_loss"])
+
+    added = [StructField("n_tokens", LongType()), StructField("background_loss", DoubleType()), StructField("target_loss", DoubleType())]
+    scored = grouped.groupBy("_group").cogroup(known.groupBy("_group")).applyInArrow(losses, StructType([*docs.schema.fields, *added]))
     return scored.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
 
 

@@ -156,6 +156,14 @@ def test_language_models_tell_domains_apart(spark, odd_docs, no_docs):
     assert with_losses(odd_docs, fit_models(no_docs, F.lit(True))).where("score is not null").count() == 10
 
 
+def test_language_models_keep_unseen_grams_apart(spark):
+    """A gram that no model has seen costs the same however many others there are."""
+    draw = random.Random(17)
+    docs = spark.createDataFrame([(i, "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(5000))) for i in range(200)], "doc_id long, text string")
+    scored = with_losses(docs.where("doc_id >= 190"), fit_models(docs.where("doc_id < 190"), F.col("doc_id") % 2 == 1)).collect()
+    assert len(scored) == 10 and all(abs(loss + np.log(0.01)) < 0.01 for r in scored for loss in (r.target_loss, r.background_loss))
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     base = draw.normal(size=(20, 8))
