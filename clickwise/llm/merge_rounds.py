@@ -273,9 +273,14 @@ def _rounds(vocabulary: bytes) -> MergeRounds:
     return MergeRounds(vocabulary)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def _lists(arrays: Iterable[np.ndarray]) -> pa.Array:
+    arrays = [a.astype(np.int32) for a in arrays]
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).astype(np.int32) if arrays else [], pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays) if arrays else [], pa.int32()))
+
+
+def _texts(rounds: MergeRounds, ids: pa.Array) -> pa.Array:
+    return pa.array((rounds.decode(a.values.to_numpy()) if a.is_valid else "" for a in ids), pa.string())
 
 
 def _vocabulary(spark: SparkSession, path: str):
@@ -303,7 +308,7 @@ def with_merged_ids(docs: DataFrame, vocabulary_path: str, text: str = "text", i
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rounds = _rounds(vocabulary.value)
         for texts in batches:
-            yield _lists(list(rounds.encode(text.as_py() for text in texts)))
+            yield _lists(rounds.encode(text.as_py() for text in texts))
 
     return _added(docs, **{into: encode(whole_text(text))})
 
@@ -316,16 +321,31 @@ def with_text_of_ids(docs: DataFrame, vocabulary_path: str, ids: str = "token_id
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rounds = _rounds(vocabulary.value)
         for arrays in batches:
-            yield pa.array((rounds.decode(a.values.to_numpy()) if a.is_valid else "" for a in arrays), pa.string())
+            yield _texts(rounds, arrays)
 
     return _added(docs, **{into: decode(F.col(ids))})
 
 
+def with_merge_round_trip(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, the text that those ids stand for, in one pass by one set of workers."""
+    vocabulary = _vocabulary(docs.sparkSession, vocabulary_path)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rounds = _rounds(vocabulary.value)
+        for texts in batches:
+            ids = _lists(rounds.encode(text.as_py() for text in texts))
+            yield pa.StructArray.from_arrays([ids, _texts(rounds, ids)], ["token_ids", "decoded"])
+
+    trip = _added(docs, _round_trip=both(whole_text(text)))
+    return _added(trip, token_ids=F.col("_round_trip.token_ids"), decoded=F.col("_round_trip.decoded")).drop("_round_trip")
+
+
 def document_merge_digests(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Per document: number of tokens, and SHA-256 of its ids (decimal, commas between) and of the decoded text."""
     path = vocabulary_path or tokenizer_file("byte_bpe_50k.json")
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return with_text_of_ids(with_merged_ids(docs, path), path).select(
+    return with_merge_round_trip(docs, path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

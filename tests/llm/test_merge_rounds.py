@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from clickwise.llm import merge_rounds
-from clickwise.llm.merge_rounds import MergeRounds, with_merged_ids, with_text_of_ids
+from clickwise.llm.merge_rounds import MergeRounds, with_merge_round_trip, with_merged_ids, with_text_of_ids
 
 JSON = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 
@@ -61,6 +61,7 @@ def test_ids_that_split_a_character_decode_like_the_library(rounds, theirs):
 def test_odd_rows(odd_docs, no_docs):
     rows = with_text_of_ids(with_merged_ids(odd_docs, JSON), JSON).collect()
     assert len(rows) == 10 and all(row.decoded == (row.text or "") for row in rows)
+    assert sorted(map(str, with_merge_round_trip(odd_docs, JSON).collect())) == sorted(map(str, rows))
     assert with_merged_ids(no_docs, JSON).count() == 0
     with pytest.raises(ValueError, match="source"):
         with_merged_ids(odd_docs, JSON, into="source")
