@@ -131,12 +131,12 @@ def load_model(path: str) -> PipelineModel:
 
 
 def fit_linear_regression(df: DataFrame, max_iter: int = 20, reg: float = 0.5, l1_ratio: float = 0.75,
-                    array_col: str = "features", label: str = "label", standardize: bool = False):
+                    array_col: str = "features", label: str = "label", standardize: bool = True):
     """Elastic-net linear regression of ``label`` on an ``array<double>`` column, with intercept.
 
-    The objective is ``1/(2n) |y - Xw|^2 + reg * (l1_ratio |w|_1 + (1 - l1_ratio)/2 |w|^2)`` with
-    the penalty on coefficients in the units of the given features; ``standardize=True`` instead
-    penalises coefficients of standardized features (Spark's default).
+    The objective is ``1/(2n) |y - Xw|^2 + reg * (l1_ratio |w|_1 + (1 - l1_ratio)/2 |w|^2)``.  The
+    penalty weighs coefficients of standardized features and label, so it doesn't depend on the
+    features' units; with ``standardize=False`` it weighs those of the features as given.
     """
     vectors = df.select(array_to_vector(array_col).alias("features"), F.col(label).alias("label"))
     lr = LinearRegression(maxIter=max_iter, regParam=reg, elasticNetParam=l1_ratio, fitIntercept=True,

@@ -93,19 +93,30 @@ def test_recommended_linear_against_baseline(spark):
     assert row.holdout_rmse <= 1.01 * row.baseline_rmse
 
 
+def elastic_net_by_coordinate(x, y, reg, l1_ratio):
+    """Coefficients that minimise the penalised error, one at a time until none moves; the penalty is on standardized data."""
+    scale, spread = x.std(0, ddof=1), y.std(ddof=1)
+    z, t, n = (x - x.mean(0)) / scale, (y - y.mean()) / spread, len(y)
+    w = np.zeros(x.shape[1])
+    for _ in range(1000):
+        before = w.copy()
+        for j in range(len(w)):
+            pull = z[:, j] @ (t - z @ w + z[:, j] * w[j]) / n
+            w[j] = np.sign(pull) * max(abs(pull) - reg / spread * l1_ratio, 0) / (z[:, j] @ z[:, j] / n + reg / spread * (1 - l1_ratio))
+        if np.abs(w - before).max() < 1e-10:
+            break
+    return w * spread / scale
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "sf0.1", "odd"])
-def test_regression_exercise_close_to_least_squares(spark, data_set):
+def test_regression_exercise_minimises_the_penalised_error(spark, data_set):
     row = M.regression_exercise_job(spark, data_dir(data_set)).first()
     pdf = read_table(spark, data_dir(data_set), "regression_samples").where("label IS NOT NULL").toPandas()
-    x = np.hstack([np.vstack(pdf.features.values), np.ones((len(pdf), 1))])
-    y = pdf.label.values
-    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-    resid = y - x @ beta
-    ols_rmse = float(np.sqrt(np.mean(resid ** 2)))
-    ols_r2 = float(1 - np.sum(resid ** 2) / np.sum((y - y.mean()) ** 2))
+    x, y = np.vstack(pdf.features.values), pdf.label.values
+    resid = y - y.mean() - (x - x.mean(0)) @ elastic_net_by_coordinate(x, y, 0.5, 0.75)
     assert row.train_rows == len(pdf)
-    assert row.r2 >= 0.9 * ols_r2
-    assert row.rmse <= 1.1 * ols_rmse
+    assert row.rmse == pytest.approx(np.sqrt(np.mean(resid ** 2)), rel=0.01)
+    assert row.r2 == pytest.approx(1 - np.sum(resid ** 2) / np.sum((y - y.mean()) ** 2), rel=0.01)
 
 
 def brute_silhouette(points, labels):
