@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions.events import revenue
+from clickwise.functions.events import CPC, CPM, is_click, is_view, revenue
 from clickwise.functions.numeric import round_half_away
 
 
@@ -93,3 +93,47 @@ SELECT date, platform, CAST({_REVENUE_SQL_EXPR} AS DOUBLE) AS proceed
 FROM ad_events
 GROUP BY date, platform
 """
+
+
+def advertiser_invoices(ads: DataFrame) -> DataFrame:
+    """What every advertiser owes by month: a line for each campaign, pricing model and price.
+
+    CPC clicks cost their price and CPM views a thousandth of it; other rows are free.  Prices
+    are the decimal numbers that the stored doubles print as, in kopecks, and all amounts are
+    exact decimals.  Only the invoice total is rounded, once, half away from zero.
+    """
+    billed = (is_click() & (F.col("ad_cost_type") == F.lit(CPC))) | (is_view() & (F.col("ad_cost_type") == F.lit(CPM)))
+    lines = (
+        ads.where(billed)
+        .groupBy(
+            "client_union_id",
+            F.trunc("date", "month").alias("month"),
+            "campaign_union_id",
+            "ad_cost_type",
+            F.col("ad_cost").cast("decimal(12,2)").alias("price"),
+        )
+        .agg(F.count(F.lit(1)).alias("billed_events"))
+    )
+    per_event = F.when(F.col("ad_cost_type") == F.lit(CPC), F.lit(1)).otherwise(F.lit("0.001").cast("decimal(4,3)")).cast("decimal(4,3)")
+    amount = F.col("price") * F.col("billed_events").cast("decimal(15,0)") * per_event
+    invoice = Window.partitionBy("client_union_id", "month")
+    return lines.withColumn("amount", amount.cast("decimal(28,5)")).withColumn(
+        "invoice_total", F.round(F.sum("amount").over(invoice), 2).cast("decimal(28,2)")
+    )
+
+
+ADVERTISER_INVOICES_SQL = """
+WITH lines AS (
+  SELECT client_union_id, CAST(date_trunc('month', date) AS DATE) AS month, campaign_union_id, ad_cost_type,
+         CAST(CAST(ad_cost AS VARCHAR) AS DECIMAL(12,2)) AS price, count(*) AS billed_events
+  FROM ad_events
+  WHERE (event = 'click' AND ad_cost_type = 'CPC') OR (event = 'view' AND ad_cost_type = 'CPM')
+  GROUP BY ALL),
+amounts AS (
+  SELECT *, CAST(CAST(price * 1000 AS DECIMAL(18,0)) * billed_events * CASE WHEN ad_cost_type = 'CPC' THEN 100 ELSE 0.1 END AS DECIMAL(38,1)) AS units
+  FROM lines)
+SELECT client_union_id, month, campaign_union_id, ad_cost_type, price, billed_events,
+       CAST(units AS DOUBLE) / 100000 AS amount,
+       CAST(round(sum(units) OVER (PARTITION BY client_union_id, month) / 1000) AS DOUBLE) / 100 AS invoice_total
+FROM amounts
+"""

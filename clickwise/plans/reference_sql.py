@@ -9,8 +9,10 @@ from clickwise.operators import ads as A
 from clickwise.operators import anomalies as N
 from clickwise.operators import approx as X
 from clickwise.operators import features as FE
+from clickwise.operators import pricing as P
 from clickwise.operators import quality as Q
 from clickwise.operators import revenue as R
+from clickwise.operators import shifts as H
 from clickwise.operators import trip_stats as S
 from clickwise.operators import trips as T
 
@@ -73,4 +75,7 @@ REFERENCE_SQL = {
     "trips_by_car_model": T.TRIPS_BY_CAR_MODEL_SQL,
     "make_trip_stats": T.MAKE_TRIP_STATS_SQL,
     "trip_speed_outliers": Q.TRIP_SPEED_OUTLIERS_SQL,
+    "advertiser_invoices": R.ADVERTISER_INVOICES_SQL,
+    "ad_price_history": P.AD_PRICE_HISTORY_SQL,
+    "taxi_shifts": H.TAXI_SHIFTS_SQL,
 }

@@ -8,8 +8,10 @@ from clickwise.operators import ads as A
 from clickwise.operators import anomalies as N
 from clickwise.operators import approx as X
 from clickwise.operators import features as FE
+from clickwise.operators import pricing as P
 from clickwise.operators import quality as Q
 from clickwise.operators import revenue as R
+from clickwise.operators import shifts as H
 from clickwise.operators import trip_stats as S
 from clickwise.operators import trips as T
 from clickwise.sources.tables import read_table
@@ -343,3 +345,19 @@ def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def make_trip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per make over (trip, registry row) pairs: trips, distinct taxis, summed miles and totals."""
     return T.make_trip_stats(_trips(spark, tables_dir), _cars(spark, tables_dir))
+
+
+# billing, prices and shifts
+def advertiser_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertiser and month: charge lines by campaign, pricing model and price, and the invoice total."""
+    return R.advertiser_invoices(_ads(spark, tables_dir))
+
+
+def ad_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad: its periods of unchanged pricing model and price, with views, clicks and CTR."""
+    return P.ad_price_history(_ads(spark, tables_dir))
+
+
+def taxi_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi: working shifts (at least 4 hours of rest between them) with trips and earnings per hour."""
+    return H.taxi_shifts(_trips(spark, tables_dir))
