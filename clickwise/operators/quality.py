@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.timecols import local_date
 from clickwise.operators.ads import LOCAL_DAY_SQL
-from clickwise.sources.schemas import AD_EVENTS_COLUMNS_SQL
+from clickwise.sources.schemas import AD_EVENTS_COLUMNS_SQL, TAXI_TRIPS_COLUMNS_SQL
 
 # The validation rules of the ad log, in the order they are tried; a bad row is
 # quarantined under the name of the first rule it breaks.
@@ -64,15 +64,8 @@ TRIP_CHECKS = [
 ]
 
 
-def trip_quality_report(trips: DataFrame) -> DataFrame:
-    """One row per check with the number of failing rows (repeats count each time).
-
-    Rows are first grouped on all columns: identical rows fail the same checks,
-    so every count is a sum over the groups, and ``repeated_rows`` is the sum of
-    (copies - 1).  One shuffle, pre-aggregated map-side, serves all checks.
-    """
-    cols = trips.columns
-    grouped = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+def trip_check_conditions() -> dict[str, Column]:
+    """For each check that looks at one row, when a trip fails it; NULL is no failure."""
     start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
     elapsed = (F.unix_micros(end) - F.unix_micros(start)).cast("double") / F.lit(1e6)
     conditions = {
@@ -85,10 +78,19 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
         "duration_mismatch": F.abs(elapsed - F.col("trip_seconds")) > 900,
         "total_below_parts": F.col("trip_total") < F.col("fare") + F.col("tips") - F.lit(0.005),
     }
-    sums = [
-        F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_copies"))), F.lit(0)).alias(name)
-        for name, cond in conditions.items()
-    ]
+    return {name: F.coalesce(failed, F.lit(False)) for name, failed in conditions.items()}
+
+
+def trip_quality_report(trips: DataFrame) -> DataFrame:
+    """One row per check with the number of failing rows (repeats count each time).
+
+    Rows are first grouped on all columns: identical rows fail the same checks,
+    so every count is a sum over the groups, and ``repeated_rows`` is the sum of
+    (copies - 1).  One shuffle, pre-aggregated map-side, serves all checks.
+    """
+    cols = trips.columns
+    grouped = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    sums = [F.coalesce(F.sum(F.when(failed, F.col("_copies"))), F.lit(0)).alias(name) for name, failed in trip_check_conditions().items()]
     sums.append(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"))
     wide = grouped.agg(*sums)
     rows = F.array(*[
@@ -152,3 +154,50 @@ SELECT taxi_id, count(*) AS trip_count, CAST(count_if(bad) AS BIGINT) AS implaus
 FROM t GROUP BY taxi_id
 HAVING count_if(bad) > 0
 """
+
+
+# What keeps a trip out of the clean table, in the order it is tried.
+TRIP_RULES = ["null_taxi_id", "end_before_start", "duration_mismatch", "total_below_parts"]
+
+
+def validated_trips(trips: DataFrame) -> DataFrame:
+    """Distinct trips with ``reject_reason``, the first rule a trip breaks; NULL for a good one."""
+    failed = trip_check_conditions()
+    reason = F.coalesce(*[F.when(failed[rule], F.lit(rule)) for rule in TRIP_RULES])
+    return trips.dropDuplicates().withColumn("reject_reason", reason)
+
+
+def registered_models(cars: DataFrame) -> DataFrame:
+    """One row per taxi of the registry, however many rows it has there.
+
+    Models are compared in upper case, without white space around them and with single
+    spaces inside.  ``car_count`` is the number of different models; only if that is one are
+    ``car_model`` and ``make``, its first word, known.
+    """
+    plain = F.trim(F.regexp_replace(F.upper("car_model"), r"\s+", " "))
+    models = cars.groupBy("taxi_id", F.when(plain != "", plain).alias("car_model")).agg(F.lit(1).alias("_known"))
+    taxis = models.groupBy("taxi_id").agg(F.count("car_model").alias("car_count"), F.max("car_model").alias("car_model"))
+    only = F.when(F.col("car_count") == 1, F.col("car_model"))
+    return taxis.select("taxi_id", only.alias("car_model"), F.substring_index(only, " ", 1).alias("make"), "car_count")
+
+
+def with_cars(trips: DataFrame, cars: DataFrame) -> DataFrame:
+    """Trips with their taxi's car.  The registry is settled to one row per taxi first, so it adds and removes no trip."""
+    return trips.join(registered_models(cars), "taxi_id", "left").select(
+        *trips.columns, "car_model", "make", F.coalesce("car_count", F.lit(0)).alias("car_count")
+    )
+
+
+CLEAN_TAXI_TRIPS_SQL = f"""
+WITH models AS (
+  SELECT DISTINCT taxi_id, nullif(trim(regexp_replace(upper(car_model), '\\s+', ' ', 'g')), '') AS car_model FROM taxi_cars),
+taxis AS (
+  SELECT taxi_id, count(car_model) AS car_count, CASE WHEN count(car_model) = 1 THEN max(car_model) END AS car_model FROM models GROUP BY taxi_id),
+good AS (
+  SELECT DISTINCT * FROM taxi_trips
+  WHERE taxi_id IS NOT NULL AND NOT coalesce(trip_end_timestamp < trip_start_timestamp, false)
+    AND NOT coalesce(abs((epoch_us(trip_end_timestamp) - epoch_us(trip_start_timestamp)) / 1e6 - trip_seconds) > 900, false)
+    AND NOT coalesce(trip_total < fare + tips - 0.005, false))
+SELECT {TAXI_TRIPS_COLUMNS_SQL}, car_model, split_part(car_model, ' ', 1) AS make, coalesce(car_count, 0) AS car_count
+FROM good LEFT JOIN taxis USING (taxi_id)
+"""

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.functions.timecols import local_date
+from clickwise.operators.drift import feature_drift
 from clickwise.operators.features import FEATURE_COLUMNS, TRAINING_SET_PARTS, ad_features, tag_training_parts
-from clickwise.operators.quality import trip_quality_report, validated_ad_events
+from clickwise.operators.quality import trip_quality_report, validated_ad_events, validated_trips, with_cars
 from clickwise.session import fresh_dir
 from clickwise.sources.files import csv_round_trip, read_or_empty, remove_own, replace_partitions, write_parquet
-from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS, TAXI_TRIPS_COLUMNS_SQL
+from clickwise.sources.schemas import AD_EVENTS, TAXI_CARS, TAXI_TRIPS, TAXI_TRIPS_COLUMNS_SQL
 from clickwise.sources.tables import read_declared, read_table, table_path
 
 # ---------------------------------------------------------------- training sets
@@ -65,12 +67,12 @@ def build_ctr_training_sets_job(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------ clean event table
 
 
-def _replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+def _replace_days(rows: DataFrame, days: DataFrame, path: str, spread_by: str = "time") -> None:
     """Replace the given days of a table partitioned by ``date``, also those that ``rows`` has nothing for."""
     spark = rows.sparkSession
     before = read_or_empty(spark, path, rows.schema).select("date").distinct()
     emptied = before.intersect(days).subtract(rows.select("date")).collect()
-    replace_partitions(rows, path, "date", ["time"])
+    replace_partitions(rows, path, "date", [spread_by])
     nothing = spark.createDataFrame([], rows.drop("date").schema)
     for (day,) in emptied:
         write_parquet(nothing, f"{path.rstrip('/')}/date={day or '__HIVE_DEFAULT_PARTITION__'}")
@@ -101,6 +103,45 @@ def clean_ad_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ad_events(spark, table_path(tables_dir, "ad_events"), f"{base}/clean", f"{base}/quarantine")
 
 
+# ------------------------------------------------------------- clean trip table
+
+
+def clean_taxi_trips(spark: SparkSession, trips_path: str, cars_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Validate the trip table, quarantine bad trips with a reason, write the clean table with each taxi's car.
+
+    Exact repeats are written once, so every distinct trip is in one of the two outputs.
+    Both are partitioned by ``date``, the UTC+03:00 date of the trip's start.  Every date of
+    this input is replaced in both, and no other.  Returns the clean table read back.
+    """
+    trips = read_declared(spark, trips_path, TAXI_TRIPS, "taxi_trips")
+    cars = read_declared(spark, cars_path, TAXI_CARS, "taxi_cars")
+    staging = fresh_dir(spark, "validated_taxi_trips")
+    write_parquet(with_cars(validated_trips(trips), cars).withColumn("date", local_date("trip_start_timestamp")), staging)
+    validated = spark.read.parquet(staging)
+    days = validated.select("date").distinct()
+    good = validated.where("reject_reason is null").drop("reject_reason")
+    bad = validated.where("reject_reason is not null").select(*TAXI_TRIPS.fieldNames(), "reject_reason", "date")
+    _replace_days(bad, days, quarantine_path, "trip_start_timestamp")
+    _replace_days(good, days, clean_path, "trip_start_timestamp")
+    remove_own(spark, staging)
+    return spark.read.schema(good.schema).parquet(clean_path).drop("date")
+
+
+def clean_taxi_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated trips with their cars, written by date (bad trips quarantined), read back."""
+    base = fresh_dir(spark, "clean_taxi_trips")
+    paths = [table_path(tables_dir, name) for name in ("taxi_trips", "taxi_cars")]
+    return clean_taxi_trips(spark, *paths, f"{base}/clean", f"{base}/quarantine")
+
+
+# ---------------------------------------------------------------- feature drift
+
+
+def ctr_feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the ad log's features have moved from the training table's, feature by feature."""
+    return feature_drift(read_table(spark, tables_dir, "ctr_train"), ad_features(read_table(spark, tables_dir, "ad_events")))
+
+
 # ------------------------------------------------------------------ trip export
 
 

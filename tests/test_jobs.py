@@ -1,5 +1,6 @@
 """Write-and-read-back jobs: clean table, training sets, CSV export, schema checks."""
 
+import datetime
 import os
 import tempfile
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators.features import FEATURE_COLUMNS
+from clickwise.operators.quality import CLEAN_TAXI_TRIPS_SQL
 from clickwise.plans import jobs
 from clickwise.sources.files import read_or_empty
-from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS
+from clickwise.sources.schemas import AD_EVENTS, TAXI_CARS, TAXI_TRIPS
 from clickwise.sources.tables import SchemaMismatch, read_declared
-from tests.compare import assert_same_rows, data_dir, spark_rows
+from tests.compare import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 
 def scratch():
@@ -124,3 +126,46 @@ def test_catalog_table_source(spark):
     spark.table("ads_data").drop("event").createOrReplaceTempView("ads_broken")
     with pytest.raises(SchemaMismatch, match="missing column event"):
         read_catalog_table(spark, "ads_broken", "ad_events")
+
+
+#: Made-up registry: one taxi per way of naming its car.
+CARS = [
+    (1, "Ford  Focus"), (1, " FORD\tfocus\n"), (2, "Kia Rio"), (2, "Kia Ceed"), (3, None), (3, "  "), (4, "Citroën C4"), (4, None), (9, "Unused"),
+]
+
+
+def test_clean_trips_by_hand(spark, tmp_path):
+    """Each made-up trip breaks the rule it is named for, some also a later one."""
+    def trip(taxi, start=0, end=15, seconds=900, total=10.0, payment="Cash"):
+        base = datetime.datetime(2026, 2, 1, 21, tzinfo=datetime.timezone.utc)
+        return (taxi, base + datetime.timedelta(minutes=start), base + datetime.timedelta(minutes=end), seconds, None, 8.0, 2.0, total, payment)
+
+    rows = [
+        trip(1), trip(1), trip(2), trip(3, seconds=None), trip(4, total=None), trip(5, payment=None),
+        trip(None, total=1.0), trip(1, end=-15, seconds=900), trip(1, seconds=5000, total=1.0), trip(1, total=9.0),
+    ]
+    trips, cars, *out = (str(tmp_path / name) for name in ("trips", "cars", "clean", "quarantine"))
+    spark.createDataFrame(rows, TAXI_TRIPS).write.parquet(trips)
+    spark.createDataFrame(CARS, TAXI_CARS).write.parquet(cars)
+    for _ in range(2):
+        clean = jobs.clean_taxi_trips(spark, trips, cars, *out)
+        assert clean.columns == [*TAXI_TRIPS.fieldNames(), "car_model", "make", "car_count"]
+        assert {r.taxi_id: (r.car_model, r.make, r.car_count) for r in clean.collect()} == {
+            1: ("FORD FOCUS", "FORD", 1), 2: (None, None, 2), 3: (None, None, 0), 4: ("CITROËN C4", "CITROËN", 1), 5: (None, None, 0)
+        }
+        assert clean.count() == 5
+        bad = [(r.taxi_id, r.reject_reason, str(r.date)) for r in spark.read.parquet(out[1]).collect()]
+        assert sorted(bad, key=str) == [
+            (1, "duration_mismatch", "2026-02-02"), (1, "end_before_start", "2026-02-02"), (1, "total_below_parts", "2026-02-02"),
+            (None, "null_taxi_id", "2026-02-02"),
+        ]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_clean_trips_hold_every_distinct_trip_once(spark, tmp_path, data_set):
+    paths = [os.path.join(data_dir(data_set), f"{name}.parquet") for name in ("taxi_trips", "taxi_cars")]
+    clean = jobs.clean_taxi_trips(spark, *paths, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert_same_rows(spark_rows(clean), duck_rows(duck(data_dir(data_set)), CLEAN_TAXI_TRIPS_SQL))
+    both = clean.select(*TAXI_TRIPS.fieldNames()).union(spark.read.parquet(str(tmp_path / "quarantine")).select(*TAXI_TRIPS.fieldNames()))
+    distinct = spark.read.parquet(paths[0]).distinct()
+    assert both.count() == distinct.count() and both.exceptAll(distinct).count() == 0
