@@ -32,7 +32,7 @@ def _run(spark: SparkSession, tables_dir: str, table: str, start, name: str):
 def stream_daily_event_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily events, views, clicks and distinct ads and campaigns, maintained from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_daily_event_stats, "stream_daily_event_stats")
-    return S.read_target(spark, target, S.DAILY_EVENT_STATS)
+    return S.read_daily_event_stats(spark, target)
 
 
 def stream_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ad_day_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-(ad, day) counts and CTR upserted from the ad-log stream."""
     target = _run(spark, tables_dir, "ad_events", S.start_ad_day_counts, "stream_ad_day_counts")
-    return S.read_target(spark, target, S.AD_DAY_COUNTS)
+    return S.read_ad_day_counts(spark, target)
 
 
 def stream_first_event_is_click_job(spark: SparkSession, tables_dir: str) -> DataFrame:

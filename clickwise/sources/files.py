@@ -115,6 +115,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(place)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    store, place = _located(spark, path)
+    return [entry.getPath().getName() for entry in store.listStatus(place)] if store.exists(place) else []
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     store, place = _located(spark, path)

@@ -8,6 +8,8 @@ the matching ``read_*`` function.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwise.functions.events import click_count, ctr, is_click, is_view, revenue, view_count
 from clickwise.sources.files import read_or_empty
 from clickwise.sources.schemas import AD_EVENTS, TAXI_TRIPS
-from clickwise.streaming.sinks import PartitionUpsert, file_stream
+from clickwise.streaming.sinks import ChangeLog, PartitionUpsert, file_stream, newest
 
 DAILY_EVENT_STATS = T.StructType([
     T.StructField("date", T.DateType()),
@@ -42,7 +44,6 @@ FIRST_CLICK_ADS = T.StructType([
     T.StructField("ad_id", T.LongType()),
     T.StructField("first_click", T.TimestampType()),
     T.StructField("first_view", T.TimestampType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
 
 TRIP_HOURLY = T.StructType([
@@ -52,16 +53,7 @@ TRIP_HOURLY = T.StructType([
     T.StructField("window_day", T.DateType()),
 ])
 
-# Number of hash buckets the ad-keyed membership table is partitioned into; a
-# micro-batch rewrites only the buckets holding ads it changed.
-AD_BUCKETS = 64
-
-# Ways a (day, key) pair is spread before its exact de-duplication, so a pair
-# holding a large share of a micro-batch is split over this many tasks first.
-PAIR_SALTS = 16
-
-
-def _start(df: DataFrame, sink: PartitionUpsert, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -73,22 +65,35 @@ def ad_event_stream(spark: SparkSession, source: str, file_glob: str | None = No
     return file_stream(spark, source, AD_EVENTS, file_glob, max_files_per_trigger)
 
 
-def first_sightings(events: DataFrame, keys: dict[str, str], salts: int = PAIR_SALTS) -> DataFrame:
-    """One row (date, kind, key) per pair, emitted in the micro-batch where the pair first appears.
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    """Per day the latest event counts, and the sum of the new ads and campaigns of all batches."""
+    counts = ["all_event_count", "view_event_count", "click_event_count"]
+    return rows.groupBy("date").agg(
+        *[F.max(c).alias(c) for c in counts],  # they only grow
+        *[F.sum(c).alias(c) for c in ("unique_ad_count", "unique_campaign_count")],
+    )
+
+
+def _daily_stats_log(target: str) -> ChangeLog:
+    return ChangeLog(target, DAILY_EVENT_STATS, _daily_totals)
+
+
+def sightings(events: DataFrame) -> DataFrame:
+    """Running counts per day (``kind`` is ``day``), and every ad and campaign seen on it.
 
-    ``keys`` maps a kind name to the column whose distinct values per date are
-    wanted; all kinds share one two-level de-duplication.  Rows first drop
-    repeats of (kind, date, key, random salt), which spreads a pair holding
-    much of a batch over ``salts`` tasks, then of (kind, date, key), which sees
-    at most ``salts`` rows per pair and batch.  The second level alone decides
-    what is new, so a replayed batch (with new salts) emits the same pairs.
+    Each is one group, and so one entry of the stream's state, and a batch's rows are
+    combined before they are shuffled.  All rows of a batch carry its start time, which a
+    replay repeats.  So a group is new in the batch where ``first_batch`` is ``last_batch``.
     """
-    pairs = None
-    for kind, column in keys.items():
-        part = events.select("date", F.lit(kind).alias("kind"), F.col(column).alias("key"))
-        pairs = part if pairs is None else pairs.unionByName(part)
-    salted = pairs.withColumn("salt", (F.rand() * F.lit(salts)).cast("int"))
-    return salted.dropDuplicates(["kind", "date", "key", "salt"]).dropDuplicates(["kind", "date", "key"])
+    kinds = F.array(
+        F.struct(F.lit("day").alias("kind"), F.lit(None).cast("long").alias("key")),
+        F.struct(F.lit("ad").alias("kind"), F.col("ad_id").alias("key")),
+        F.struct(F.lit("campaign").alias("kind"), F.col("campaign_union_id").alias("key")),
+    )
+    return events.select("date", "event", F.current_timestamp().alias("batch"), F.inline(kinds)).groupBy("date", "kind", "key").agg(
+        F.count(F.lit(1)).alias("events"), view_count("views"), click_count("clicks"),
+        F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"),
+    )
 
 
 def start_daily_event_stats(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -96,26 +101,28 @@ def start_daily_event_stats(spark: SparkSession, source: str, target: str, check
                             available_now: bool = True) -> StreamingQuery:
     """Per-day events, views, clicks and exact distinct ads and campaigns.
 
-    Distinct counts come from streaming de-duplication of (day, ad) and
-    (day, campaign) pairs: each first sighting contributes one to its day.
-    The state is hash-partitioned by pair, so a hot day is spread over all
-    state partitions; see ``first_sightings`` for hot pairs.
+    A batch writes one row for each day it holds: the day's counts so far, and how many ads
+    and campaigns were seen on it for the first time.  ``read_daily_event_stats`` adds them up.
     """
+    log = _daily_stats_log(target)
+
+    def daily(batch: DataFrame, batch_id: int) -> None:
+        kind, new = F.col("kind"), F.col("first_batch") == F.col("last_batch")
+        log(batch.groupBy("date").agg(
+            *[F.max(F.when(kind == "day", F.col(c))).alias(name) for c, name in
+              (("events", "all_event_count"), ("views", "view_event_count"), ("clicks", "click_event_count"))],
+            # A missing id is no ad.
+            F.count_if(new & (kind == "ad") & F.col("key").isNotNull()).alias("unique_ad_count"),
+            F.count_if(new & (kind == "campaign") & F.col("key").isNotNull()).alias("unique_campaign_count"),
+        ), batch_id)
+
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
-    rows = events.select("date", F.lit("row").alias("kind"), "event")
-    firsts = first_sightings(events, {"ad": "ad_id", "campaign": "campaign_union_id"}).select(
-        "date", "kind", F.lit(None).cast("string").alias("event")
-    )
-    kind = F.col("kind")
-    daily = rows.unionByName(firsts).groupBy("date").agg(
-        F.count_if(kind == "row").alias("all_event_count"),
-        F.count_if((kind == "row") & is_view()).alias("view_event_count"),
-        F.count_if((kind == "row") & is_click()).alias("click_event_count"),
-        F.count_if(kind == "ad").alias("unique_ad_count"),
-        F.count_if(kind == "campaign").alias("unique_campaign_count"),
-    )
-    sink = PartitionUpsert(target, DAILY_EVENT_STATS, ["date"], "date", f"{checkpoint}/_staging")
-    return _start(daily, sink, checkpoint, available_now)
+    return _start(sightings(events), daily, checkpoint, available_now)
+
+
+def read_daily_event_stats(spark: SparkSession, target: str) -> DataFrame:
+    """The current content of a ``start_daily_event_stats`` target."""
+    return _daily_stats_log(target).read(spark)
 
 
 def start_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -131,13 +138,21 @@ def start_daily_revenue(spark: SparkSession, source: str, target: str, checkpoin
 def start_ad_day_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Per (ad, day): events, views, clicks and CTR, upserted as rows change."""
+    """Per (ad, day): events, views, clicks and CTR; a batch writes only the pairs it changed."""
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
     counts = events.groupBy("ad_id", "date").agg(
         F.count(F.lit(1)).alias("event_count"), view_count("view_count"), click_count("click_count")
     ).withColumn("ctr", ctr("click_count", "view_count"))
-    sink = PartitionUpsert(target, AD_DAY_COUNTS, ["ad_id", "date"], "date", f"{checkpoint}/_staging")
-    return _start(counts, sink, checkpoint, available_now)
+    return _start(counts, _ad_day_log(target), checkpoint, available_now)
+
+
+def _ad_day_log(target: str) -> ChangeLog:
+    return ChangeLog(target, AD_DAY_COUNTS, lambda rows: newest(rows, ["ad_id", "date"]))
+
+
+def read_ad_day_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The current content of a ``start_ad_day_counts`` target."""
+    return _ad_day_log(target).read(spark)
 
 
 def start_first_event_is_click(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -145,16 +160,19 @@ def start_first_event_is_click(spark: SparkSession, source: str, target: str, ch
                                available_now: bool = True) -> StreamingQuery:
     """Ads whose earliest view-or-click is a click; a late earlier view removes an ad.
 
-    The target keeps every ad's earliest click and view, partitioned by a hash
-    bucket of the ad; ``read_first_event_is_click`` derives the members.
+    The target keeps every ad's earliest click and view, and a batch writes only the ads it
+    holds; ``read_first_event_is_click`` derives the members.
     """
     events = ad_event_stream(spark, source, file_glob, max_files_per_trigger)
     firsts = events.groupBy("ad_id").agg(
         F.min(F.when(is_click(), F.col("time"))).alias("first_click"),
         F.min(F.when(is_view(), F.col("time"))).alias("first_view"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("ad_id"), F.lit(AD_BUCKETS)).cast("int"))
-    sink = PartitionUpsert(target, FIRST_CLICK_ADS, ["ad_id"], "bucket", f"{checkpoint}/_staging")
-    return _start(firsts, sink, checkpoint, available_now)
+    )
+    return _start(firsts, _first_click_log(target), checkpoint, available_now)
+
+
+def _first_click_log(target: str) -> ChangeLog:
+    return ChangeLog(target, FIRST_CLICK_ADS, lambda rows: newest(rows, ["ad_id"]))
 
 
 def start_dedup_ad_events(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -199,7 +217,7 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType, drop: tu
 
 def read_first_event_is_click(spark: SparkSession, target: str) -> DataFrame:
     """Member ads of a ``start_first_event_is_click`` target."""
-    firsts = read_or_empty(spark, target, FIRST_CLICK_ADS)
+    firsts = _first_click_log(target).read(spark)
     member = F.col("first_click").isNotNull() & (
         F.col("first_view").isNull() | (F.col("first_click") < F.col("first_view"))
     )

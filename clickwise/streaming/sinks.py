@@ -1,8 +1,8 @@
-"""Upsert sink for streaming aggregates and helpers to run and read streams."""
+"""Sinks for streaming aggregates and helpers to run and read streams."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwise.sources.files import path_exists, read_or_empty, remove_own, replace_partitions, write_marker
+from clickwise.sources.files import names_in, path_exists, read_or_empty, remove_own, replace_partitions, write_marker
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -78,6 +78,65 @@ class PartitionUpsert:
             updates.unpersist()
 
 
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's rows, the one of the latest batch."""
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*[c for c in rows.columns if c != "batch"])
+
+
+class ChangeLog:
+    """``foreachBatch`` sink: every batch adds the rows it changed, and reading puts them together.
+
+    A batch's rows go to a folder of its own, ``changes/batch=<id>``, so it writes in
+    proportion to what it changed, and a batch that is replayed after a stop replaces its own
+    rows only.  ``combine`` turns the rows of several batches, told apart by the column
+    ``batch``, into the table's current rows.  Every ``compact_every`` batches the combined
+    table is written to ``whole/batch=<id>``; readers start from the latest of these and skip
+    what it covers.  Covered folders of this run are removed one compaction later, when no
+    reader should need them; those of earlier runs may be deleted by hand.
+    """
+
+    def __init__(self, target: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame], compact_every: int = 20):
+        self.target = target.rstrip("/")
+        self.schema = schema
+        self.combine = combine
+        self.compact_every = compact_every
+        self.written: list[str] = []
+        self.covered: list[str] = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self._write(batch.select(*self.schema.fieldNames()), f"{self.target}/changes/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self._write(self.read(spark, before=batch_id), f"{self.target}/whole/batch={batch_id}")
+            for path in self.covered:
+                remove_own(spark, path)
+            self.covered, self.written = self.written[:-1], self.written[-1:]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+        if path not in self.written:
+            self.written.append(path)
+
+    def _batches(self, spark: SparkSession, kind: str) -> list[int]:
+        """Batches whose rows are written completely."""
+        folder = f"{self.target}/{kind}"
+        found = [name for name in names_in(spark, folder) if name.startswith("batch=")]
+        return sorted(int(name[6:]) for name in found if path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table's current rows; with ``before``, without starting from that batch's own compaction."""
+        whole = [b for b in self._batches(spark, "whole") if before is None or b < before][-1:]
+        changes = [b for b in self._batches(spark, "changes") if not whole or b > whole[0]]
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        parts = [
+            spark.read.schema(schema).option("basePath", f"{self.target}/{kind}").parquet(*[f"{self.target}/{kind}/batch={b}" for b in batches])
+            for kind, batches in (("whole", whole), ("changes", changes)) if batches
+        ]
+        return self.combine(reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema))
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()

@@ -43,16 +43,16 @@ def odd_ads(spark):
 
 
 CASES = [
-    ("daily_event_stats", S.start_daily_event_stats, S.DAILY_EVENT_STATS, (), A.daily_event_stats),
-    ("daily_revenue", S.start_daily_revenue, S.DAILY_REVENUE, (), lambda d: R.revenue_by_platform(d)
+    ("daily_event_stats", S.start_daily_event_stats, S.read_daily_event_stats, A.daily_event_stats),
+    ("daily_revenue", S.start_daily_revenue, lambda s, target: S.read_target(s, target, S.DAILY_REVENUE), lambda d: R.revenue_by_platform(d)
      .groupBy("date").sum("proceed").withColumnRenamed("sum(proceed)", "proceed")),
-    ("ad_day_counts", S.start_ad_day_counts, S.AD_DAY_COUNTS, (), A.ad_day_counts),
-    ("first_event_is_click", S.start_first_event_is_click, None, (), N.first_event_is_click),
+    ("ad_day_counts", S.start_ad_day_counts, S.read_ad_day_counts, A.ad_day_counts),
+    ("first_event_is_click", S.start_first_event_is_click, S.read_first_event_is_click, N.first_event_is_click),
 ]
 
 
-@pytest.mark.parametrize("name,start,schema,drop,batch", CASES, ids=[c[0] for c in CASES])
-def test_stream_survives_restart(spark, odd_ads, name, start, schema, drop, batch):
+@pytest.mark.parametrize("name,start,read,batch", CASES, ids=[c[0] for c in CASES])
+def test_stream_survives_restart(spark, odd_ads, name, start, read, batch):
     folder, files = landing(spark, odd_ads, 4)
     base = tempfile.mkdtemp(prefix=f"clickwise-{name}-")
     target, checkpoint = f"{base}/target", f"{base}/checkpoint"
@@ -61,11 +61,7 @@ def test_stream_survives_restart(spark, odd_ads, name, start, schema, drop, batc
     arrive(folder, files[2:])
     run_available(start(spark, folder, target, checkpoint, max_files_per_trigger=1))
     run_available(start(spark, folder, target, checkpoint, max_files_per_trigger=1))
-    if schema is None:
-        result = S.read_first_event_is_click(spark, target)
-    else:
-        result = S.read_target(spark, target, schema, drop=drop)
-    assert_same_rows(spark_rows(result), spark_rows(batch(odd_ads)), rel=1e-9, context=name)
+    assert_same_rows(spark_rows(read(spark, target)), spark_rows(batch(odd_ads)), rel=1e-9, context=name)
 
 
 def test_late_earlier_view_removes_member(spark):
@@ -182,7 +178,7 @@ def test_hot_pair_daily_stats_stream(spark):
     base = tempfile.mkdtemp(prefix="clickwise-hot-")
     arrive(folder, files)
     run_available(S.start_daily_event_stats(spark, folder, f"{base}/target", f"{base}/chk", max_files_per_trigger=1))
-    got = S.read_target(spark, f"{base}/target", S.DAILY_EVENT_STATS)
+    got = S.read_daily_event_stats(spark, f"{base}/target")
     assert_same_rows(spark_rows(got), spark_rows(A.daily_event_stats(log)), context="hot pair stream")
 
 
@@ -206,3 +202,56 @@ def test_upsert_replayed_after_a_stop_in_the_swap_loses_no_row(spark, tmp_path,
     sink(second, 1)
     rows = S.read_target(spark, sink.target, S.AD_DAY_COUNTS).select("ad_id", "event_count").collect()
     assert sorted(map(tuple, rows)) == [(1, 5), (2, 3)]
+
+
+def test_state_holds_one_entry_for_each_pair(spark, odd_ads):
+    """And one for each day; salts or counts by batch would add more."""
+    folder, files = landing(spark, odd_ads, 3)
+    base = tempfile.mkdtemp(prefix="clickwise-state-")
+    arrive(folder, files)
+    query = run_available(S.start_daily_event_stats(spark, folder, f"{base}/target", f"{base}/chk", max_files_per_trigger=1))
+    groups = sum(odd_ads.select("date", c).distinct().count() for c in ("ad_id", "campaign_union_id")) + odd_ads.select("date").distinct().count()
+    assert [s["numRowsTotal"] for s in query.lastProgress["stateOperators"]] == [groups]
+
+
+AD_DAYS = "ad_id long, date date, event_count long, view_count long, click_count long, ctr double"
+
+
+def ad_days(spark, *counts):
+    return spark.createDataFrame([(ad, datetime.date(2026, 4, 1), n, n, 0, 0.0) for ad, n in counts], AD_DAYS)
+
+
+def test_change_log_writes_what_changed_and_compacts(spark, tmp_path):
+    def log(run):
+        return sinks.ChangeLog(str(tmp_path / "table"), S.AD_DAY_COUNTS, lambda rows: sinks.newest(rows, ["ad_id", "date"]), compact_every=3)
+
+    def current(sink):
+        return sorted((r.ad_id, r.event_count) for r in sink.read(spark).collect())
+
+    sink = log(1)
+    assert current(sink) == []
+    sink(ad_days(spark, *[(ad, 1) for ad in range(1000)]), 0)
+    sink(ad_days(spark, (5, 2)), 1)
+    assert spark.read.parquet(str(tmp_path / "table/changes/batch=1")).count() == 1
+    sink(ad_days(spark, (5, 2)), 1)  # replayed
+    expected = [(ad, 2 if ad == 5 else 1) for ad in range(1000)]
+    assert current(sink) == expected
+    for batch in range(2, 9):  # compacts after batches 2, 5 and 8
+        sink = sink if batch != 4 else log(2)
+        sink(ad_days(spark, (7, batch)), batch)
+        if batch == 5:
+            sink(ad_days(spark, (7, batch)), batch)  # replayed after its compaction
+        expected[7] = (7, batch)
+        assert current(sink) == expected
+    assert not (tmp_path / "table/changes/batch=4").exists() and (tmp_path / "table/changes/batch=1").exists()
+
+
+def test_unfinished_change_is_not_read(spark, tmp_path):
+    """A batch that stopped before it was complete counts only after its replay."""
+    sink = sinks.ChangeLog(str(tmp_path), S.AD_DAY_COUNTS, lambda rows: sinks.newest(rows, ["ad_id", "date"]))
+    sink(ad_days(spark, (1, 1)), 0)
+    sink(ad_days(spark, (1, 9)), 1)
+    os.remove(tmp_path / "changes/batch=1/_SUCCESS")
+    assert sink.read(spark).first().event_count == 1
+    sink(ad_days(spark, (1, 9)), 1)
+    assert sink.read(spark).first().event_count == 9
