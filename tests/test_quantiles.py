@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from clickwise.functions.quantiles import exact_percentiles
+from clickwise.functions.quantiles import exact_percentiles, ranked_values
 
 
 def interpolate(values, p):
@@ -59,3 +59,17 @@ def test_global_percentile_needs_no_cartesian_product(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_a_band_that_misses_is_widened_step_by_step(spark):
+    """A tiny margin makes the first steps miss the ranks; still no group is ranked as a whole."""
+    draw = random.Random(11)
+    values = [draw.gauss(0, 1) ** 3 for _ in range(20_000)]
+    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(values)], "g int, v double")
+    probs = {"low": 0.05, "mid": 0.5, "high": 0.9}
+    settings = {"by": ["g"], "accuracy": 100, "margin": 0.001}
+    sizes = [r["count"] for r in ranked_values(df, "v", probs, **settings).groupBy("g", "_name").count().collect()]
+    assert len(sizes) == 6 and 20 < max(sizes) < 1_000
+    for row in exact_percentiles(df, "v", probs, **settings).collect():
+        for name, p in probs.items():
+            assert row[name] == pytest.approx(interpolate(values[row.g::2], p), abs=1e-12)
