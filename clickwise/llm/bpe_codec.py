@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.pretokens import PIECES, PieceCache, stretches, words
-from clickwise.llm.tables import read_corpus_table, tokenizer_file, whole_text
+from clickwise.llm.tables import new_columns, read_corpus_table, tokenizer_file, whole_text
+from clickwise.llm.workers import held
 
 NEVER = 1 << 62
 
@@ -171,9 +172,8 @@ class PrefixEncoding:
         return found[::-1]
 
 
-@lru_cache(maxsize=2)
 def _vocabulary(ranks_file: bytes) -> Vocabulary:
-    return Vocabulary(ranks_file)
+    return held(("ranks", ranks_file), lambda: Vocabulary(ranks_file))
 
 
 def _shared(spark: SparkSession, path: str):
@@ -194,6 +194,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", into: s
     ``ranks_path`` is a ``.tiktoken`` rank file on the machine that plans the job.
     Strings of special tokens are ordinary text.  Nothing is shuffled.
     """
+    new_columns(docs, into)
     ranks = _shared(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("array<int>")
@@ -207,6 +208,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", into: s
 
 def with_round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the bytes that those ids decode to, in one pass over the texts."""
+    new_columns(docs, "token_ids", "decoded", "_codec")
     ranks = _shared(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
@@ -222,6 +224,7 @@ def with_round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> Dat
 
 def with_decoded_bytes(docs: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that each array of token ids stands for; NULL gives no bytes."""
+    new_columns(docs, into)
     ranks = _shared(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")

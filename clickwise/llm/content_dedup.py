@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.tables import read_corpus_table, whole_text
+from clickwise.llm.tables import new_columns, read_corpus_table, whole_text
+from clickwise.llm.workers import release
 
 FAN_OUT_BITS = 4
 
@@ -101,11 +102,13 @@ def distinct_documents(
     has one; of rows equal in it the choice is fixed by their other columns, so rows that
     are repeated in full leave one.  An empty table gives an empty result.
     """
+    new_columns(docs, copies)
     groups = docs.select(
         F.xxhash64(whole_text(text)).alias("hash"), F.lit(1).cast("long").alias("copies"), F.struct("*").alias("record")
     )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         schema, ready, size = None, [], 0
         first = next(batches, None)
         if first is None:

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.pretokens import stretches
-from clickwise.llm.tables import read_corpus_table, tokenizer_file, whole_text
+from clickwise.llm.tables import new_columns, read_corpus_table, tokenizer_file, whole_text
 from clickwise.llm.token_counts import byte_symbols
+from clickwise.llm.workers import held
 
 #: Rank of a pair that the vocabulary doesn't merge.
 NEVER = np.iinfo(np.int64).max
@@ -268,9 +269,8 @@ def distinct_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     return np.concatenate([short[first], own]), same, np.stack([mixed, low[first], high[first]], axis=1)
 
 
-@lru_cache(maxsize=2)
 def _rounds(vocabulary: bytes) -> MergeRounds:
-    return MergeRounds(vocabulary)
+    return held(("merges", vocabulary), lambda: MergeRounds(vocabulary))
 
 
 def _lists(arrays: Iterable[np.ndarray]) -> pa.Array:
@@ -289,8 +289,7 @@ def _vocabulary(spark: SparkSession, path: str):
 
 
 def _added(docs: DataFrame, **columns: Column) -> DataFrame:
-    if clash := columns.keys() & set(docs.columns):
-        raise ValueError(f"the input already has columns {sorted(clash)}; choose other names")
+    new_columns(docs, *columns)
     return docs.withColumns(columns)
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from clickwise.llm.running import running_total, uniform
 from clickwise.llm.tables import WORD_PATTERN, read_corpus_table, saved, whole_text
 
+#: Documents that a task writes of a shard, about.
+ROWS_PER_RANGE = 2_000
 #: Documents above this share of their source's words are drawn before the others, which then fill up exactly.
 LARGE_SHARE = 1 / 64
 
@@ -160,12 +162,15 @@ def with_draws(
 def mixed_documents(docs: DataFrame, shards: int = 16, seed: int = 0, **options) -> DataFrame:
     """The mixture itself: each document as often as it is drawn, with the columns of ``docs``.
 
-    Rows lie shard by shard, in random order within each.
+    Each shard is in random order.  It is written in ranges of that order, as many as the
+    number of documents calls for, so that large shards are the work of many tasks.
     """
+    ranges = max(1, docs.count() // (shards * ROWS_PER_RANGE))
     drawn = with_draws(docs.select(F.struct("*").alias("document"), "source", "text", "doc_id"), shards=shards, seed=seed, **options)
     copies = drawn.select("document", "doc_id", F.posexplode("draws").alias("copy", "shard"))
-    order = uniform("shard", "doc_id", "copy", seed=seed + 2)
-    return copies.repartition("shard").sortWithinPartitions("shard", order).select("document.*")
+    copies = copies.withColumn("order", uniform("shard", "doc_id", "copy", seed=seed + 2))
+    ranged = copies.withColumn("range", F.floor(F.col("order") * ranges))
+    return ranged.repartition("shard", "range").sortWithinPartitions("shard", "order").select("document.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_columns(df: DataFrame, *names: str) -> None:
+    """Raise an error if ``df`` already has one of the columns that are about to be added."""
+    if clash := {n.lower() for n in names} & {c.lower() for c in df.columns}:
+        raise ValueError(f"the input already has columns {sorted(clash)}; choose other names")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
+
+
 def whole_text(column: str = "text"):
     """The text column with NULL read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

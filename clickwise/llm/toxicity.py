@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.pretokens import PieceCache, stretches
 from clickwise.llm.running import uniform
-from clickwise.llm.tables import read_corpus_table, saved, whole_text
+from clickwise.llm.tables import new_columns, read_corpus_table, saved, whole_text
+from clickwise.llm.workers import release
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that are learned, so that inflected forms count together.
@@ -134,10 +135,12 @@ def fit_toxicity(
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Add each whole text's score, 0 to 1.  NULL and empty texts get the share of toxic documents."""
+    new_columns(docs, into)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
         scorer = Scorer(shared.value)
         for texts in batches:
             yield pa.array((scorer.score(text.as_py()) for text in texts), pa.float64())
