@@ -68,3 +68,40 @@ SELECT taxi_id, make_timestamp(min(t0)) AS shift_start, make_timestamp(max(t1))
        CASE WHEN max(t1) > min(t0) THEN coalesce(sum(trip_total), 0.0) / ((max(t1) - min(t0)) / 3600000000.0) END AS total_per_hour
 FROM opened GROUP BY taxi_id, opened_at
 """
+
+
+_MICROS_PER_SLOT = 900_000_000
+
+
+def fleet_utilisation(trips: DataFrame, rest_hours: float = 4.0) -> DataFrame:
+    """Per quarter-hour, the taxis on shift and those of them that had a trip.
+
+    Trips and shifts (see ``taxi_shifts``) take up every quarter-hour from the one that holds
+    their start to the one that holds their end.  A taxi counts once in each.  Quarter-hours
+    without a shift have no row.
+    """
+    def slots(rows: DataFrame, start, end, on_trip: int) -> DataFrame:
+        spans = rows.select("taxi_id", *[F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_SLOT)).alias(n) for t, n in ((start, "first"), (end, "last"))])
+        return spans.distinct().select("taxi_id", F.explode(F.sequence("first", "last")).alias("slot"), F.lit(on_trip).alias("on_trip"))
+
+    driven = trips.where(F.col("taxi_id").isNotNull())
+    busy = slots(driven, F.col("trip_start_timestamp"), F.greatest("trip_start_timestamp", "trip_end_timestamp"), 1)
+    present = slots(taxi_shifts(trips, rest_hours), F.col("shift_start"), F.col("shift_end"), 0)
+    per_taxi = busy.union(present).groupBy("slot", "taxi_id").agg(F.max("on_trip").alias("on_trip"))
+    return per_taxi.groupBy("slot").agg(F.count(F.lit(1)).alias("on_shift"), F.sum("on_trip").alias("on_trip")).select(
+        F.timestamp_micros(F.col("slot") * _MICROS_PER_SLOT).alias("slot_start"), "on_shift", "on_trip",
+        (F.col("on_trip") / F.col("on_shift")).alias("utilisation"),
+    )
+
+
+FLEET_UTILISATION_SQL = f"""
+WITH shifts AS ({TAXI_SHIFTS_SQL}),
+spans AS (
+  SELECT taxi_id, epoch_us(shift_start) AS t0, epoch_us(shift_end) AS t1, false AS trip FROM shifts
+  UNION ALL SELECT taxi_id, epoch_us(trip_start_timestamp), greatest(epoch_us(trip_start_timestamp), epoch_us(trip_end_timestamp)), true
+  FROM taxi_trips WHERE taxi_id IS NOT NULL),
+slots AS (SELECT taxi_id, trip, unnest(generate_series(t0 // 900000000, t1 // 900000000)) AS slot FROM spans)
+SELECT make_timestamp(slot * 900000000) AS slot_start, count(DISTINCT taxi_id) AS on_shift,
+       count(DISTINCT taxi_id) FILTER (trip) AS on_trip, count(DISTINCT taxi_id) FILTER (trip) / count(DISTINCT taxi_id) AS utilisation
+FROM slots GROUP BY slot
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickwise.functions.timecols import local_date
 from clickwise.operators.drift import feature_drift
 from clickwise.operators.features import FEATURE_COLUMNS, TRAINING_SET_PARTS, ad_features, tag_training_parts
+from clickwise.operators.next_day import next_day_ctr_rows
 from clickwise.operators.quality import trip_quality_report, validated_ad_events, validated_trips, with_cars
 from clickwise.session import fresh_dir
 from clickwise.sources.files import csv_round_trip, read_or_empty, remove_own, replace_partitions, write_parquet
@@ -134,6 +135,28 @@ def clean_taxi_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_taxi_trips(spark, *paths, f"{base}/clean", f"{base}/quarantine")
 
 
+# ----------------------------------------------------------------- next-day sets
+
+
+def build_next_day_sets(spark: SparkSession, events_path: str, target_dir: str, test_days: int = 3) -> DataFrame:
+    """Write the ``train`` and ``test`` rows for predicting next-day CTR as Parquet folders; return both with their ``part``."""
+    rows = next_day_ctr_rows(read_declared(spark, events_path, AD_EVENTS, "ad_events"), test_days)
+    staging = fresh_dir(spark, "next_day_staging")
+    write_parquet(rows, staging)
+    parts = []
+    for part in ("train", "test"):
+        path = f"{target_dir.rstrip('/')}/{part}"
+        write_parquet(spark.read.parquet(staging).where(F.col("part") == part).drop("part"), path)
+        parts.append(spark.read.parquet(path).withColumn("part", F.lit(part)))
+    remove_own(spark, staging)
+    return parts[0].union(parts[1])
+
+
+def next_day_ctr_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next-day training and test sets of the ad log, written and read back."""
+    return build_next_day_sets(spark, table_path(tables_dir, "ad_events"), fresh_dir(spark, "next_day_sets"))
+
+
 # ---------------------------------------------------------------- feature drift
 
 

@@ -17,9 +17,13 @@ from pyspark.sql import types as T
 from clickwise.functions.split import assign_part
 from clickwise.ml import classification as C
 from clickwise.ml import clustering as K
+from clickwise.ml import next_day
 from clickwise.ml import regression as R
+from clickwise.ml.drivers import ctr_drivers
 from clickwise.ml.prep import CTR_FEATURES, CTR_LABEL, assemble_features, index_labels, usable_ctr_rows
+from clickwise.ml.smoothing import smoothed_ad_ctr
 from clickwise.operators.features import ad_features
+from clickwise.plans.jobs import build_next_day_sets
 from clickwise.session import fresh_dir
 from clickwise.sources.files import read_csv, write_csv
 from clickwise.sources.schemas import AD_EVENTS
@@ -331,3 +335,40 @@ def flower_forest_classifier_job(spark: SparkSession, tables_dir: str) -> DataFr
 def flower_forest_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winner of the 56-point random-forest search on the flower samples."""
     return flower_forest_tuning(read_table(spark, tables_dir, "flower_samples"))
+
+
+def train_next_day_model(spark: SparkSession, train_path: str, test_path: str, model_path: str) -> DataFrame:
+    """Fit the next-day CTR model, save it (replacing an older one) and report its error on the test rows beside a baseline's.
+
+    The baseline always predicts all clicks over all views of the training rows.
+    """
+    train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
+    R.save_model(next_day.fit_next_day_model(train), model_path)
+    errors = (
+        next_day.weighted_error(predict_next_day(test, model_path), F.col("prediction")),
+        next_day.weighted_error(test, F.lit(next_day.usual_ctr(train))),
+    )
+    return spark.createDataFrame([errors], "model_error double, baseline_error double")
+
+
+def predict_next_day(rows: DataFrame, model_path: str) -> DataFrame:
+    """The predicted CTR, 0 to 1, of every row by the model saved at ``model_path``."""
+    return R.load_model(model_path).transform(rows).select("ad_id", "date", "view_count", "ctr", next_day.predicted_ctr().alias("prediction"))
+
+
+def predict_next_day_ctr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted CTR of every ad on the log's latest days, learned from the days before."""
+    base = fresh_dir(spark, "next_day_ctr")
+    build_next_day_sets(spark, table_path(tables_dir, "ad_events"), f"{base}/sets")
+    train_next_day_model(spark, f"{base}/sets/train", f"{base}/sets/test", f"{base}/model")
+    return predict_next_day(spark.read.parquet(f"{base}/sets/test"), f"{base}/model")
+
+
+def smoothed_ad_ctr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimated true CTR of every ad of the log."""
+    return smoothed_ad_ctr(read_table(spark, tables_dir, "ad_events"))
+
+
+def ctr_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feature of the training table does to CTR when the others stay equal."""
+    return ctr_drivers(read_table(spark, tables_dir, "ctr_train"))

@@ -13,6 +13,7 @@ from clickwise.operators import pricing as P
 from clickwise.operators import quality as Q
 from clickwise.operators import revenue as R
 from clickwise.operators import shifts as H
+from clickwise.operators import spikes as K
 from clickwise.operators import trip_stats as S
 from clickwise.operators import trips as T
 
@@ -78,4 +79,6 @@ REFERENCE_SQL = {
     "advertiser_invoices": R.ADVERTISER_INVOICES_SQL,
     "ad_price_history": P.AD_PRICE_HISTORY_SQL,
     "taxi_shifts": H.TAXI_SHIFTS_SQL,
+    "fleet_utilisation": H.FLEET_UTILISATION_SQL,
+    "explain_traffic_spike": K.EXPLAIN_TRAFFIC_SPIKE_SQL,
 }

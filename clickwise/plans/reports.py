@@ -12,6 +12,7 @@ from clickwise.operators import pricing as P
 from clickwise.operators import quality as Q
 from clickwise.operators import revenue as R
 from clickwise.operators import shifts as H
+from clickwise.operators import spikes as K
 from clickwise.operators import trip_stats as S
 from clickwise.operators import trips as T
 from clickwise.sources.tables import read_table
@@ -361,3 +362,13 @@ def ad_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def taxi_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per taxi: working shifts (at least 4 hours of rest between them) with trips and earnings per hour."""
     return H.taxi_shifts(_trips(spark, tables_dir))
+
+
+def fleet_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarter-hour: taxis on shift, taxis with a trip, and their share."""
+    return H.fleet_utilisation(_trips(spark, tables_dir))
+
+
+def explain_traffic_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the extra rows of the busiest day came from, by attribute and value."""
+    return K.explain_traffic_spike(_ads(spark, tables_dir))
