@@ -3,12 +3,14 @@
 Both are character 4-gram models with the same vocabulary and smoothing.  Their counts are
 a table with a row for every gram and context of the corpus.  A document's score is its
 mean loss per character under the target model less that under the background model: the
-lower, the more it is like the target.
+lower, the more it is like the target.  A document that trained one of the models is
+scored as if it hadn't, or its own text would speak for its label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from clickwise.llm.shingles import mixed
-from clickwise.llm.tables import read_corpus_table, saved, whole_text
+from clickwise.llm.tables import new_columns, read_corpus_table, saved, whole_text
 
 ORDER = 4
 STRETCH = 1 << 20
@@ -58,21 +60,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "kind", "background", "target"])
 
 
-def fit_models(docs: DataFrame, target: Column) -> DataFrame:
-    """The logarithm of each gram's and context's smoothed count in both models.
+@dataclass(frozen=True)
+class Models:
+    """``counts`` has a row for every ``entry`` of a ``kind`` (0 for grams, 1 for contexts) with
+    its number in the ``background`` and in the ``target``; ``scales`` bring both to equal size."""
 
-    Columns: ``entry``, ``kind`` (0 for grams, 1 for contexts), ``background`` and
-    ``target``.  Documents for which ``target`` is true train the target model, all others
-    the background model.  Counts are scaled to equal size before smoothing, so neither
-    model is smoother for having seen more.
+    counts: DataFrame
+    scales: tuple[float, float]
+
+
+def fit_models(docs: DataFrame, target: Column) -> Models:
+    """Count the grams and contexts of both models.
+
+    Documents for which ``target`` is true train the target model, all others the
+    background model.  Counts are scaled to equal size before smoothing, so neither model
+    is smoother for having seen more.
     """
     texts = docs.select(F.coalesce(target, F.lit(False)), whole_text())
     counted = texts.mapInArrow(_count, "entry long, kind int, background long, target long")
     counts = saved(counted.groupBy("entry", "kind").agg(F.sum("background").alias("background"), F.sum("target").alias("target")), "gram_counts")
     sizes = [size or 0 for size in counts.where("kind = 0").agg(F.sum("background"), F.sum("target")).first()]
-    smoothing = F.when(F.col("kind") == 0, SMOOTHING[0]).otherwise(SMOOTHING[1])
-    logs = [F.log(F.col(name) * ((min(sizes) or 1) / max(size, 1)) + smoothing).alias(name) for name, size in zip(("background", "target"), sizes)]
-    return counts.select("entry", "kind", *logs)
+    return Models(counts, tuple((min(sizes) or 1) / max(size, 1) for size in sizes))
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,41 +94,51 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_group", "entry", "kind"])
 
 
-def with_losses(docs: DataFrame, models: DataFrame, text: str = "text") -> DataFrame:
+def with_losses(docs: DataFrame, models: Models, trained: Column | None = None, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``target_loss``, ``background_loss`` and their difference, ``score``.
 
+    ``trained`` says which model a document trained: true for the target, false for the
+    background, NULL for none, as for all documents if it isn't given.  The document's own
+    counts are taken out of that model first.
+
     Losses are nats per character.  NULL and empty texts have no losses and score 0.
     Documents look up their grams in groups, so a frequent gram is joined once for each
     group and not for each document.
     """
+    new_columns(docs, "n_tokens", "target_loss", "background_loss", "score", "_group", "_trained")
     names = docs.columns
-    grouped = saved(docs.withColumn("_group", F.floor(F.monotonically_increasing_id() / TOGETHER)), "gram_groups")
+    grouped = docs.withColumns({
+        "_group": F.floor(F.monotonically_increasing_id() / TOGETHER), "_trained": (F.lit(None) if trained is None else trained).cast("int")
+    })
+    grouped = saved(grouped, "gram_groups")
     wanted = grouped.select("_group", whole_text(text)).mapInArrow(_look_up, "_group long, entry long, kind int")
-    known = wanted.join(models, ["entry", "kind"]).select("_group", "entry", "kind", "background", "target")
+    known = wanted.join(models.counts, ["entry", "kind"]).select("_group", "entry", "kind", "background", "target")
+
+    scales = np.array(models.scales)[:, None]
 
     def losses(rows: pa.Table, found: pa.Table) -> pa.Table:
         entries, kinds = found.column("entry").to_numpy(), found.column("kind").to_numpy()
-        logs = np.stack([found.column(name).to_numpy() for name in ("background", "target")])
+        counts = np.stack([found.column(name).to_numpy() for name in ("background", "target")])
         tables = []
-        for kind, smoothing in enumerate(SMOOTHING):
+        for kind in range(len(SMOOTHING)):
             chosen = np.flatnonzero(kinds == kind)
             chosen = chosen[np.argsort(entries[chosen])]
             # The last place stands for what neither model has seen.
-            tables.append((entries[chosen], np.append(logs[:, chosen], np.full((2, 1), np.log(smoothing)), axis=1)))
-
-        def total(kind: int, wanted: np.ndarray) -> np.ndarray:
-            keys, values = tables[kind]
-            at = np.searchsorted(keys, wanted)
-            if len(keys):
-                at[keys[np.minimum(at, len(keys) - 1)] != wanted] = len(keys)
-            return values[:, at].sum(axis=1)
+            tables.append((np.append(entries[chosen], 0), np.append(counts[:, chosen], np.zeros((2, 1), np.int64), axis=1)))
 
         results = []
-        for value in rows.column(text):
+        for value, own_model in zip(rows.column(text), rows.column("_trained").to_pylist()):
             n, sums = 0, np.zeros(2)
-            for grams, before in grams_and_contexts(value.as_py() or ""):
-                n += len(grams)
-                sums += total(1, before) - total(0, grams)
+            for kind, wanted, own in _distinct([value.as_py() or ""]):
+                keys, known = tables[kind]
+                at = np.searchsorted(keys[:-1], wanted)
+                at[keys[at] != wanted] = len(keys) - 1
+                seen = known[:, at].astype(np.float64)
+                if own_model is not None:
+                    seen[own_model] -= own
+                logs = np.log(seen * scales + SMOOTHING[kind])
+                sums += (logs @ own) * (1 if kind else -1)
+                n = int(own.sum())
             results.append((n, *(sums / n if n else (None, None))))
         columns = [pa.array(c, t) for c, t in zip(zip(*results), (pa.int64(), pa.float64(), pa.float64()))]
         return pa.Table.from_arrays([*rows.select(names).columns, *columns], [*names, "n_tokens", "background_loss", "target_loss"])
@@ -134,5 +152,5 @@ def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document is like those labelled as good rather than like the rest of the corpus."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_corpus_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = fit_models(docs.join(good, "doc_id", "left"), F.col("good"))
-    return with_losses(docs, models).select("doc_id", "n_tokens", "target_loss", "background_loss", "score")
+    docs = docs.join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
+    return with_losses(docs, fit_models(docs, F.col("good")), F.col("good")).select("doc_id", "n_tokens", "target_loss", "background_loss", "score")

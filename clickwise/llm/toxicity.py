@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,8 @@ from clickwise.llm.tables import new_columns, read_corpus_table, saved, whole_te
 from clickwise.llm.workers import release
 
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Values that are tried for the K of extreme-value theory.
+RATES = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0)
 #: Lengths of word beginnings that are learned, so that inflected forms count together.
 STEM_LENGTHS = range(4, 9)
 
@@ -81,10 +83,13 @@ class Scorer:
 
     def score(self, text: str) -> float:
         """Probability that a text is toxic; without any toxic word, the share of toxic documents at most."""
-        n, segments = self.segments(text)
+        return self.probability(*self.segments(text), self.model.rate)
+
+    def probability(self, n: int, segments: list[tuple[int, int, float]], rate: float) -> float:
+        """The same for a text of ``n`` words with these segments, under another ``rate``."""
         chance = 0.0
         for *_, score in segments:
-            expected = self.model.rate * n * math.exp(-min(score, 500.0))
+            expected = rate * n * math.exp(-min(score, 500.0))
             chance += min(0.0, math.log(-math.expm1(-expected) or 1e-300))
         clean = (1 - self.model.base) * math.exp(max(chance, -600.0))
         return self.model.base / (self.model.base + clean)
@@ -112,11 +117,37 @@ def fit_toxicity(
     the join and the model, which only keeps words seen in several toxic documents.
     Labels that are NULL or whose document is missing say nothing.  A word counts once for
     each word that it follows, so passages that many documents share count once.
+
+    The ``rate`` is the one of ``RATES`` that predicts half of these rows best after
+    learning the words from the other half.  The words of the model come from all of them.
     """
     usable = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
     sample = usable.orderBy(uniform("doc_id", seed=seed), "doc_id").limit(most_rows)
+    half = (uniform("doc_id", seed=seed + 1) < 0.5).alias("half")
+    texts = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", half, "text"), "labelled_texts")
+    learned = _fit_words(texts.where("half"), strength, errors)
+    return replace(_fit_words(texts, strength, errors), rate=_best_rate(texts.where("not half"), learned))
+
+
+def _best_rate(texts: DataFrame, model: ToxicityModel) -> float:
+    """The rate with the least log loss on labelled texts; the usual one if there are none."""
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer, sums = Scorer(model), [0.0] * len(RATES)
+        for batch in batches:
+            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text")):
+                found = scorer.segments(text.as_py() or "")
+                for i, rate in enumerate(RATES):
+                    chance = scorer.probability(*found, rate)
+                    sums[i] -= math.log(max(chance if toxic else 1 - chance, 1e-6))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(RATES)), pa.int32()), pa.array(sums)], ["place", "loss"])
+
+    found = texts.mapInArrow(losses, "place int, loss double").groupBy("place").agg(F.sum("loss").alias("loss")).collect()
+    return RATES[min(found, key=lambda r: (r.loss, r.place)).place] if any(r.loss for r in found) else ToxicityModel.rate
+
+
+def _fit_words(labelled: DataFrame, strength: float, errors: float) -> ToxicityModel:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"(\p{L}+)"), 1)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", words.alias("words"))
+    texts = labelled.select("toxic", words.alias("words"))
     pairs = F.transform("words", lambda word, i: F.struct(word.alias("word"), F.get("words", i - 1).alias("before")))
     contexts = texts.select("toxic", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.avg("toxic").alias("toxic"))
     counts = saved(

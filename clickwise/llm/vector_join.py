@@ -74,14 +74,19 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
     """For every vector the number of others with its label and at least that cosine, and its component.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``.  Vectors without a label or an
-    id, of length zero, or with NULL or non-finite components link with nothing.  Equal
-    vectors are compared once and counted as often as they occur.
+    id, of length zero, or with NULL or non-finite components link with nothing.  Nor do
+    vectors with different numbers of components.  Equal vectors are compared once and
+    counted as often as they occur.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("long").alias("label"))
+    # Only vectors with an id, one label and one number of components can link; ``label`` stands for all that.
+    alike = F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull(), F.xxhash64("label", F.size("embedding")))
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), alike.alias("label"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
+    usable = rows.where(F.col("label").isNotNull() & finite)
     distinct = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct_vectors")
-    axes = vectors.sparkSession.sparkContext.broadcast(principal_dimensions(distinct))
+    longest = distinct.agg(F.max(F.size("embedding"))).first()[0] or 0
+    filled = distinct.withColumn("embedding", F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("embedding"))))
+    axes = vectors.sparkSession.sparkContext.broadcast(principal_dimensions(filled))
     width = (2 - 2 * least_cosine) ** 0.5
 
     def unit_rows(batch: pa.RecordBatch, column: int) -> np.ndarray:
@@ -111,7 +116,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
 
     schema = pa.schema(list(zip(NAMES, [pa.int64(), pa.int64(), *[pa.list_(pa.float64())] * 2, *[pa.binary()] * 3])))
     table = "block long, label long, low array<double>, high array<double>, nodes binary, copies binary, vectors binary"
-    gridded = distinct.select("label", "embedding", "node", "copies").mapInArrow(cells, "label long, embedding array<double>, node long, copies long, cell array<long>")
+    gridded = filled.select("label", "embedding", "node", "copies").mapInArrow(cells, "label long, embedding array<double>, node long, copies long, cell array<long>")
     ordered = gridded.repartitionByRange("label", "cell", "node").sortWithinPartitions("label", "cell", "node")
     cut = saved(ordered.mapInArrow(blocks, table), "vector_blocks")
 
@@ -136,8 +141,6 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
                     (np.frombuffer(n, np.int64), np.frombuffer(c, np.int64), np.frombuffer(v, np.float64).reshape(len(n) // 8, -1))
                     for n, c, v in (data[:3], data[3:])
                 )
-                if a.shape[1] != b.shape[1]:
-                    continue
                 hits = np.zeros((len(a), len(b)), bool)
                 join_sequences(a, b, a @ axes.value, b @ axes.value, least_cosine, hits)
                 if one == other:
