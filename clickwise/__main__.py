@@ -7,6 +7,8 @@ pass this file as the application)::
     python -m clickwise train-ctr-model /data/ctr_sets/train /data/ctr_sets/test /models/ctr
     python -m clickwise score-ctr-model /models/ctr /data/new_features /out/predictions
     python -m clickwise clean-ad-events /data/ad_events.parquet /data/clean /data/quarantine
+    python -m clickwise load-ad-log /landing/delivery /data/ad_events.parquet --utc-offset=+03:00
+    python -m clickwise clean-taxi-trips /data/taxi_trips.parquet /data/taxi_cars.parquet /data/clean_trips /data/bad_trips
     python -m clickwise export-trips-csv /data/taxi_trips.parquet /out/trips_csv
     python -m clickwise report daily_event_stats /data/tables /out/daily_event_stats
     python -m clickwise stream daily_event_stats /landing/ad_events /out/daily_stats /chk/daily_stats --continuous
@@ -21,6 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from clickwise.plans import jobs, models, reports
+from clickwise.sources.conversion import read_converted
 from clickwise.sources.schemas import AD_EVENTS
 from clickwise.sources.tables import read_declared
 from clickwise.streaming import increments
@@ -57,6 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("clean-ad-events", help="validated, de-duplicated ad log by day, with a quarantine")
     p.add_argument("events"), p.add_argument("clean"), p.add_argument("quarantine")
 
+    p = sub.add_parser("load-ad-log", help="ad log with other names, types or zone-less times -> declared form")
+    p.add_argument("delivery"), p.add_argument("output")
+    p.add_argument("--utc-offset", default="+03:00", help="of times that come without a zone")
+
+    p = sub.add_parser("clean-taxi-trips", help="validated, de-duplicated trips by day with their cars, with a quarantine")
+    p.add_argument("trips"), p.add_argument("cars"), p.add_argument("clean"), p.add_argument("quarantine")
+
     p = sub.add_parser("export-trips-csv", help="trip table to headerless CSV")
     p.add_argument("trips"), p.add_argument("output")
     p.add_argument("--parts", action="store_true", help="one file per partition instead of a single file")
@@ -91,6 +101,10 @@ def main(argv: list[str] | None = None) -> int:
         print(models.score_ctr_model(spark, args.model, args.input, args.output).count(), "rows scored")
     elif args.command == "clean-ad-events":
         jobs.clean_ad_events(spark, args.events, args.clean, args.quarantine)
+    elif args.command == "load-ad-log":
+        read_converted(spark, args.delivery, "ad_events", args.utc_offset).write.parquet(args.output)
+    elif args.command == "clean-taxi-trips":
+        jobs.clean_taxi_trips(spark, args.trips, args.cars, args.clean, args.quarantine)
     elif args.command == "export-trips-csv":
         jobs.trip_csv_export(spark, args.trips, args.output, single_file=not args.parts)
     elif args.command == "report":

@@ -12,14 +12,7 @@ from clickwise.plans.reference_sql import REFERENCE_SQL
 from clickwise.sources.schemas import AD_EVENTS
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
-AD_REPORTS = [
-    name for name in REFERENCE_SQL
-    if name not in {"split_ad_features"} and "trip" not in name and "taxi" not in name
-    and name not in {"payment_type_counts", "avg_total_for_cash", "car_make_counts", "make_trip_stats",
-                     "describe_trip_columns", "miles_total_correlation", "miles_total_covariance",
-                     "high_mileage_taxi_count", "longest_trip", "top_tip_dates", "tip_share_by_payment",
-                     "avg_taxi_earnings"}
-]
+AD_REPORTS = [name for name, sql in REFERENCE_SQL.items() if "taxi_" not in sql and "ctr_train" not in sql]
 
 
 @pytest.fixture(scope="module")
