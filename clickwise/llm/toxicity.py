@@ -26,6 +26,8 @@ from clickwise.llm.workers import release
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Values that are tried for the K of extreme-value theory.
 RATES = (0.01, 0.03, 0.1, 0.3, 1.0, 3.0)
+#: Difference in log likelihood that is still chance at the usual level of 95%.
+ALIKE = 1.92
 #: Lengths of word beginnings that are learned, so that inflected forms count together.
 STEM_LENGTHS = range(4, 9)
 
@@ -118,8 +120,8 @@ def fit_toxicity(
     Labels that are NULL or whose document is missing say nothing.  A word counts once for
     each word that it follows, so passages that many documents share count once.
 
-    The ``rate`` is the one of ``RATES`` that predicts half of these rows best after
-    learning the words from the other half.  The words of the model come from all of them.
+    The ``rate`` is one of ``RATES`` that predicts half of these rows best after learning
+    the words from the other half.  The words of the model come from all of them.
     """
     usable = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
     sample = usable.orderBy(uniform("doc_id", seed=seed), "doc_id").limit(most_rows)
@@ -130,7 +132,10 @@ def fit_toxicity(
 
 
 def _best_rate(texts: DataFrame, model: ToxicityModel) -> float:
-    """The rate with the least log loss on labelled texts; the usual one if there are none."""
+    """The highest rate, which flags fewest texts, that predicts labelled texts about as well as any.
+
+    Log losses less than ``ALIKE`` apart don't tell rates apart.  Without labelled texts it is the usual rate.
+    """
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, sums = Scorer(model), [0.0] * len(RATES)
         for batch in batches:
@@ -142,7 +147,8 @@ def _best_rate(texts: DataFrame, model: ToxicityModel) -> float:
         yield pa.RecordBatch.from_arrays([pa.array(range(len(RATES)), pa.int32()), pa.array(sums)], ["place", "loss"])
 
     found = texts.mapInArrow(losses, "place int, loss double").groupBy("place").agg(F.sum("loss").alias("loss")).collect()
-    return RATES[min(found, key=lambda r: (r.loss, r.place)).place] if any(r.loss for r in found) else ToxicityModel.rate
+    least = min((r.loss for r in found), default=0.0)
+    return RATES[max(r.place for r in found if r.loss <= least + ALIKE)] if least else ToxicityModel.rate
 
 
 def _fit_words(labelled: DataFrame, strength: float, errors: float) -> ToxicityModel:
