@@ -11,7 +11,7 @@ from clickwise.llm.content_dedup import copy_groups, distinct_documents, merge_e
 from clickwise.llm.lm_scoring import fit_models, with_losses
 from clickwise.llm.mixing import mixed_documents, with_draws
 from clickwise.llm.near_duplicates import similar_documents
-from clickwise.llm.passages import index_entries, shared_passages
+from clickwise.llm.passages import FUNCTIONS, SIGNATURES, compact_windows, running_minimum, shared_passages
 from clickwise.llm.sharding import interleaved_shards
 from clickwise.llm.shingles import Shingler
 from clickwise.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, with_toxicity
@@ -121,9 +121,36 @@ def test_every_shared_passage_has_a_row(spark):
     assert len(found) == 3 and places == {(0, 59, 130, 189), (130, 209, 0, 79), (130, 209, 230, 309)}
 
 
-def test_index_entries_cover_each_run():
-    runs = np.array(random.Random(5).sample(range(1000), 60), np.uint64)
-    assert all(np.isin(runs[i:i + 9], index_entries(runs)).any() for i in range(52))
+def test_passages_that_others_quote_in_part(spark):
+    """Two documents hold each passage whole, and 80 others 30 words of it."""
+    draw, docs = random.Random(18), []
+    for _ in range(10):
+        passage = words(draw, 60)
+        parts = [passage] * 2 + [passage[at:at + 30] for at in (draw.randint(0, 30) for _ in range(80))]
+        draw.shuffle(parts)
+        docs += [(len(docs) + i, words(draw, 70) + part + words(draw, 70)) for i, part in enumerate(parts)]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(text)) for i, text in docs], "doc_id long, text string")).collect()
+    whole = [i for i, text in docs if len(text) == 200]
+    assert {(r.other_id, r.doc_id) for r in found} == set(zip(whole[::2], whole[1::2]))
+
+
+def test_copies_share_their_whole_text(spark):
+    draw = random.Random(19)
+    text, other = words(draw, 80), words(draw, 10)
+    docs = [(i, " ".join(text)) for i in (5, 6, 7)] + [(8, " ".join(other + text)), (9, " ".join(other)), (10, " ".join(other))]
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(r[:6] for r in found) == [(6, 5, 0, 79, 0, 79), (7, 5, 0, 79, 0, 79), (8, 5, 10, 89, 0, 79)]
+
+
+def test_compact_windows_group_equal_minima():
+    draw = np.random.default_rng(5)
+    shingles = draw.integers(0, 1 << 63, 40_000).astype(np.uint64)
+    values = draw.integers(0, 99, (2, 70))
+    assert (running_minimum(values, 46) == [[row[i:i + 46].min() for i in range(25)] for row in values]).all()
+    signatures, first, last = compact_windows(shingles, 46)
+    assert (last - first + 1).sum() == SIGNATURES * (40_000 - 45) and len(signatures) < 40_000 * SIGNATURES * FUNCTIONS * 2 / 46
+    part = compact_windows(shingles[500:546], 46)[0]
+    assert set(part) == set(signatures[(first <= 500) & (last >= 500)]) and len(part) == SIGNATURES
 
 
 def test_maximal_segments():
