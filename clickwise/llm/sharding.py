@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.running import running_total, uniform
-from clickwise.llm.tables import read_corpus_table, saved, whole_text
+from clickwise.llm.tables import new_columns, read_corpus_table, saved, whole_text
+
+#: Columns that are added on the way, by ``running_total`` too.
+_WORKING = ["_u", "_rank", "_source", "_rows", "_fraction", "_place", "_part", "_value", "_within", "_before", "_p", "_g0"]
 
 
 def interleaved_shards(rows: DataFrame, source: str, key: list[str], shards: int, seed: int = 0) -> DataFrame:
@@ -20,7 +23,9 @@ def interleaved_shards(rows: DataFrame, source: str, key: list[str], shards: int
     Row counts of shards differ by one at most, and so do a source's counts, about.  NULL
     is a source of its own.  ``key`` tells rows apart; rows equal in it are interchangeable.
     ``rows`` is read several times, so pass a saved table of narrow rows.
+    Input columns with the name of an added or working column are refused with an error.
     """
+    new_columns(rows, "shard", "slot", *_WORKING)
     total = rows.count()
     rows = rows.withColumn("_u", uniform(*key, seed=seed))
     ranked = running_total(rows, [source], "_u", F.lit(1), "_rank", total, ties=key)

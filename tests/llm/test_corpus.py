@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickwise.llm.content_dedup import copy_groups, distinct_documents, merge_equal
@@ -49,6 +50,12 @@ def test_shards_hold_the_mixture(spark, odd_docs, no_docs):
     assert interleaved_shards(no_docs, "source", ["doc_id", "text"], 3).count() == 0
 
 
+def test_shards_refuse_clashing_columns(odd_docs):
+    for name in ("shard", "_rank", "_part"):
+        with pytest.raises(ValueError, match=name):
+            interleaved_shards(odd_docs.withColumn(name, F.lit(1)), "source", ["doc_id"], 3)
+
+
 def test_mixture_meets_its_targets(spark, odd_docs, no_docs):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.when(F.col("id") % 4 > 0, F.concat(F.lit("s"), (F.col("id") % 4).cast("string"))).alias("source"))
