@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -71,6 +71,20 @@ FROM opened GROUP BY taxi_id, opened_at
 
 
 _MICROS_PER_SLOT = 900_000_000
+#: So many quarter-hours are the bits of one long.
+_BLOCK = 64
+
+
+def _slot_bits(rows: DataFrame, start: Column, end: Column, name: str) -> DataFrame:
+    """Per taxi and block of quarter-hours that a row touches, the quarter-hours from ``start`` to ``end`` as bits."""
+    slots = [F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_SLOT)).alias(n) for t, n in ((start, "first"), (end, "last"))]
+    blocks = F.sequence(*[F.floor(F.col(n) / F.lit(_BLOCK)) for n in ("first", "last")])
+    spans = rows.select("taxi_id", *slots).select("*", F.explode(blocks).alias("block"))
+    skipped = F.greatest(F.col("first") - F.col("block") * _BLOCK, F.lit(0)).cast("int")
+    left = F.greatest((F.col("block") + 1) * _BLOCK - 1 - F.col("last"), F.lit(0)).cast("int")
+    every = F.lit(-1).cast("long")
+    bits = F.call_function("shiftleft", every, skipped).bitwiseAND(F.call_function("shiftrightunsigned", every, left))
+    return spans.select("taxi_id", "block", bits.alias(name))
 
 
 def fleet_utilisation(trips: DataFrame, rest_hours: float = 4.0) -> DataFrame:
@@ -79,16 +93,20 @@ def fleet_utilisation(trips: DataFrame, rest_hours: float = 4.0) -> DataFrame:
     Trips and shifts (see ``taxi_shifts``) take up every quarter-hour from the one that holds
     their start to the one that holds their end.  A taxi counts once in each.  Quarter-hours
     without a shift have no row.
-    """
-    def slots(rows: DataFrame, start, end, on_trip: int) -> DataFrame:
-        spans = rows.select("taxi_id", *[F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_SLOT)).alias(n) for t, n in ((start, "first"), (end, "last"))])
-        return spans.distinct().select("taxi_id", F.explode(F.sequence("first", "last")).alias("slot"), F.lit(on_trip).alias("on_trip"))
 
+    A taxi's quarter-hours are merged as bits, 16 hours to a row, so that no task holds a row
+    for each of them.
+    """
     driven = trips.where(F.col("taxi_id").isNotNull())
-    busy = slots(driven, F.col("trip_start_timestamp"), F.greatest("trip_start_timestamp", "trip_end_timestamp"), 1)
-    present = slots(taxi_shifts(trips, rest_hours), F.col("shift_start"), F.col("shift_end"), 0)
-    per_taxi = busy.union(present).groupBy("slot", "taxi_id").agg(F.max("on_trip").alias("on_trip"))
-    return per_taxi.groupBy("slot").agg(F.count(F.lit(1)).alias("on_shift"), F.sum("on_trip").alias("on_trip")).select(
+    busy = _slot_bits(driven, F.col("trip_start_timestamp"), F.greatest("trip_start_timestamp", "trip_end_timestamp"), "on_trip")
+    present = _slot_bits(taxi_shifts(trips, rest_hours), F.col("shift_start"), F.col("shift_end"), "on_shift")
+    merged = busy.unionByName(present, allowMissingColumns=True).groupBy("taxi_id", "block").agg(
+        *[F.coalesce(F.bit_or(n), F.lit(0)).alias(n) for n in ("on_shift", "on_trip")]
+    )
+    per_taxi = merged.select("*", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK - 1))).alias("bit")).select(
+        (F.col("block") * _BLOCK + F.col("bit")).alias("slot"), *[F.getbit(n, "bit").cast("long").alias(n) for n in ("on_shift", "on_trip")]
+    )
+    return per_taxi.where("on_shift = 1").groupBy("slot").agg(F.count(F.lit(1)).alias("on_shift"), F.sum("on_trip").alias("on_trip")).select(
         F.timestamp_micros(F.col("slot") * _MICROS_PER_SLOT).alias("slot_start"), "on_shift", "on_trip",
         (F.col("on_trip") / F.col("on_shift")).alias("utilisation"),
     )

@@ -1,12 +1,13 @@
 """Taxi shifts worked out by hand, on made-up trips."""
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickwise.operators.shifts import taxi_shifts
+from clickwise.operators.shifts import fleet_utilisation, taxi_shifts
 from clickwise.sources.schemas import TAXI_TRIPS
 
 UTC = dt.timezone.utc
@@ -67,3 +68,22 @@ def test_ranges_do_not_matter(spark, drawn):
             latest = max(latest or 0, a + length)
             expected[-1][2:] = [at(latest), expected[-1][3] + 1]
     assert [list(r[:4]) for r in found(taxi_shifts(log, range_hours=7))] == sorted(expected)
+
+
+def test_utilisation_by_hand(spark):
+    """Made-up trips before and after 1970, some over several days."""
+    log = LOG + [(4, -500_000, -499_950, 1, 1.0), (4, -499_948, -499_947.9, 1, 1.0), (5, 15.75, 16, 1, 1.0), (5, 16, 31.75, 1, 1.0)]
+
+    def slots(spans):
+        return {(taxi, slot) for taxi, a, b in spans for slot in range(int(a.timestamp() // 900), int(b.timestamp() // 900) + 1)}
+
+    shifts = slots(r[:3] for r in found(taxi_shifts(trips(spark, log))))
+    driven = slots((t, at(a), at(max(a, b))) for t, a, b, *_ in log if t)
+    used = fleet_utilisation(trips(spark, log))
+    expected = {slot: [0, 0] for _, slot in shifts}
+    for either, place in ((shifts, 0), (driven, 1)):
+        for _, slot in either:
+            expected[slot][place] += 1
+    assert {int(r.slot_start.timestamp()) // 900: [r.on_shift, r.on_trip] for r in used.collect()} == expected
+    # No task may hold a row for each taxi and quarter-hour.
+    assert not re.search(r"Aggregate ?\(keys=\[slot#\d+L?, taxi_id", used._jdf.queryExecution().toString())
