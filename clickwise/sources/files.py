@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwise.session import fresh_dir
+
 # Microsecond timestamps with an explicit offset, so a CSV round trip keeps the
 # same instants whatever session zone reads it back.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -68,13 +70,26 @@ def _unescaped(value: Column) -> Column:
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Headerless CSV; NULL is an empty field.  In strings, backslashes and line breaks are escaped.
 
-    ``single_file`` writes exactly one data file.  That file is produced by one
-    task, so for large tables prefer the default (one file per partition); the
-    scan and upstream work still run in parallel because the data is
-    repartitioned, not coalesced.
+    ``single_file`` writes exactly one data file.  One task produces it, so for large tables
+    prefer the default (one file per partition).  All work before still runs in parallel: its
+    rows are first saved as compressed columns, which are far smaller to read than shuffled rows.
     """
-    out = df.repartition(1) if single_file else df
-    _with_strings(out, _escaped).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    out = _with_strings(df, _escaped)
+    if not single_file:
+        out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+        return
+    staging = fresh_dir(df.sparkSession, "csv_staging")
+    try:
+        _in_one_partition(out, staging).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    finally:
+        remove_own(df.sparkSession, staging)
+
+
+def _in_one_partition(df: DataFrame, staging: str) -> DataFrame:
+    """The rows of ``df``, saved in parallel at ``staging`` and read by one task.  Columns are named by place."""
+    placed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    write_parquet(placed, staging)
+    return df.sparkSession.read.schema(placed.schema).parquet(staging).coalesce(1)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

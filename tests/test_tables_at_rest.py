@@ -10,7 +10,7 @@ from clickwise.ml.regression import RECOMMENDED_LINEAR
 from clickwise.operators.features import ad_features
 from clickwise.functions.split import assign_part
 from clickwise.plans import models, reports, streams
-from clickwise.sources.files import csv_round_trip
+from clickwise.sources.files import _in_one_partition, csv_round_trip
 
 
 def test_csv_keeps_every_string(spark):
@@ -22,6 +22,15 @@ def test_csv_keeps_every_string(spark):
         assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
 
 
+def test_a_single_csv_file_needs_no_shuffle(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 7).selectExpr("id", "id as `the same`")
+    gathered = _in_one_partition(rows, str(tmp_path / "staging"))
+    assert gathered.rdd.getNumPartitions() == 1 and "Exchange" not in gathered._jdf.queryExecution().toString()
+    assert sorted(map(tuple, gathered.collect())) == [(i, i) for i in range(1000)]
+    csv_round_trip(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 1
+
+
 def test_streams_read_tables_of_several_files(spark, tables_root):
     folder = tempfile.mkdtemp()
     source = f"{tables_root}/sf0.001/ad_events.parquet"
