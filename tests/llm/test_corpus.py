@@ -12,6 +12,7 @@ from clickwise.llm.content_dedup import copy_groups, distinct_documents, merge_e
 from clickwise.llm.lm_scoring import fit_models, with_losses
 from clickwise.llm.mixing import mixed_documents, with_draws
 from clickwise.llm.near_duplicates import similar_documents
+from clickwise.llm import passages
 from clickwise.llm.passages import index_entries, shared_passages
 from clickwise.llm.sharding import interleaved_shards
 from clickwise.llm.shingles import Shingler
@@ -99,6 +100,15 @@ def test_shared_passages_are_found(spark, odd_docs, no_docs):
     assert shared_passages(odd_docs).count() == 0 and shared_passages(no_docs).count() == 0
 
 
+def test_only_texts_that_can_share_a_passage_are_aligned(monkeypatch):
+    """Made-up shingles: copies, and two texts that share 30 at a time, far apart."""
+    a = np.arange(200, dtype=np.uint32)
+    b = np.where(a % 100 < 30, a, a + 1000).astype(np.uint32)
+    monkeypatch.setattr(passages, "equal_runs", None)
+    assert passages.shared_stretches(a, a.copy(), 46) == [(0, 199, 0, 199, 1.0)]
+    assert passages.shared_stretches(a, b, 46) == passages.shared_stretches(a, a[:45], 46) == []
+
+
 def test_common_lines_hide_no_passage(spark):
     """Each document shares a passage with one other; all have the same line in the middle of it."""
     draw = random.Random(14)
