@@ -37,6 +37,8 @@ BUCKETS = 1 << 18
 BITMAP_LONGS = 16
 #: Pairs that look at least so similar are tried first, at most so many for a document and round.
 LIKELY, TRIED = 0.76, 3
+#: So many of a document's index entries are at hand to tell in which one it meets another first.
+FIRST_ENTRIES = 8
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
@@ -127,6 +129,15 @@ def _may_link(longs: int = BITMAP_LONGS) -> Column:
     return 100 * most >= 75 * (2 * total - most)
 
 
+def _met_before() -> Column:
+    """Whether two documents share an entry before ``entry_a``, as far as their first entries tell.
+
+    It is false for the first entry that they share, so each pair is kept at least once.
+    """
+    firsts = [F.get("first_a", F.lit(i)) for i in range(FIRST_ENTRIES)]
+    return F.coalesce(reduce(lambda x, y: x | y, [(first < F.col("entry_a")) & F.array_contains("first_b", first) for first in firsts]), F.lit(False))
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs that can reach the threshold by their wide bitmaps, and the similarity those let expect."""
     for batch in batches:
@@ -253,10 +264,12 @@ def similar_documents(docs: DataFrame, rounds: int = 2) -> DataFrame:
 
     half = BITMAP_LONGS // 2
     halved = F.array(*[F.col("bits")[i].bitwiseXOR(F.col("bits")[i + half]) for i in range(half)])
-    rest = met.join(info.select("node", "n", halved.alias("bits")), "node")
-    a, b = (rest.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", "component", "node", "n", "bits")]) for x in "ab")
+    # Near copies share hundreds of entries.  One is enough to compare them.
+    firsts = met.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("entry")), 1, FIRST_ENTRIES).alias("first"))
+    rest = met.join(info.select("node", "n", halved.alias("bits")).join(firsts, "node"), "node")
+    a, b = (rest.select(*[F.col(c).alias(f"{c}_{x}") for c in ("entry", "component", "node", "n", "bits", "first")]) for x in "ab")
     across = (F.col("entry_a") == F.col("entry_b")) & (F.col("component_a") < F.col("component_b"))
-    pairs = a.join(b, across & _may_link(half)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    pairs = a.join(b, across & _may_link(half) & ~_met_before()).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     new = verified(saved(compared(pairs).select("a", "b"), "shingle_pairs"))
     labels = components(links.union(new))
     return members.join(labels, "node", "left").select(

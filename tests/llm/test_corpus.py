@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickwise.llm.content_dedup import copy_groups, distinct_documents, merge_equal
 from clickwise.llm.lm_scoring import fit_models, with_losses
 from clickwise.llm.mixing import mixed_documents, with_draws
-from clickwise.llm.near_duplicates import similar_documents
+from clickwise.llm.near_duplicates import _met_before, similar_documents
 from clickwise.llm import passages
 from clickwise.llm.passages import index_entries, shared_passages
 from clickwise.llm.sharding import interleaved_shards
@@ -90,6 +90,15 @@ def test_near_copies_equal_brute_force(spark, odd_docs, no_docs):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_documents_meet_in_one_entry(spark):
+    """Two made-up documents share 30 index entries, of which each has others too."""
+    shared, firsts = range(100, 130), [sorted([*range(start, 130, 7), *range(100, 130)])[:8] for start in (90, 95)]
+    rows = spark.createDataFrame([(entry, *firsts) for entry in shared], "entry_a long, first_a array<long>, first_b array<long>")
+    assert [r.entry_a for r in rows.where(~_met_before()).collect()] == [100]
+    apart = spark.createDataFrame([(5, [1, 5], [2, 5]), (9, [1], [2])], rows.schema)
+    assert apart.where(~_met_before()).count() == 2
+
+
 def test_shared_passages_are_found(spark, odd_docs, no_docs):
     draw = random.Random(4)
     passage = words(draw, 60)
