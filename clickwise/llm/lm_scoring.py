@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -25,8 +27,8 @@ ORDER = 4
 STRETCH = 1 << 20
 #: Added to the counts of grams and of contexts.
 SMOOTHING = (0.01, 1.0)
-#: Documents that look up their grams together.
-TOGETHER = 256
+#: Bytes of text that look up their grams together.
+TOGETHER = 1 << 23
 
 
 def grams_and_contexts(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,13 +85,24 @@ def fit_models(docs: DataFrame, target: Column) -> Models:
     return Models(counts, tuple((min(sizes) or 1) / max(size, 1) for size in sizes))
 
 
+def _in_groups(batches: Iterator[pa.RecordBatch], text: str, partition: int) -> Iterator[pa.RecordBatch]:
+    """Number the documents' groups, each of about ``TOGETHER`` bytes of text, however many documents that is."""
+    size = 0
+    for batch in batches:
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        yield batch.append_column("_group", pa.array((partition << 32) + ends // TOGETHER))
+        size = int(ends[-1]) if len(ends) else size
+
+
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The grams and contexts of each group of documents, each once for the part of the group in a batch."""
     for batch in batches:
         groups = batch.column(0).to_numpy()
         edges = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
         for start, end in zip(edges, edges[1:]):
-            for kind, entries, _ in _distinct([text.as_py() for text in batch.column(1)[start:end]]):
+            parts = [pair for text in batch.column(1)[start:end] for pair in grams_and_contexts(text.as_py())]
+            for kind, found in enumerate(zip(*parts)):
+                entries = np.unique(np.concatenate(found))
                 columns = [np.full(len(entries), groups[start]), entries, np.full(len(entries), kind, np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_group", "entry", "kind"])
 
@@ -107,12 +120,12 @@ def with_losses(docs: DataFrame, models: Models, trained: Column | None = None,
     """
     new_columns(docs, "n_tokens", "target_loss", "background_loss", "score", "_group", "_trained")
     names = docs.columns
-    grouped = docs.withColumns({
-        "_group": F.floor(F.monotonically_increasing_id() / TOGETHER), "_trained": (F.lit(None) if trained is None else trained).cast("int")
-    })
-    grouped = saved(grouped, "gram_groups")
+    grouped = docs.withColumn("_trained", (F.lit(None) if trained is None else trained).cast("int"))
+    schema = StructType([*grouped.schema.fields, StructField("_group", LongType())])
+    grouped = saved(grouped.mapInArrow(lambda batches: _in_groups(batches, text, TaskContext.get().partitionId()), schema), "gram_groups")
     wanted = grouped.select("_group", whole_text(text)).mapInArrow(_look_up, "_group long, entry long, kind int")
-    known = wanted.join(models.counts, ["entry", "kind"]).select("_group", "entry", "kind", "background", "target")
+    # Counts and labels grow with the corpus, so neither is sent whole to every executor.
+    known = wanted.join(models.counts.hint("merge"), ["entry", "kind"]).select("_group", "entry", "kind", "background", "target")
 
     scales = np.array(models.scales)[:, None]
 
@@ -152,5 +165,5 @@ def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document is like those labelled as good rather than like the rest of the corpus."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_corpus_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = docs.join(good, "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
+    docs = docs.join(good.hint("merge"), "doc_id", "left").withColumn("good", F.coalesce("good", F.lit(False)))
     return with_losses(docs, fit_models(docs, F.col("good")), F.col("good")).select("doc_id", "n_tokens", "target_loss", "background_loss", "score")

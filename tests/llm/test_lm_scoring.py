@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.llm.lm_scoring import ORDER, SMOOTHING, fit_models, with_losses
+from clickwise.llm.lm_scoring import ORDER, SMOOTHING, TOGETHER, _in_groups, fit_models, with_losses
 
 
 def grams(text):
@@ -51,3 +52,12 @@ def test_random_labels_say_nothing(spark):
     scored = with_losses(docs, fit_models(docs, F.col("good")), F.col("good")).collect()
     right = sum((r.score < 0) == r.good for r in scored) / len(scored)
     assert 0.35 < right < 0.6
+
+
+def test_short_texts_look_up_their_grams_together():
+    """Groups are bounded by the bytes of their texts, not by the number of documents."""
+    texts = ["é" * 50] * 3000 + [None] + ["x" * (TOGETHER // 2 + 1)] * 4
+    batches = [pa.RecordBatch.from_arrays([pa.array(part)], ["text"]) for part in (texts[:1000], texts[1000:])]
+    groups = [g for batch in _in_groups(iter(batches), "text", 3) for g in batch.column("_group").to_pylist()]
+    assert set(groups[:3001]) == {3 << 32} and groups == sorted(groups)
+    assert max(Counter(groups[3001:]).values()) <= 2
