@@ -147,6 +147,29 @@ def test_every_shared_passage_has_a_row(spark):
     assert len(found) == 3 and places == {(0, 59, 130, 189), (130, 209, 0, 79), (130, 209, 230, 309)}
 
 
+def test_parts_of_a_passage_hide_no_passage(spark):
+    """Twenty passages that two documents have whole; eighty others have 40 words of one of them."""
+    draw, docs = random.Random(17), []
+    for i in range(20):
+        passage = words(draw, 60)
+        texts = [passage[draw.randint(0, 20):][:40] for _ in range(80)]
+        texts[draw.randint(1, 30)] = texts[draw.randint(40, 79)] = passage
+        docs += [(100 * i + k, " ".join(words(draw, 20) + text + words(draw, 20))) for k, text in enumerate(texts)]
+    whole = [[100 * i + k for k in range(80) if len(docs[80 * i + k][1].split()) == 100] for i in range(20)]
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.class_id, r.other_id, r.doc_id) for r in found} == {(low, low, high) for low, high in whole}
+
+
+def test_every_document_of_a_common_passage_is_linked(spark):
+    """All 150 documents have one passage, and two of them another one."""
+    draw = random.Random(18)
+    common, second = words(draw, 60), words(draw, 60)
+    docs = [(i, " ".join(words(draw, 20) + common + words(draw, 20) + (second if i in (5, 90) else []))) for i in range(150)]
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} | {r.other_id for r in found} == set(range(150)) and {r.class_id for r in found} == {0}
+    assert [(r.doc_id, r.other_id) for r in found if r.last_word > 110] == [(90, 5)] and len(found) < 1500
+
+
 def test_index_entries_cover_each_run():
     runs = np.array(random.Random(5).sample(range(1000), 60), np.uint64)
     assert all(np.isin(runs[i:i + 9], index_entries(runs)).any() for i in range(52))
