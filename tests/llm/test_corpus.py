@@ -170,6 +170,20 @@ def test_every_document_of_a_common_passage_is_linked(spark):
     assert [(r.doc_id, r.other_id) for r in found if r.last_word > 110] == [(90, 5)] and len(found) < 1500
 
 
+def test_only_pairs_with_a_passage_through_the_run_are_compared():
+    """Made-up shingles around a run: a text, one with an edit far from the run, one edited every 20 words, one word repeated."""
+    text = np.arange(1000, 1300, dtype=np.uint32)
+    places = np.arange(300)
+    once = np.where((places >= 180) & (places < 185), places + 5000, text).astype(np.uint32)
+    often = np.where(places % 20 < 5, places + 9000, text).astype(np.uint32)
+    near = np.concatenate([passages.sides(t, np.array([150]), 138) for t in (text, once, often)])
+    assert passages.can_share(near, 3, 46).tolist() == [[True, True, False], [True, True, False], [False, False, True]]
+    # The same word 30 and 100 times, among others: 26 and 96 equal shingles in a row.
+    short, long, other = (np.concatenate([np.arange(k, k + 150), np.full(n, 7), np.arange(k + 500, k + 650)]).astype(np.uint32) for k, n in ((1000, 26), (3000, 96), (5000, 96)))
+    first = [passages.sides(t, np.arange(150, 150 + n - 7), 138)[0] for t, n in ((short, 26), (long, 96), (other, 96))]
+    assert passages.can_share(np.array(first), 3, 46).tolist() == [[True, False, False], [False, True, True], [False, True, True]]
+
+
 def test_index_entries_cover_each_run():
     runs = np.array(random.Random(5).sample(range(1000), 60), np.uint64)
     assert all(np.isin(runs[i:i + 9], index_entries(runs)).any() for i in range(52))
